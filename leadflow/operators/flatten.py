@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.attribution import attribute
@@ -59,12 +59,17 @@ def flatten_records(records: DataFrame, site_marker_col: str = "site_marker") ->
 
 
 def to_fact_rows(flat: DataFrame, loaded_at: datetime | str) -> DataFrame:
-    """Flat records (with tenant_id and client_slug) to the 33 fact columns.
+    """Flat records (with tenant_id and client_slug) to the 33 fact columns, loaded at one time."""
+    return to_fact_columns(flat, F.lit(loaded_at).cast("timestamp"))
+
+
+def to_fact_columns(flat: DataFrame, loaded: Column, extra: list[str] | None = None) -> DataFrame:
+    """Flat records to fact columns, the load time given as a column.
 
     Times become UTC instants of the epoch values, '' text becomes NULL,
     is_deleted becomes 0/1 and version is updated_at or the load time.
+    Columns named in extra are kept after the 33 fact columns.
     """
-    loaded = F.lit(loaded_at).cast("timestamp")
     values = {
         "client_id": F.col("tenant_id"),
         "client_slug": F.col("client_slug"),
@@ -84,7 +89,4 @@ def to_fact_rows(flat: DataFrame, loaded_at: datetime | str) -> DataFrame:
         values[c] = F.nullif(F.col(c), F.lit(""))
     for c in ["status_id", "pipeline_id", "loss_reason_id", "price", "account_id", "created_by", "updated_by", "score"]:
         values[c] = F.col(c)
-    return flat.select(*[values[c].cast(t).alias(c) for c, t in FACT_SCHEMA])
-
-
-FLAT_RAW = RAW_SCALARS
+    return flat.select(*[values[c].cast(t).alias(c) for c, t in FACT_SCHEMA], *(extra or []))

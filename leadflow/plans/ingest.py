@@ -323,3 +323,60 @@ def merge_current_leads(spark, tables_dir, loaded_at=None, overlap_minutes=DEFAU
     snapshot.write.mode("errorifexists").partitionBy("client_id").parquet(path)
     overwrite_partitions(merged, path, ["client_id"])
     return spark.read.parquet(path).select(*[F.col(c).cast(t).alias(c) for c, t in FACT_SCHEMA])
+
+
+def nightly_sync(
+    spark: SparkSession,
+    tables_dir: str,
+    loaded_at: datetime | str | None = None,
+    overlap_minutes: int = DEFAULT_OVERLAP_MINUTES,
+    full_refresh: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The scheduled run over all tenants: resolve, refresh dictionaries, then load leads.
+
+    Tenants that cannot run (no integration, blank domain, disabled) are
+    skipped.  Dictionaries are written before leads; lead rows, then state, are
+    written as ``run_ingest`` does, so a restart resumes from the committed
+    watermarks.  One row per registry tenant with its outcome.
+    """
+    from leadflow.operators.tenants import resolve_tenants
+    from leadflow.plans.dimensions import refresh_dimensions
+
+    use_utc(spark)
+    out_dir = out_dir or new_work_dir(spark, "nightly")
+    loaded_at = loaded_at or default_load_time(spark, tables_dir)
+    resolved = resolve_tenants(read_table(spark, tables_dir, "tenants"), read_table(spark, tables_dir, "crm_integrations"))
+    resolved = resolved.persist()
+    runnable = resolved.where(F.col("status") == "ok").select("client_id")
+    dims = refresh_dimensions(spark, tables_dir, out_dir, run_at=loaded_at)
+    run = run_ingest(spark, tables_dir, loaded_at, overlap_minutes, full_refresh, out_dir, tenant_ids=runnable)
+    rows = run.rows.groupBy("client_id").agg(F.count("*").alias("rows"))
+    refused = run.flags.where(F.col("refused")).select(F.col("tenant_id").alias("client_id"), F.lit(True).alias("refused"))
+    wm = S.lead_watermarks(read_table(spark, tables_dir, "sync_state"))
+    j = (
+        resolved.select("client_id", "status")
+        .join(dims, "client_id", "left")
+        .join(rows, "client_id", "left")
+        .join(refused, "client_id", "left")
+        .join(wm, "client_id", "left")
+    )
+    ok = F.col("status") == "ok"
+    n = F.coalesce("rows", F.lit(0)).cast("bigint")
+    mode = F.lit("full_refresh") if full_refresh else F.when(F.col("watermark").isNull(), F.lit("full")).otherwise(
+        F.lit("incremental")
+    )
+    outcome = (
+        F.when(~ok, F.lit("skipped"))
+        .when(F.coalesce("refused", F.lit(False)), F.lit("refused"))
+        .when(n == 0, F.lit("empty"))
+        .otherwise(F.lit("loaded"))
+    )
+    return j.select(
+        "client_id", "status",
+        F.when(ok, F.col("reasons_action")).alias("reasons_action"),
+        F.when(ok, F.col("statuses_action")).alias("statuses_action"),
+        F.when(ok, mode).alias("mode"),
+        F.when(ok, n).otherwise(F.lit(0).cast("bigint")).alias("rows"),
+        outcome.alias("outcome"),
+    )

@@ -20,7 +20,9 @@ from leadflow.functions.times import parse_since_bound
 from leadflow.operators.flatten import epoch_text, flatten_records, with_name_parts
 from leadflow.operators.tenants import attach_tenant
 from leadflow.schemas import FLAT_COLUMNS
-from leadflow.session import use_utc
+from leadflow.session import new_work_dir, use_utc
+from leadflow.sinks.csv import write_bi_csv
+from leadflow.functions.times import local_date
 from leadflow.sources.pages import epoch_instant, leads_updated_in_range, scan_lead_pages
 from leadflow.sources.tables import read_table, spread_small_input
 
@@ -127,10 +129,41 @@ def attribute_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat_leads(spark, tables_dir).select(*KEY, "source", "channel")
 
 
-def export_flat_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flat layout for every raw record, keyed by page_id and position."""
-    flat = flat_leads(spark, tables_dir)
-    return flat.select(*KEY, *FLAT_COLUMNS)
+def export_flat_leads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The flat layout for every raw record, keyed by page_id and position.
+
+    The rows are also written as BI CSV, one folder per landing slug.
+    """
+    flat = flat_leads(spark, tables_dir).select(*KEY, *FLAT_COLUMNS).persist()
+    path = f"{out_dir or new_work_dir(spark, 'flat_csv')}/leads_flat"
+    write_bi_csv(flat, path, FLAT_COLUMNS, "client_slug")
+    return flat
+
+
+def sink_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the flat leads as BI CSV per landing slug; one row per slug with rows and header."""
+    flat = flat_leads(spark, tables_dir).select(*FLAT_COLUMNS).persist()
+    path = f"{out_dir or new_work_dir(spark, 'flat_csv')}/leads_flat"
+    write_bi_csv(flat, path, FLAT_COLUMNS, "client_slug")
+    counts = flat.groupBy("client_slug").agg(F.count("*").alias("data_rows"))
+    return counts.select("client_slug", "data_rows", F.lit(";".join(FLAT_COLUMNS)).alias("header"))
+
+
+def approx_distinct_contacts(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct contact phones per tenant and local month (HyperLogLog++ sketches).
+
+    A record's phone is its PHONE custom field, else the phone in its title.
+    The sketch per (tenant, month) has a fixed size, so a hot tenant costs no
+    more memory than a quiet one.
+    """
+    records = records_with_tenant(spark, tables_dir).where(F.col("tenant_id").isNotNull() & (F.col("id") > 0))
+    records = records.select(*KEY, "tenant_id", "tenant_tz", "name", "created_at", "custom_fields_values")
+    with_phone = with_name_parts(with_custom_fields(records, "custom_fields_values"))
+    phone = F.when(F.col("phone") != "", F.col("phone")).otherwise(F.col("phone_from_name"))
+    month = F.trunc(local_date(epoch_instant(F.col("created_at")), F.col("tenant_tz")), "month")
+    contacts = with_phone.select(F.col("tenant_id").alias("client_id"), month.alias("month"), phone.alias("p"))
+    contacts = contacts.where(F.col("p") != "")
+    return contacts.groupBy("client_id", "month").agg(F.approx_count_distinct("p", rsd).alias("contacts"))
 
 
 def parse_timestamps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
