@@ -16,9 +16,14 @@ from leadflow.schemas import FACT_COLUMNS
 LEAD_KEY = ["client_id", "lead_id"]
 
 
-def _content_hash() -> F.Column:
-    """A deterministic last tie-break between different rows with equal version and load time."""
-    return F.xxhash64(*[F.col(c) for c in FACT_COLUMNS])
+# Between different rows of a lead with equal version and load time, the rest of
+# the row decides, column by column in table order (greatest first, NULL last),
+# so the choice is reproducible on any engine.
+TIE_BREAK = [c for c in FACT_COLUMNS if c not in ("client_id", "lead_id", "version", "etl_loaded_at")]
+
+
+def _tie_break() -> list[F.Column]:
+    return [F.col(c).desc_nulls_last() for c in TIE_BREAK]
 
 
 def latest_versions(facts: DataFrame) -> DataFrame:
@@ -27,7 +32,7 @@ def latest_versions(facts: DataFrame) -> DataFrame:
     Identical rows are interchangeable, so copies in the log never change the result.
     """
     w = Window.partitionBy(*LEAD_KEY).orderBy(
-        F.col("version").desc_nulls_last(), F.col("etl_loaded_at").desc_nulls_last(), _content_hash().desc()
+        F.col("version").desc_nulls_last(), F.col("etl_loaded_at").desc_nulls_last(), *_tie_break()
     )
     return facts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
@@ -45,6 +50,6 @@ def merge_into_snapshot(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
         F.col("version").desc_nulls_last(),
         F.col("etl_loaded_at").desc_nulls_last(),
         F.col("_src").asc(),
-        _content_hash().desc(),
+        *_tie_break(),
     )
     return both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_src")
