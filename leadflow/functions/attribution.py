@@ -59,9 +59,14 @@ def attribute(
             channel: F.when(is_call, F.lit(CALL)).otherwise(F.col(channel)),
         }
     )
-    # Rule 3: every field cleaned once more, joined by spaces, lowercased.
+    # Rule 3: the stored fields cleaned once more, joined by spaces, lowercased.  The
+    # stored name cleaned again is name2; channel is one of the fixed labels here,
+    # which cleaning leaves unchanged.
     combined = F.lower(
-        F.concat_ws(" ", *[clean_text(F.col(c)) for c in [name2, name_clean, source, channel, *utms, tags]])
+        F.concat_ws(
+            " ", F.col(name2), *[clean_text(F.col(c)) for c in [name_clean, source]], F.col(channel),
+            *[clean_text(F.col(c)) for c in [*utms, tags]],
+        )
     )
     marker = F.lower(F.col(site_marker))
     df = df.withColumn("_on_site", marker.isNotNull() & (F.instr(combined, marker) > 0))
@@ -73,5 +78,5 @@ def attribute(
     # Rule 5.
     tag_list = F.transform(F.split(F.lower(clean_text(F.col(tags))), ";"), lambda t: F.trim(t))
     src = F.when(F.array_contains(tag_list, INSTAGRAM), F.lit(INSTAGRAM)).otherwise(src)
-    # Rule 6.
-    return df.withColumns({source: src, channel: clean_text(chan)}).drop("_on_site")
+    # Rule 6: the channel is a fixed label or the title keyword's label, already clean.
+    return df.withColumns({source: src, channel: chan}).drop("_on_site")

@@ -53,15 +53,43 @@ _PAIR_SEP = "\u0001"
 _KEY_SEP = "\u0002"
 
 
+# Number of small maps the reference table is split into; a lookup scans one.
+_BUCKETS = 64
+
+
+def _bucket_of(name: str) -> int:
+    """Bucket of a reference name, computed the same way as _bucket_col."""
+    first = ord(name[0]) if name else 0
+    second = ord(name[1]) if len(name) > 1 else 0
+    return (first + 31 * second + len(name)) % _BUCKETS
+
+
+def _bucket_col(name: Column) -> Column:
+    first = F.ascii(F.substring(name, 1, 1))
+    second = F.ascii(F.substring(name, 2, 1))
+    return (first + 31 * second + F.length(name)) % _BUCKETS
+
+
 @lru_cache(maxsize=1)
-def _named_map_text():
+def _bucket_texts() -> list[str]:
     names, values, _ = _entity_tables()
-    return _PAIR_SEP.join(f"{k}{_KEY_SEP}{v}" for k, v in zip(names, values))
+    buckets: list[list[str]] = [[] for _ in range(_BUCKETS)]
+    for k, v in zip(names, values):
+        buckets[_bucket_of(k)].append(f"{k}{_KEY_SEP}{v}")
+    return [_PAIR_SEP.join(b) for b in buckets]
+
 
+def _lookup_named(name: Column) -> Column:
+    """Value of a named reference, NULL if unknown.
 
-def _named_map() -> Column:
-    """The named-reference table as one map constant (a single literal, folded once)."""
-    return F.str_to_map(F.lit(_named_map_text()), F.lit(_PAIR_SEP), F.lit(_KEY_SEP))
+    Map lookups scan their keys, so the table is split into small maps (each
+    folded to a constant) and the name's bucket picks the one to scan.
+    """
+    maps = F.array(
+        *[F.str_to_map(F.lit(t), F.lit(_PAIR_SEP), F.lit(_KEY_SEP)) if t else F.create_map().cast("map<string,string>")
+          for t in _bucket_texts()]
+    )
+    return F.try_element_at(F.get(maps, _bucket_col(name)), name)
 
 
 @lru_cache(maxsize=1)
@@ -116,8 +144,7 @@ def _number(digits: Column, base: int, max_len: int) -> Column:
 
 def _decode_piece(p: Column) -> Column:
     """Decode the reference at the start of a piece that begins with '&'."""
-    names, values, legacy = _entity_tables()
-    named_map = _named_map()
+    _, _, legacy = _entity_tables()
     legacy_pattern = "^&(" + "|".join(legacy) + ")"
 
     dec = F.regexp_extract(p, _DEC_REF, 1)
@@ -125,7 +152,7 @@ def _decode_piece(p: Column) -> Column:
     hexd = F.regexp_extract(p, _HEX_REF, 1)
     hex_len = F.length(F.regexp_extract(p, _HEX_REF, 0))
     name = F.regexp_extract(p, _NAMED_REF, 1)
-    named_value = F.try_element_at(named_map, name)
+    named_value = _lookup_named(name)
     legacy_name = F.regexp_extract(p, legacy_pattern, 1)
 
     def rest(consumed: Column) -> Column:
@@ -138,7 +165,7 @@ def _decode_piece(p: Column) -> Column:
         .when(named_value.isNotNull(), F.concat(named_value, rest(F.length(name) + 1)))
         .when(
             legacy_name != "",
-            F.concat(F.element_at(named_map, legacy_name), rest(F.length(legacy_name) + 1)),
+            F.concat(_lookup_named(legacy_name), rest(F.length(legacy_name) + 1)),
         )
         .otherwise(p)
     )
