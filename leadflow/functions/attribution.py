@@ -64,19 +64,24 @@ def attribute(
     # which cleaning leaves unchanged.
     combined = F.lower(
         F.concat_ws(
-            " ", F.col(name2), *[clean_text(F.col(c)) for c in [name_clean, source]], F.col(channel),
-            *[clean_text(F.col(c)) for c in [*utms, tags]],
+            " ", F.col(name2), *[clean_text(c) for c in [name_clean, source]], F.col(channel),
+            *[clean_text(c) for c in [*utms, tags]],
         )
     )
     marker = F.lower(F.col(site_marker))
     df = df.withColumn("_on_site", marker.isNotNull() & (F.instr(combined, marker) > 0))
     on_site = F.col("_on_site")
-    src = F.when(on_site, F.lit(SITE_REQUEST)).otherwise(F.col(source))
-    chan = F.when(on_site, F.lit(SITE_REQUEST)).otherwise(F.col(channel))
+    df = df.withColumns(
+        {
+            "_src3": F.when(on_site, F.lit(SITE_REQUEST)).otherwise(F.col(source)),
+            channel: F.when(on_site, F.lit(SITE_REQUEST)).otherwise(F.col(channel)),
+        }
+    )
+    chan = F.col(channel)
     # Rule 4.
-    src = F.lower(F.regexp_replace(clean_text(src), TELEPHONY_WORDS, CALL))
+    src = F.lower(F.regexp_replace(clean_text("_src3"), TELEPHONY_WORDS, CALL))
     # Rule 5.
-    tag_list = F.transform(F.split(F.lower(clean_text(F.col(tags))), ";"), lambda t: F.trim(t))
+    tag_list = F.transform(F.split(F.lower(clean_text(tags)), ";"), lambda t: F.trim(t))
     src = F.when(F.array_contains(tag_list, INSTAGRAM), F.lit(INSTAGRAM)).otherwise(src)
     # Rule 6: the channel is a fixed label or the title keyword's label, already clean.
-    return df.withColumns({source: src, channel: chan}).drop("_on_site")
+    return df.withColumns({source: src, channel: chan}).drop("_on_site", "_src3")

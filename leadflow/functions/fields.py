@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.names import normalize_phone
-from leadflow.functions.text import clean_text
+from leadflow.functions.names import normalize_phone_sql
+from leadflow.functions.text import clean_sql, let_sql, quote
 
 # UTM slots in the order a field name is tested against them.
 UTM_SLOTS = ["utm_source", "utm_medium", "utm_campaign", "utm_content", "utm_term"]
@@ -22,35 +22,24 @@ PIVOT_SLOTS = ["phone", "email", "source"] + UTM_SLOTS
 SOURCE_FIELD_WORD = "источник"
 
 
-def field_value_text(values: Column) -> Column:
-    """Non-NULL values of one field, each cleaned, blanks dropped, joined by '; '."""
-    present = F.filter(values, lambda v: v["value"].isNotNull())
-    cleaned = F.transform(present, lambda v: clean_text(v["value"]))
-    return F.array_join(F.filter(cleaned, lambda s: s != ""), "; ")
-
-
-def _prepared_fields(fields: Column) -> Column:
-    """Per field: its joined value, uppercased code, lowercased clean name and phone form."""
-
-    def prep(f: Column) -> Column:
-        value = field_value_text(f["values"])
-        code = F.upper(F.coalesce(f["field_code"], F.lit("")))
-        return F.struct(
-            value.alias("v"),
-            code.alias("code"),
-            F.lower(clean_text(F.coalesce(f["field_name"], F.lit("")))).alias("n"),
+def _prepared_fields_sql(fields: str) -> str:
+    """Per field: joined cleaned values v, uppercased code, lowercased clean name n,
+    the phone form p of v for PHONE fields, and the 0-based position i."""
+    f, z, y, q, i = "_cf", "_cz", "_cy", "_cq", "_ci"
+    value = (
+        f"array_join(filter(transform(filter({f}.values, {z} -> {z}.value IS NOT NULL), "
+        f"{z} -> {clean_sql(f'{z}.value')}), {y} -> {y} != ''), '; ')"
+    )
+    name = f"lower(transform(array(coalesce({f}.field_name, '')), {q} -> {clean_sql(q)})[0])"
+    staged = f"named_struct('v', {value}, 'code', upper(coalesce({f}.field_code, '')), 'n', {name})"
+    return (
+        f"transform({fields}, ({f}, {i}) -> "
+        + let_sql(
+            staged,
+            lambda r: f"named_struct('v', {r}.v, 'code', {r}.code, 'n', {r}.n, "
+            f"'p', CASE WHEN {r}.code = 'PHONE' THEN {normalize_phone_sql(f'{r}.v')} END, 'i', {i})",
         )
-
-    staged = F.transform(F.coalesce(fields, F.array()), prep)
-    # Phone normalization needs the joined value, so it is a second, cheap pass.
-    return F.transform(
-        staged,
-        lambda x: F.struct(
-            x["v"].alias("v"),
-            x["code"].alias("code"),
-            x["n"].alias("n"),
-            F.when(x["code"] == "PHONE", normalize_phone(x["v"])).alias("p"),
-        ),
+        + ")"
     )
 
 
@@ -87,11 +76,7 @@ def with_custom_fields(df: DataFrame, fields_col: str) -> DataFrame:
     * independently, it fills source if its name holds 'источник' or is 'source'.
     """
     tmp = ["_pf", "_g", "_e", "_po"] + [f"_f{k}" for k in range(len(UTM_SLOTS))] + ["_fs"]
-    prepared = F.transform(
-        _prepared_fields(F.col(fields_col)),
-        lambda x, i: F.struct(x["v"].alias("v"), x["code"].alias("code"), x["n"].alias("n"), x["p"].alias("p"), i.alias("i")),
-    )
-    df = df.withColumn("_pf", prepared)
+    df = df.withColumn("_pf", F.expr(_prepared_fields_sql(quote(fields_col))))
     pf = F.col("_pf")
     df = df.withColumns(
         {
@@ -127,12 +112,13 @@ def with_custom_fields(df: DataFrame, fields_col: str) -> DataFrame:
     return df.withColumns(values).drop(*tmp)
 
 
-def normalize_tags(tag_names: Column) -> Column:
+def normalize_tags(tags_col: str) -> Column:
     """Tag names cleaned, lowercased, distinct, sorted by code point and joined by '; '.
 
     NULL and '' names are dropped before cleaning, so a name that cleans to ''
     still takes part.  No tags gives ''.
     """
-    kept = F.filter(tag_names, lambda t: t.isNotNull() & (t != ""))
-    cleaned = F.transform(kept, lambda t: F.lower(clean_text(t)))
-    return F.coalesce(F.array_join(F.array_sort(F.array_distinct(cleaned)), "; "), F.lit(""))
+    t = "_tag"
+    kept = f"filter({quote(tags_col)}, {t} -> {t} IS NOT NULL AND {t} != '')"
+    cleaned = f"transform({kept}, {t} -> lower({clean_sql(t)}))"
+    return F.expr(f"coalesce(array_join(array_sort(array_distinct({cleaned})), '; '), '')")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadflow.functions.text import clean_text, let
+from leadflow.functions.text import clean_sql, let_sql, quote
 
 # A phone-like run: optional '+', a digit, eight or more digits, whitespace,
 # '-', '(' or ')', then a digit.  It also matches ISO dates and long deal numbers.
@@ -34,23 +34,29 @@ CHANNEL_KEYWORDS = [
 ]
 
 
-def phone_digits(c: Column) -> Column:
-    """Russian numbers to '+7' and ten digits; anything else as bare digits; '' without digits."""
+def phone_sql(d: str) -> str:
+    """Russian numbers to '+7' and ten digits, else the bare digits ('' without digits).
 
-    def trunk_to_seven(d: Column) -> Column:
-        return F.when(
-            (F.length(d) == 11) & d.startswith("8"), F.concat(F.lit("7"), F.substring(d, 2, 10))
-        ).otherwise(d)
+    d is a variable holding the text; only its decimal digits are kept.
+    """
+
+    def with_plus(e: str) -> str:
+        return f"CASE WHEN length({e}) = 11 AND startswith({e}, '7') THEN concat('+', {e}) ELSE {e} END"
+
+    def trunk_to_seven(e: str) -> str:
+        return f"CASE WHEN length({e}) = 11 AND startswith({e}, '8') THEN concat('7', substr({e}, 2)) ELSE {e} END"
+
+    digits = f"regexp_replace({d}, r'(?U)\\D', '')"
+    return let_sql(let_sql(digits, trunk_to_seven), with_plus)
 
-    def with_plus(d: Column) -> Column:
-        return F.when((F.length(d) == 11) & d.startswith("7"), F.concat(F.lit("+"), d)).otherwise(d)
 
-    return let(let(F.regexp_replace(c, r"(?U)\D", ""), trunk_to_seven), with_plus)
+def normalize_phone_sql(x: str) -> str:
+    """Normalize a raw phone value x: clean the text, keep its decimal digits, apply the +7 rule."""
+    return let_sql(clean_sql(x), phone_sql)
 
 
-def normalize_phone(c: Column) -> Column:
-    """Normalize a raw phone value: clean the text, keep its decimal digits, apply the +7 rule."""
-    return phone_digits(let(c, clean_text))
+def normalize_phone(column: str) -> Column:
+    return F.expr(normalize_phone_sql(quote(column)))
 
 
 def detect_channel(clean_name: Column) -> Column:
@@ -62,14 +68,14 @@ def detect_channel(clean_name: Column) -> Column:
     return expr
 
 
-def name_phone(clean_name: Column) -> Column:
-    """The first phone-like run of a cleaned title, normalized; '' when there is none.
+def name_phone(clean_name: str) -> Column:
+    """The first phone-like run of a cleaned title column, normalized; '' when there is none.
 
     The run holds only digits, whitespace and '+-()', so cleaning it again would
     change nothing and is skipped.
     """
-    run = F.regexp_extract(clean_name, PHONE_RUN, 0)
-    return F.when(run == "", F.lit("")).otherwise(phone_digits(run))
+    run = f"regexp_extract({quote(clean_name)}, r'{PHONE_RUN}', 0)"
+    return F.expr(let_sql(run, lambda r: f"CASE WHEN {r} = '' THEN '' ELSE {phone_sql(r)} END"))
 
 
 def strip_title_prefix(clean_name: Column) -> Column:

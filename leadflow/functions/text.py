@@ -1,15 +1,24 @@
-"""Text cleaning as Spark column expressions.
+"""Text cleaning as Spark SQL expressions.
 
 Lead names, tag names and custom-field values arrive with HTML markup, character
 references, irregular whitespace and Cyrillic text that was UTF-8 misread as
-Latin-1.  Every function here maps a string Column to a string Column using only
-built-in Spark SQL functions, so the work stays inside the JVM and can be used
-inside higher-order lambdas (``transform``/``aggregate``) over nested arrays.
+Latin-1.  The cleaning rules are generated as Spark SQL text and turned into a
+Column with one ``F.expr`` call: the same expression built node by node from
+Python would cost thousands of driver-to-JVM calls per cleaned column.  Every
+expression uses only built-in functions, so the work stays inside the JVM, and
+the generators compose inside SQL lambdas (``transform``/``filter``) over nested
+arrays.
+
+Generators take the SQL text of their input.  Inputs used more than once are
+bound to a lambda variable first (``transform(array(x), v -> ...)[0]``), because
+expressions inside higher-order lambdas get no common-subexpression elimination.
 """
 
 from __future__ import annotations
 
+import base64
 import html.entities
+import itertools
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -23,7 +32,7 @@ TAG_PATTERN = r"<[^>]+>"
 # Mojibake markers: UTF-8 lead bytes of Cyrillic letters seen as Latin-1.
 MOJIBAKE_MARKERS = r"[ÐÑ]"
 LATIN1_ONLY = r"^[\x{00}-\x{FF}]*$"
-# Text that clean_text may change: a reference or tag start, a mojibake marker,
+# Text that cleaning may change: a reference or tag start, a mojibake marker,
 # whitespace other than single inner spaces.
 NEEDS_CLEANING = r"(?U)[&<ÐÑ\x{1C}-\x{1F}]|[^\S ]|  |^ | $"
 
@@ -33,6 +42,29 @@ _DEC_REF = r"^&#([0-9]+);?"
 _HEX_REF = r"^&#[xX]([0-9a-fA-F]+);?"
 _NAMED_REF = r"^&([^\t\n\f <&#;]{1,32};?)"
 
+# The reference table is split into this many strings; a lookup searches one.
+_BUCKETS = 64
+
+_names = itertools.count()
+
+
+def _var(prefix: str) -> str:
+    """A lambda variable name not used anywhere else in the generated text."""
+    return f"_{prefix}{next(_names)}"
+
+
+def let_sql(value: str, body) -> str:
+    """Bind value to a fresh lambda variable and evaluate body(variable) once."""
+    v = _var("v")
+    return f"transform(array({value}), {v} -> {body(v)})[0]"
+
+
+def _raw(pattern: str) -> str:
+    """A regular expression as a raw SQL string literal."""
+    if "'" in pattern:
+        raise ValueError("pattern must not contain a single quote")
+    return f"r'{pattern}'"
+
 
 @lru_cache(maxsize=1)
 def _entity_tables():
@@ -48,52 +80,49 @@ def _entity_tables():
     return names, values, legacy
 
 
-# Separators for packing the reference table into one string; neither occurs in it.
-_PAIR_SEP = "\u0001"
-_KEY_SEP = "\u0002"
-
-
-# Number of small maps the reference table is split into; a lookup scans one.
-_BUCKETS = 64
-
-
 def _bucket_of(name: str) -> int:
-    """Bucket of a reference name, computed the same way as _bucket_col."""
+    """Bucket of a reference name; _bucket_sql computes the same in SQL."""
     first = ord(name[0]) if name else 0
     second = ord(name[1]) if len(name) > 1 else 0
     return (first + 31 * second + len(name)) % _BUCKETS
 
 
-def _bucket_col(name: Column) -> Column:
-    first = F.ascii(F.substring(name, 1, 1))
-    second = F.ascii(F.substring(name, 2, 1))
-    return (first + 31 * second + F.length(name)) % _BUCKETS
+def _bucket_sql(name: str) -> str:
+    return f"((ascii(substr({name}, 1, 1)) + 31 * ascii(substr({name}, 2, 1)) + length({name})) % {_BUCKETS})"
 
 
 @lru_cache(maxsize=1)
-def _bucket_texts() -> list[str]:
+def _buckets_sql() -> str:
+    """The table as an array of strings of '\\x01name\\x02value' entries (base64 in the SQL text)."""
     names, values, _ = _entity_tables()
     buckets: list[list[str]] = [[] for _ in range(_BUCKETS)]
     for k, v in zip(names, values):
-        buckets[_bucket_of(k)].append(f"{k}{_KEY_SEP}{v}")
-    return [_PAIR_SEP.join(b) for b in buckets]
+        buckets[_bucket_of(k)].append(f"\x01{k}\x02{v}")
+    parts = []
+    for b in buckets:
+        encoded = base64.b64encode(("".join(b) + "\x01").encode("utf-8")).decode("ascii")
+        parts.append(f"cast(unbase64('{encoded}') as string)")
+    return "array(" + ", ".join(parts) + ")"
 
 
-def _lookup_named(name: Column) -> Column:
-    """Value of a named reference, NULL if unknown.
+def _lookup_sql(name: str) -> str:
+    """Value of a named reference (name is a variable or field), NULL if unknown.
 
-    Map lookups scan their keys, so the table is split into small maps (each
-    folded to a constant) and the name's bucket picks the one to scan.
+    The name's bucket string is searched for the delimited name; the value is
+    the text after it up to the next entry.  Names and values never contain the
+    delimiters U+0001 and U+0002.
     """
-    maps = F.array(
-        *[F.str_to_map(F.lit(t), F.lit(_PAIR_SEP), F.lit(_KEY_SEP)) if t else F.create_map().cast("map<string,string>")
-          for t in _bucket_texts()]
+    b = _var("b")
+    bucket = f"element_at({_buckets_sql()}, {_bucket_sql(name)} + 1)"
+    key = f"concat(chr(1), {name}, chr(2))"
+    return (
+        f"transform(array(named_struct('s', {bucket}, 'at', instr({bucket}, {key}))), {b} -> "
+        f"CASE WHEN {b}.at > 0 THEN substring_index(substr({b}.s, {b}.at + length({name}) + 2, 8), chr(1), 1) END)[0]"
     )
-    return F.try_element_at(F.get(maps, _bucket_col(name)), name)
 
 
 @lru_cache(maxsize=1)
-def _charref_overrides():
+def _overrides_sql() -> str:
     """Numeric references that HTML5 remaps: NUL, CR, and 0x80-0x9F as Windows-1252."""
     codes = [0x00, 0x0D]
     chars = ["�", "\r"]
@@ -104,130 +133,114 @@ def _charref_overrides():
             ch = chr(n)
         codes.append(n)
         chars.append(ch)
-    return codes, chars
-
-
-def _dropped_codepoint(num: Column) -> Column:
-    """Control characters and Unicode noncharacters, which decode to nothing."""
-    return (
-        num.between(0x01, 0x08)
-        | (num == 0x0B)
-        | num.between(0x0E, 0x1F)
-        | num.between(0x7F, 0x9F)
-        | num.between(0xFDD0, 0xFDEF)
-        | ((num % 0x10000) >= 0xFFFE)
-    )
+    keys = ", ".join(str(c) for c in codes)
+    vals = ", ".join(f"'\\u{ord(ch):04X}'" for ch in chars)
+    return f"map_from_arrays(array({keys}), array({vals}))"
 
 
-def _codepoint_to_text(num: Column) -> Column:
-    codes, chars = _charref_overrides()
-    overrides = F.map_from_arrays(F.lit(codes), F.lit(chars))
-    as_utf32 = F.decode(F.unhex(F.lpad(F.hex(num), 8, "0")), "UTF-32")
+def _codepoint_sql(num: str) -> str:
+    """Text of a referenced code point (num is a lambda variable)."""
     return (
-        F.when(num.isin(codes), F.element_at(overrides, num))
-        .when(num.between(0xD800, 0xDFFF) | (num > 0x10FFFF), F.lit("�"))
-        .when(_dropped_codepoint(num), F.lit(""))
-        .otherwise(as_utf32)
+        f"CASE WHEN {num} IN (0, 13) OR {num} BETWEEN 128 AND 159 THEN element_at({_overrides_sql()}, {num}) "
+        f"WHEN {num} BETWEEN 55296 AND 57343 OR {num} > 1114111 THEN '\\uFFFD' "
+        f"WHEN {num} BETWEEN 1 AND 8 OR {num} = 11 OR {num} BETWEEN 14 AND 31 OR {num} BETWEEN 127 AND 159 "
+        f"OR {num} BETWEEN 64976 AND 65007 OR ({num} % 65536) >= 65534 THEN '' "
+        f"ELSE decode(unhex(lpad(hex({num}), 8, '0')), 'UTF-32') END"
     )
 
 
-def _number(digits: Column, base: int, max_len: int) -> Column:
-    """Digits to an int; anything longer than max_len significant digits is out of range."""
-    sig = F.regexp_replace(digits, "^0+", "")
-    value = F.conv(sig, base, 10).cast("int") if base != 10 else sig.cast("int")
-    return (
-        F.when(sig == "", F.lit(0))
-        .when(F.length(sig) > max_len, F.lit(0x110000))
-        .otherwise(value)
-    )
+def _number_sql(digits: str, base: int, max_len: int) -> str:
+    """Digits to an int; more than max_len significant digits is out of range."""
+    sig = f"regexp_replace({digits}, '^0+', '')"
+    value = f"cast(conv({sig}, {base}, 10) as int)" if base != 10 else f"cast({sig} as int)"
+    return f"CASE WHEN {sig} = '' THEN 0 WHEN length({sig}) > {max_len} THEN 1114112 ELSE {value} END"
 
 
-def _decode_piece(p: Column) -> Column:
-    """Decode the reference at the start of a piece that begins with '&'."""
+def _decode_piece_sql(p: str) -> str:
+    """Decode the reference at the start of a piece (a lambda variable) that begins with '&'."""
     _, _, legacy = _entity_tables()
     legacy_pattern = "^&(" + "|".join(legacy) + ")"
+    r, n, nv = _var("r"), _var("n"), _var("nv")
+    parts = (
+        f"named_struct('d', regexp_extract({p}, {_raw(_DEC_REF)}, 1), "
+        f"'dl', length(regexp_extract({p}, {_raw(_DEC_REF)}, 0)), "
+        f"'h', regexp_extract({p}, {_raw(_HEX_REF)}, 1), "
+        f"'hl', length(regexp_extract({p}, {_raw(_HEX_REF)}, 0)), "
+        f"'n', regexp_extract({p}, {_raw(_NAMED_REF)}, 1), "
+        f"'l', regexp_extract({p}, {_raw(legacy_pattern)}, 1))"
+    )
 
-    dec = F.regexp_extract(p, _DEC_REF, 1)
-    dec_len = F.length(F.regexp_extract(p, _DEC_REF, 0))
-    hexd = F.regexp_extract(p, _HEX_REF, 1)
-    hex_len = F.length(F.regexp_extract(p, _HEX_REF, 0))
-    name = F.regexp_extract(p, _NAMED_REF, 1)
-    named_value = _lookup_named(name)
-    legacy_name = F.regexp_extract(p, legacy_pattern, 1)
+    def rest(consumed: str) -> str:
+        return f"substr({p}, {consumed} + 1)"
 
-    def rest(consumed: Column) -> Column:
-        return F.substring(p, consumed + 1, 1 << 30)
+    def char(number: str) -> str:
+        return f"transform(array({number}), {n} -> {_codepoint_sql(n)})[0]"
 
-    return (
-        F.when(dec != "", F.concat(_codepoint_to_text(_number(dec, 10, 7)), rest(dec_len)))
-        .when(hexd != "", F.concat(_codepoint_to_text(_number(hexd, 16, 6)), rest(hex_len)))
-        .when(name == "", p)
-        .when(named_value.isNotNull(), F.concat(named_value, rest(F.length(name) + 1)))
-        .when(
-            legacy_name != "",
-            F.concat(_lookup_named(legacy_name), rest(F.length(legacy_name) + 1)),
-        )
-        .otherwise(p)
+    named = (
+        f"transform(array(named_struct('nv', {_lookup_sql(f'{r}.n')}, 'lv', {_lookup_sql(f'{r}.l')})), {nv} -> "
+        f"CASE WHEN {nv}.nv IS NOT NULL THEN concat({nv}.nv, {rest(f'length({r}.n) + 1')}) "
+        f"WHEN {r}.l != '' THEN concat({nv}.lv, {rest(f'length({r}.l) + 1')}) ELSE {p} END)[0]"
+    )
+    body = (
+        f"CASE WHEN {r}.d != '' THEN concat({char(_number_sql(f'{r}.d', 10, 7))}, {rest(f'{r}.dl')}) "
+        f"WHEN {r}.h != '' THEN concat({char(_number_sql(f'{r}.h', 16, 6))}, {rest(f'{r}.hl')}) "
+        f"WHEN {r}.n = '' THEN {p} ELSE {named} END"
     )
+    return f"transform(array({parts}), {r} -> {body})[0]"
 
 
-def html_unescape(c: Column) -> Column:
-    """Decode HTML5 character references (named, decimal, hex) in a string.
+def unescape_sql(x: str) -> str:
+    """Decode HTML5 character references in x (a variable or column).
 
-    The string is split before every '&'; each piece then starts with at most
-    one reference, which is decoded in place.  Strings without '&' skip the work.
+    The text is split before every '&' and the reference at the start of each
+    piece is decoded; text without '&' skips the work.
     """
-    pieces = F.split(c, "(?=&)")
-    decoded = F.array_join(
-        F.transform(pieces, lambda p: F.when(p.startswith("&"), _decode_piece(p)).otherwise(p)), ""
+    p = _var("p")
+    return (
+        f"CASE WHEN instr({x}, '&') > 0 THEN array_join(transform(split({x}, '(?=&)'), {p} -> "
+        f"CASE WHEN startswith({p}, '&') THEN {_decode_piece_sql(p)} ELSE {p} END), '') ELSE {x} END"
     )
-    return F.when(c.contains("&"), decoded).otherwise(c)
 
 
-def repair_mojibake(c: Column) -> Column:
-    """Repair Cyrillic UTF-8 text that was decoded as Latin-1.
+def mojibake_sql(w: str) -> str:
+    """Repair Cyrillic UTF-8 read as Latin-1 in w (a variable or column).
 
     Acts only when the text holds 'Ð' or 'Ñ', every character is in U+0000..U+00FF
     and those characters, taken as bytes, are valid UTF-8.  One pass is final:
     a repaired text always contains a character above U+00FF.
     """
-    candidate = F.encode(c, "ISO-8859-1").cast("string")
-    return F.when(
-        c.rlike(MOJIBAKE_MARKERS) & c.rlike(LATIN1_ONLY),
-        F.when(F.is_valid_utf8(candidate), candidate).otherwise(c),
-    ).otherwise(c)
-
-
-def collapse_whitespace(c: Column) -> Column:
-    """Every whitespace run becomes one space, then leading/trailing spaces go."""
-    return F.trim(F.regexp_replace(c, WHITESPACE_RUN, " "))
+    candidate = f"cast(encode({w}, 'ISO-8859-1') as string)"
+    return (
+        f"CASE WHEN {w} RLIKE {_raw(MOJIBAKE_MARKERS)} AND {w} RLIKE {_raw(LATIN1_ONLY)} "
+        f"THEN CASE WHEN is_valid_utf8({candidate}) THEN {candidate} ELSE {w} END ELSE {w} END"
+    )
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate value once and pass it to body as a lambda variable.
+def clean_sql(x: str) -> str:
+    """Unescape references, turn tags into spaces, collapse whitespace, repair mojibake.
 
-    Expressions inside higher-order lambdas get no common-subexpression
-    elimination, so a value used several times is bound here instead of being
-    recomputed at every use.
+    x is referenced several times, so it must be a column, a lambda variable or
+    a field of one.  NULL stays NULL.  Not idempotent: '&amp;amp;' gives '&amp;'.
+    Text with no '&', '<', mojibake marker or irregular whitespace is returned
+    as it is after one regex test.
     """
-    return F.transform(F.array(value), body).getItem(0)
+    collapsed = (
+        f"trim(regexp_replace(regexp_replace({unescape_sql(x)}, {_raw(TAG_PATTERN)}, ' '), "
+        f"{_raw(WHITESPACE_RUN)}, ' '))"
+    )
+    return f"CASE WHEN {x} RLIKE {_raw(NEEDS_CLEANING)} THEN {let_sql(collapsed, mojibake_sql)} ELSE {x} END"
 
 
-def _full_clean(s: Column) -> Column:
-    return let(
-        collapse_whitespace(F.regexp_replace(html_unescape(s), TAG_PATTERN, " ")),
-        repair_mojibake,
-    )
+def quote(column: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + column.replace("`", "``") + "`"
 
 
-def clean_text(c: Column) -> Column:
-    """Unescape references, turn tags into spaces, collapse whitespace, repair mojibake.
+def clean_text(column: str) -> Column:
+    """clean_text of a named column."""
+    return F.expr(clean_sql(quote(column)))
 
-    NULL stays NULL.  Not idempotent: '&amp;amp;' gives '&amp;'.  Text with no
-    '&', '<', mojibake marker or irregular whitespace is already clean and is
-    returned as it is after one regex test.
 
-    c is referenced several times, so pass a column, a lambda variable or a
-    field of one; bind a computed input with ``let`` first.
-    """
-    return F.when(c.rlike(NEEDS_CLEANING), let(c, _full_clean)).otherwise(c)
+def repair_mojibake(column: str) -> Column:
+    """repair_mojibake of a named column."""
+    return F.expr(mojibake_sql(quote(column)))

@@ -30,10 +30,10 @@ def epoch_text(col: str):
 def with_name_parts(records: DataFrame) -> DataFrame:
     """Add name (cleaned once, NULL as ''), _name2 (cleaned twice), channel_from_name,
     phone_from_name and name_clean."""
-    df = records.withColumn("name", F.coalesce(clean_text(F.col("name")), F.lit("")))
-    df = df.withColumn("_name2", clean_text(F.col("name")))
+    df = records.withColumn("name", F.coalesce(clean_text("name"), F.lit("")))
+    df = df.withColumn("_name2", clean_text("name"))
     df = df.withColumns(
-        {"channel_from_name": detect_channel(F.col("_name2")), "phone_from_name": name_phone(F.col("_name2"))}
+        {"channel_from_name": detect_channel(F.col("_name2")), "phone_from_name": name_phone("_name2")}
     )
     return df.withColumn("name_clean", clean_lead_name(F.col("_name2"), F.col("phone_from_name")))
 
@@ -48,7 +48,7 @@ def flatten_records(records: DataFrame, site_marker_col: str = "site_marker") ->
             "created_dt": epoch_text("created_at"),
             "updated_dt": epoch_text("updated_at"),
             "closed_dt": epoch_text("closed_at"),
-            "tags": normalize_tags(F.col("tags")),
+            "tags": normalize_tags("tags"),
         }
     )
     df = with_custom_fields(df, "custom_fields_values")

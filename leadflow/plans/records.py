@@ -65,12 +65,12 @@ def scan_leads_updated_range(
 
 def clean_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = lead_records(spark, tables_dir)
-    return records.select(*KEY, clean_text(F.col("name")).alias("name_cleaned"))
+    return records.select(*KEY, clean_text("name").alias("name_cleaned"))
 
 
 def repair_mojibake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = lead_records(spark, tables_dir)
-    return records.select(*KEY, repair_mojibake(F.col("name")).alias("name_fixed"))
+    return records.select(*KEY, repair_mojibake("name").alias("name_fixed"))
 
 
 def _name_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def normalize_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from leadflow.functions.fields import normalize_tags
 
     records = lead_records(spark, tables_dir)
-    return records.select(*KEY, normalize_tags(F.col("tags")).alias("tags"))
+    return records.select(*KEY, normalize_tags("tags").alias("tags"))
 
 
 def normalize_phones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,14 +107,10 @@ def normalize_phones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = records.select(*KEY, F.posexplode("custom_fields_values").alias("_f", "f"))
     phones = fields.where(F.upper(F.col("f.field_code")) == "PHONE")
     values = phones.select(*KEY, (F.col("_f") + 1).cast("int").alias("field_no"), F.posexplode("f.values").alias("_v", "v"))
-    values = values.where(F.col("v.value").isNotNull())
-    return values.select(
-        *KEY,
-        "field_no",
-        (F.col("_v") + 1).cast("int").alias("value_no"),
-        F.col("v.value").alias("raw"),
-        normalize_phone(F.col("v.value")).alias("phone"),
+    values = values.where(F.col("v.value").isNotNull()).select(
+        *KEY, "field_no", (F.col("_v") + 1).cast("int").alias("value_no"), F.col("v.value").alias("raw")
     )
+    return values.withColumn("phone", normalize_phone("raw"))
 
 
 def convert_epochs_job(spark: SparkSession, tables_dir: str) -> DataFrame:

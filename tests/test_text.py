@@ -16,7 +16,7 @@ from leadflow.functions.times import parse_reason_time, parse_since_bound, parse
 
 def one(spark, col_fn, values, schema="s string"):
     df = spark.createDataFrame([(v,) for v in values], schema)
-    return [r[0] for r in df.select(col_fn(F.col(df.columns[0]))).collect()]
+    return [r[0] for r in df.select(col_fn(df.columns[0])).collect()]
 
 
 def test_clean_text_examples(spark):
@@ -38,7 +38,7 @@ def test_phones(spark):
 def test_name_parts(spark):
     names = ["Новый лид звонок с +70000000001", "Новый лид: Telegram", "Сделка по звонку 80000000002", "Запись 2024-01-15"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
-    df = df.withColumn("p", name_phone(F.col("n")))
+    df = df.withColumn("p", name_phone("n"))
     rows = df.select("p", clean_lead_name(F.col("n"), F.col("p")).alias("c"), detect_channel(F.col("n")).alias("ch")).collect()
     assert [(r.p, r.c, r.ch) for r in rows] == [
         ("+70000000001", "звонок с", "Call"),
@@ -50,7 +50,7 @@ def test_name_parts(spark):
 
 def test_tags(spark):
     df = spark.createDataFrame([(["Promo", "promo", "Avito", None],), (["<br>", "a"],), (None,)], "t array<string>")
-    assert [r[0] for r in df.select(normalize_tags(F.col("t"))).collect()] == ["avito; promo", "; a", ""]
+    assert [r[0] for r in df.select(normalize_tags("t")).collect()] == ["avito; promo", "; a", ""]
 
 
 def test_custom_fields(spark):
@@ -71,7 +71,7 @@ def test_custom_fields(spark):
 
 
 def test_money(spark):
-    assert one(spark, format_money, [1234567.5, 2.5, None, 0.0, -5.0], "x double") == [
+    assert one(spark, lambda c: format_money(F.col(c)), [1234567.5, 2.5, None, 0.0, -5.0], "x double") == [
         "1 234 568 ₽", "2 ₽", "0 ₽", "0 ₽", "-5 ₽"
     ]
 
