@@ -21,7 +21,7 @@ from leadflow.operators import ingest as I
 from leadflow.operators import sync as S
 from leadflow.operators.versions import latest_versions, merge_into_snapshot
 from leadflow.schemas import FACT_COLUMNS, FACT_SCHEMA
-from leadflow.session import new_work_dir, use_utc
+from leadflow.session import materialize, new_work_dir, use_utc
 from leadflow.sinks.tables import append, overwrite, overwrite_partitions
 from leadflow.sources.pages import epoch_instant, scan_lead_pages
 from leadflow.sources.tables import read_table, spread_small_input
@@ -53,10 +53,6 @@ class IngestRun:
     audit: DataFrame
 
 
-def _empty_facts(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in FACT_SCHEMA))
-
-
 def run_ingest(
     spark: SparkSession,
     tables_dir: str,
@@ -79,44 +75,50 @@ def run_ingest(
     state = S.current_state(read_table(spark, tables_dir, "sync_state"))
 
     records = I.tenant_records(scan_lead_pages(pages), tenants, settings)
+    state = materialize(state)
+    folders = materialize(
+        records.groupBy("client_slug", "tenant_id", "tenant_enabled").agg(F.count("*").alias("records"))
+    )
     batch = I.select_batches(records, state, overlap_minutes, full_refresh).persist()
-    flags = I.refused_tenants(batch).persist()
+    flags = materialize(I.refused_tenants(batch))
+    batch_counts = materialize(batch.groupBy("client_slug", "tenant_id").agg(F.count("*").alias("batch")))
     good = batch.join(flags.where(~F.col("refused")).select("tenant_id"), "tenant_id", "left_semi")
     if full_refresh:
         good = I.newest_record_per_lead(good.where(F.col("id") > 0))
     rows = I.fact_rows(good, loaded_at)
 
+    # This run's rows, kept for the caller; lost blocks are recomputed from the
+    # (deterministic) plan.
+    written = rows.persist()
     if write:
         out_dir = out_dir or new_work_dir(spark, "ingest")
         fact_path = f"{out_dir}/{FACT_TABLE}"
         if full_refresh:
-            overwrite_partitions(rows, fact_path, ["client_id"])
+            overwrite_partitions(written, fact_path, ["client_id"])
         else:
-            append(rows, fact_path, ["client_id"])
-        try:
-            written = spark.read.parquet(fact_path).select(*FACT_COLUMNS)
-        except Exception:
-            written = _empty_facts(spark)
-    else:
-        written = rows.persist()
-
-    loaded = written.groupBy("client_id").agg(F.max("updated_at").alias("max_updated")).where(
+            append(written, fact_path, ["client_id"])
+    written_counts = materialize(
+        written.groupBy("client_id", "client_slug").agg(
+            F.count("*").alias("loaded"), F.max("updated_at").alias("max_updated")
+        )
+    )
+    batch.unpersist()
+
+    loaded = written_counts.groupBy("client_id").agg(F.max("max_updated").alias("max_updated")).where(
         F.col("max_updated").isNotNull()
     )
     committed = S.commit_watermarks(state, loaded, loaded_at, full_refresh)
     failed = flags.where(F.col("refused")).select(F.col("tenant_id").alias("client_id"))
     errors = S.record_errors(state, failed, TENANT_CHECK_ERROR)
 
-    folder_tenants = records.where(F.col("tenant_id").isNotNull() & F.col("tenant_enabled")).select(
+    folder_tenants = folders.where(F.col("tenant_id").isNotNull() & F.col("tenant_enabled")).select(
         F.col("tenant_id").alias("client_id")
     ).distinct()
-    with_rows = written.select("client_id").distinct()
+    with_rows = written_counts.select("client_id").distinct()
     empty = folder_tenants.join(failed, "client_id", "left_anti").join(with_rows, "client_id", "left_anti")
     empties = S.record_empty(state, empty, loaded_at, EMPTY_FIRST_RUN_ERROR)
-
     after = _final_state(state, loaded, failed, empty, loaded_at, full_refresh)
-
-    audit = _audit(records, batch, flags, written)
+    audit = _audit(folders, batch_counts, flags, written_counts)
     if write:
         overwrite(after, f"{out_dir}/sync_state")
         append(audit.withColumn("run_at", F.lit(loaded_at).cast("timestamp")), f"{out_dir}/audit_stage_counts")
@@ -130,32 +132,32 @@ def _final_state(state, loaded, failed, empty, loaded_at, full_refresh) -> DataF
     return S.record_empty(s2, empty, loaded_at, EMPTY_FIRST_RUN_ERROR)
 
 
-def _audit(records: DataFrame, batch: DataFrame, flags: DataFrame, written: DataFrame) -> DataFrame:
-    """Rows per page folder at each stage: extracted, stamped, flattened, loaded."""
-    runnable = F.col("tenant_id").isNotNull() & F.col("tenant_enabled")
-    unrunnable = records.where(~F.coalesce(runnable, F.lit(False))).groupBy("client_slug").agg(
-        F.count("*").alias("extracted")
-    )
-    b = batch.join(flags, "tenant_id", "left").groupBy("client_slug").agg(
-        F.count("*").alias("extracted"),
-        F.count_if(~F.coalesce(F.col("refused"), F.lit(False))).alias("stamped"),
+def _audit(folders: DataFrame, batch_counts: DataFrame, flags: DataFrame, written_counts: DataFrame) -> DataFrame:
+    """Rows per page folder at each stage: extracted, stamped, flattened, loaded.
+
+    Works on per-folder summaries only; extracted is the folder's batch, or all
+    its records when its tenant is unknown or disabled.
+    """
+    runnable = F.coalesce(F.col("tenant_id").isNotNull() & F.col("tenant_enabled"), F.lit(False))
+    f = folders.groupBy("client_slug").agg(
+        F.sum(F.when(~runnable, F.col("records"))).alias("unrunnable"),
     )
-    loaded = written.groupBy("client_slug").agg(F.count("*").alias("loaded"))
-    folders = records.select("client_slug").distinct()
-    per = (
-        folders.join(b, "client_slug", "left")
-        .join(unrunnable.withColumnRenamed("extracted", "extracted_u"), "client_slug", "left")
-        .join(loaded, "client_slug", "left")
+    b = batch_counts.join(flags, "tenant_id", "left").groupBy("client_slug").agg(
+        F.sum("batch").alias("extracted"),
+        F.sum(F.when(~F.coalesce(F.col("refused"), F.lit(False)), F.col("batch"))).alias("stamped"),
     )
-    per = per.select(
+    loaded = written_counts.groupBy("client_slug").agg(F.sum("loaded").alias("loaded"))
+    per = f.join(b, "client_slug", "left").join(loaded, "client_slug", "left").select(
         "client_slug",
-        F.coalesce("extracted", "extracted_u", F.lit(0)).alias("extracted"),
+        F.coalesce("extracted", "unrunnable", F.lit(0)).alias("extracted"),
         F.coalesce("stamped", F.lit(0)).alias("stamped"),
         F.coalesce("loaded", F.lit(0)).alias("loaded"),
     )
     stages = F.array(
-        *[F.struct(F.lit(s).alias("stage"), F.col(c).cast("bigint").alias("rows")) for s, c in
-          [("extracted", "extracted"), ("stamped", "stamped"), ("flattened", "stamped"), ("loaded", "loaded")]]
+        *[
+            F.struct(F.lit(s).alias("stage"), F.col(c).cast("bigint").alias("rows"))
+            for s, c in [("extracted", "extracted"), ("stamped", "stamped"), ("flattened", "stamped"), ("loaded", "loaded")]
+        ]
     )
     return per.select("client_slug", F.inline(stages))
 

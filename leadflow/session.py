@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -44,3 +44,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate result once and cut its lineage.
+
+    Uses a reliable checkpoint under the checkpoint folder, so the result
+    survives executor loss and later plans that use it several times do not
+    re-run the large inputs it came from.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -9,7 +9,10 @@ BOM = "﻿"
 
 
 def write_bi_csv(df: DataFrame, path: str, columns: list[str], folder_col: str) -> None:
-    """Write df's columns as BI CSV, one folder per value of folder_col (one file each).
+    """Write df's columns as BI CSV, one folder per value of folder_col.
+
+    Rows are rebalanced by folder, so a folder gets few files and a hot
+    tenant's folder is split over several tasks by AQE.
 
     NULL and '' are written empty; a field is quoted only when it holds ';',
     '"', CR or LF; the first header name carries the BOM so every file starts
@@ -18,7 +21,7 @@ def write_bi_csv(df: DataFrame, path: str, columns: list[str], folder_col: str)
     out = df.select(F.col(folder_col).alias("_folder"), *[F.col(c).cast("string").alias(c) for c in columns])
     out = out.withColumnRenamed(columns[0], BOM + columns[0])
     (
-        out.repartition("_folder")
+        out.hint("rebalance", "_folder")
         .write.mode("overwrite")
         .partitionBy("_folder")
         .option("sep", ";")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Append rows; an empty input writes nothing."""
+    """Append rows; an empty input writes nothing.  Partitioned appends are rebalanced as above."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -16,11 +18,12 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt:
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Replace only the partitions present in df, leaving all others intact.
 
-    Rows are clustered by the partition columns first, so each partition
-    folder is written by one task as one file instead of one file per task.
+    Rows are rebalanced by the partition columns first, so a partition folder
+    gets few files; AQE splits an oversized (hot tenant) partition over several
+    tasks instead of sending it to one.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .format(fmt)
         .option("partitionOverwriteMode", "dynamic")

@@ -46,13 +46,19 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+# Current tables are partitioned by tenant and by a hash bucket of the key, so a
+# micro-batch rewrites only the buckets it touches, even for a hot tenant.
+KEY_BUCKETS = 64
+
+
 def upsert_by_tenant(
     spark: SparkSession, path: str, rows: DataFrame, key: list[str], order: list[str]
 ) -> DataFrame:
-    """Merge rows into a table partitioned by client_id; only touched tenants are rewritten."""
-    touched = rows.select("client_id").distinct()
+    """Merge rows into a table partitioned by (client_id, key bucket); only touched buckets are rewritten."""
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int"))
+    touched = rows.select("client_id", "_bucket").distinct()
     if _path_exists(spark, path):
-        old = spark.read.parquet(path).join(touched, "client_id", "left_semi").select(*rows.columns)
+        old = spark.read.parquet(path).join(touched, ["client_id", "_bucket"], "left_semi").select(*rows.columns)
         both = old.unionByName(rows)
     else:
         both = rows
@@ -60,13 +66,13 @@ def upsert_by_tenant(
     merged = both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     merged = merged.checkpoint()
     (
-        merged.repartition("client_id")
+        merged.hint("rebalance", "client_id", "_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("client_id")
+        .partitionBy("client_id", "_bucket")
         .parquet(path)
     )
-    return merged
+    return merged.drop("_bucket")
 
 
 def accepted_page_records(pages: DataFrame, tenants: DataFrame, settings: DataFrame) -> DataFrame:
@@ -180,7 +186,7 @@ def run_stream_inbound_counts(
             F.count("*").alias("cnt")
         )
         (
-            counts.repartition("client_id")
+            counts.hint("rebalance", "client_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("client_id")
