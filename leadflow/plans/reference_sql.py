@@ -127,3 +127,148 @@ BY_QUERY = {
     "report_sales": SALES_SQL,
     "extract_loss_reasons": LOSS_REASON_ROWS_SQL,
 }
+
+_REPORT_LEADS = r"""
+WITH cur AS (""" + CURRENT_LEADS_SQL + r"""),
+pipes AS (SELECT DISTINCT client_id, pipeline_id FROM report_pipelines),
+l AS (
+  SELECT cur.*, coalesce(s.won_status_id, 142) AS won_id, coalesce(s.lost_status_id, 143) AS lost_id,
+         CAST(cur.created_at AT TIME ZONE coalesce(t.timezone, 'Asia/Yekaterinburg') AS DATE) AS created_date,
+         CAST(cur.closed_at AT TIME ZONE coalesce(t.timezone, 'Asia/Yekaterinburg') AS DATE) AS closed_date
+  FROM cur JOIN pipes USING (client_id, pipeline_id)
+  LEFT JOIN tenants t ON t.id = cur.client_id
+  LEFT JOIN tenant_settings s ON s.client_id = cur.client_id
+)"""
+
+# Lost budget and deals without budget per configured pipeline and every day of the active range.
+LOST_REVENUE_SQL = _REPORT_LEADS + r""",
+bounds AS (SELECT least(min(created_date), min(closed_date)) AS lo, greatest(max(created_date), max(closed_date)) AS hi FROM l),
+spine AS (
+  SELECT client_id, pipeline_id, CAST(d AS DATE) AS report_date
+  FROM (SELECT DISTINCT client_id, pipeline_id FROM report_pipelines), bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) AS g(d)
+),
+m AS (
+  SELECT client_id, pipeline_id, closed_date AS report_date,
+         sum(CASE WHEN price > 0 THEN price END) AS lost_sum,
+         count(*) FILTER (WHERE price IS NULL OR price <= 0) AS unknown
+  FROM l WHERE closed_date IS NOT NULL AND status_id = lost_id GROUP BY ALL
+)
+SELECT spine.client_id, spine.pipeline_id, spine.report_date,
+       coalesce(lost_sum, 0)::BIGINT AS lost_sum, coalesce(unknown, 0)::BIGINT AS lost_budget_unknown_cnt
+FROM spine LEFT JOIN m USING (client_id, pipeline_id, report_date)
+"""
+
+_LATEST_REASONS = r"""
+reason_tenants AS (SELECT trim(client_slug) AS slug, min(id) AS id FROM tenants GROUP BY 1),
+latest AS (
+  SELECT rt.id AS client_id, p.loss_reasons
+  FROM reason_payloads p JOIN reason_tenants rt ON rt.slug = p.client_slug
+  QUALIFY row_number() OVER (PARTITION BY rt.id ORDER BY p.landed_at DESC, p.snapshot_id DESC) = 1
+),
+dict AS (
+  SELECT DISTINCT client_id, (r.r).id AS loss_reason_id, (r.r).name AS reason_name
+  FROM (SELECT client_id, unnest(loss_reasons) AS r FROM latest) r
+  WHERE (r.r).id IS NOT NULL
+)"""
+
+# Lost deals per configured pipeline, closing day and reason name, with known budgets and rank.
+LOSS_REASONS_SQL = _REPORT_LEADS + r""",""" + _LATEST_REASONS + r""",
+lab AS (
+  SELECT l.client_id, l.pipeline_id, l.closed_date AS report_date, l.price,
+         CASE WHEN l.loss_reason_id IS NULL OR l.loss_reason_id = 0 THEN 'Причины отказов не заполнены'
+              ELSE coalesce(d.reason_name, 'Причина не найдена в справочнике') END AS reason
+  FROM l LEFT JOIN dict d ON d.client_id = l.client_id AND d.loss_reason_id = l.loss_reason_id
+  WHERE l.status_id = l.lost_id AND l.closed_date IS NOT NULL
+),
+g AS (
+  SELECT client_id, pipeline_id, report_date, reason, count(*)::BIGINT AS cnt,
+         coalesce(sum(CASE WHEN price > 0 THEN price END), 0)::BIGINT AS sum_price
+  FROM lab GROUP BY ALL
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY client_id, pipeline_id, report_date
+                                 ORDER BY cnt DESC, sum_price DESC, reason) AS INTEGER) AS rank
+FROM g
+"""
+
+# Inbound leads per configured pipeline, creation day and (utm_source, utm_medium, utm_campaign).
+INBOUND_BY_CAMPAIGN_SQL = _REPORT_LEADS + r"""
+SELECT client_id, pipeline_id, created_date AS report_date, utm_source, utm_medium, utm_campaign, count(*)::BIGINT AS cnt
+FROM l WHERE created_date IS NOT NULL GROUP BY ALL
+"""
+
+# Current lost leads with a filled reason id, labelled by the tenant's latest dictionary.
+LOSS_REASON_LABELS_SQL = r"""
+WITH cur AS (""" + CURRENT_LEADS_SQL + r"""),""" + _LATEST_REASONS + r"""
+SELECT c.client_id, c.lead_id, c.loss_reason_id, coalesce(d.reason_name, 'Причина не найдена в справочнике') AS reason, c.price
+FROM cur c LEFT JOIN tenant_settings s ON s.client_id = c.client_id
+LEFT JOIN dict d ON d.client_id = c.client_id AND d.loss_reason_id = c.loss_reason_id
+WHERE c.status_id = coalesce(s.lost_status_id, 143) AND c.loss_reason_id IS NOT NULL AND c.loss_reason_id <> 0
+"""
+
+# Each tenant's lead extraction mode and lower bound with the default 10-minute overlap.
+INCREMENT_PLAN_SQL = r"""
+WITH t AS (SELECT trim(client_slug) AS slug, min(id) AS id FROM tenants GROUP BY 1),
+ids AS (SELECT DISTINCT t.id AS client_id FROM (SELECT DISTINCT client_slug FROM lead_pages) p JOIN t ON t.slug = p.client_slug),
+wm AS (SELECT DISTINCT client_id, watermark_updated_at FROM sync_state WHERE entity = 'leads')
+SELECT ids.client_id,
+       CASE WHEN wm.watermark_updated_at IS NULL THEN 'full' ELSE 'incremental' END AS mode,
+       CAST(wm.watermark_updated_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS watermark,
+       CAST((wm.watermark_updated_at - INTERVAL 10 MINUTE) AT TIME ZONE 'UTC' AS TIMESTAMP) AS lower_bound
+FROM ids LEFT JOIN wm USING (client_id)
+"""
+
+# Every tenant's lead sync health as of the latest landing, with the default 24-hour staleness.
+SYNC_HEALTH_SQL = r"""
+WITH as_of_time AS (SELECT max(landed_at) AS a FROM lead_pages),
+st AS (SELECT DISTINCT * FROM sync_state WHERE entity = 'leads'),
+j AS (
+  SELECT t.id AS client_id, trim(t.client_slug) AS client_slug, t.is_enabled, st.watermark_updated_at AS w,
+         st.last_success_at, st.last_error,
+         CAST(floor((epoch_us(as_of_time.a) - epoch_us(st.watermark_updated_at)) / 60000000.0) AS BIGINT) AS lag
+  FROM tenants t LEFT JOIN st ON st.client_id = t.id, as_of_time
+)
+SELECT client_id, client_slug, is_enabled, CAST(w AT TIME ZONE 'UTC' AS TIMESTAMP) AS watermark,
+       CAST(last_success_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_success_at, lag AS lag_minutes,
+       CASE WHEN last_error IS NOT NULL AND trim(last_error) <> '' THEN 'error'
+            WHEN w IS NULL THEN 'never' WHEN lag > 1440 THEN 'stale' ELSE 'ok' END AS status
+FROM j
+"""
+
+# Epoch-second times of every raw record as UTC text ('' when NULL or out of range).
+EPOCH_TEXT_SQL = r"""
+WITH r AS (SELECT page_id, unnest(range(1, len(leads) + 1)) AS position, unnest(leads) AS l FROM lead_pages)
+SELECT page_id, CAST(position AS INTEGER) AS position,
+       CASE WHEN (l).created_at BETWEEN -62135596800 AND 253402300799 THEN strftime(to_timestamp((l).created_at) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') ELSE '' END AS created_dt,
+       CASE WHEN (l).updated_at BETWEEN -62135596800 AND 253402300799 THEN strftime(to_timestamp((l).updated_at) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') ELSE '' END AS updated_dt,
+       CASE WHEN (l).closed_at BETWEEN -62135596800 AND 253402300799 THEN strftime(to_timestamp((l).closed_at) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') ELSE '' END AS closed_dt
+FROM r
+"""
+
+# Record versions that landed after a newer version of the same lead had landed.
+LATE_VERSIONS_SQL = r"""
+WITH r AS (
+  SELECT page_id, client_slug, landed_at, unnest(range(1, len(leads) + 1)) AS position, unnest(leads) AS l FROM lead_pages
+),
+x AS (SELECT page_id, CAST(position AS INTEGER) AS position, client_slug, landed_at, (l).id AS id, (l).updated_at AS u FROM r WHERE (l).updated_at IS NOT NULL),
+w AS (
+  SELECT a.page_id, a.position, a.client_slug, a.id, a.u, a.landed_at, max(b.u) AS newer
+  FROM x a JOIN x b ON a.client_slug = b.client_slug AND a.id = b.id AND b.landed_at < a.landed_at
+  GROUP BY ALL
+)
+SELECT page_id, position, client_slug, id, CAST(to_timestamp(u) AT TIME ZONE 'UTC' AS TIMESTAMP) AS updated_at,
+       CAST(landed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS landed_at, CAST(to_timestamp(newer) AT TIME ZONE 'UTC' AS TIMESTAMP) AS newer_seen
+FROM w WHERE newer > u
+"""
+
+BY_QUERY.update(
+    {
+        "report_lost_revenue": LOST_REVENUE_SQL,
+        "report_loss_reasons": LOSS_REASONS_SQL,
+        "report_inbound_by_campaign": INBOUND_BY_CAMPAIGN_SQL,
+        "join_loss_reasons": LOSS_REASON_LABELS_SQL,
+        "plan_increment": INCREMENT_PLAN_SQL,
+        "sync_health": SYNC_HEALTH_SQL,
+        "convert_epochs": EPOCH_TEXT_SQL,
+        "late_lead_versions": LATE_VERSIONS_SQL,
+    }
+)

@@ -23,8 +23,9 @@ def scan_lead_pages(pages: DataFrame) -> DataFrame:
         (F.col("_pos") + 1).cast("int").alias("position"),
         "client_slug",
         "landed_at",
+        r["id"].alias("id"),
         r["name"].alias("name"),
-        *[r[c].alias(c) for c in RAW_SCALARS],
+        *[r[c].alias(c) for c in RAW_SCALARS if c != "id"],
         r["custom_fields_values"].alias("custom_fields_values"),
         F.transform(r["_embedded"]["tags"], lambda t: t["name"]).alias("tags"),
         r["client_id"].alias("record_client_id"),
