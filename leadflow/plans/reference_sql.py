@@ -272,3 +272,108 @@ BY_QUERY.update(
         "late_lead_versions": LATE_VERSIONS_SQL,
     }
 )
+
+_TENANT_BY_SLUG = r"tenant_slugs AS (SELECT trim(client_slug) AS slug, min(id) AS id FROM tenants GROUP BY 1)"
+
+# Per landing folder: record ids and slugs that are not the folder tenant's.
+STRICT_TENANT_CHECK_SQL = r"""
+WITH """ + _TENANT_BY_SLUG + r""",
+f AS (SELECT DISTINCT p.client_slug, t.id AS tid, t.slug AS tslug FROM lead_pages p LEFT JOIN tenant_slugs t ON t.slug = p.client_slug),
+r AS (SELECT client_slug, (l).client_id AS cid, (l).client_slug AS cslug FROM (SELECT client_slug, unnest(leads) AS l FROM lead_pages)),
+b AS (
+  SELECT f.client_slug,
+         list_sort(list_distinct(list(r.cid) FILTER (WHERE r.cid IS NOT NULL AND r.cid IS DISTINCT FROM f.tid))) AS bad_ids,
+         list_sort(list_distinct(list(r.cslug) FILTER (WHERE r.cslug IS NOT NULL AND r.cslug IS DISTINCT FROM f.tslug))) AS bad_slugs
+  FROM f LEFT JOIN r USING (client_slug) GROUP BY 1
+)
+SELECT f.client_slug, f.tid AS client_id, coalesce(b.bad_ids, []) AS bad_ids, coalesce(b.bad_slugs, []) AS bad_slugs,
+       f.tid IS NOT NULL AND len(coalesce(b.bad_ids, [])) = 0 AND len(coalesce(b.bad_slugs, [])) = 0 AS ok
+FROM f JOIN b USING (client_slug)
+"""
+
+# Every registry tenant resolved to its lowest-id integration, domain, zone and run status.
+RESOLVED_TENANTS_SQL = r"""
+WITH i AS (SELECT client_id, arg_min(id, id) AS iid, arg_min(account_domain, id) AS dom FROM crm_integrations GROUP BY 1),
+j AS (
+  SELECT t.id AS client_id, trim(t.client_slug) AS client_slug, i.iid AS integration_id,
+         CASE WHEN i.iid IS NULL THEN NULL ELSE
+           (SELECT CASE WHEN s = '' THEN '' WHEN lower(s) LIKE 'https://%' OR lower(s) LIKE 'http://%' THEN s ELSE 'https://' || s END
+            FROM (SELECT regexp_replace(trim(coalesce(i.dom, '')), '/+$', '') AS s)) END AS account_domain,
+         coalesce(t.timezone, 'Asia/Yekaterinburg') AS timezone, t.is_enabled
+  FROM tenants t LEFT JOIN i ON i.client_id = t.id
+)
+SELECT *, CASE WHEN integration_id IS NULL THEN 'no_integration' WHEN account_domain = '' THEN 'blank_domain'
+               WHEN NOT is_enabled THEN 'disabled' ELSE 'ok' END AS status
+FROM j
+"""
+
+# Funnel status rows of every dictionary response.
+STATUS_ROWS_SQL = r"""
+WITH """ + _TENANT_BY_SLUG + r""",
+p AS (SELECT snapshot_id, client_slug, landed_at, unnest(pipelines) AS p FROM pipeline_payloads),
+s AS (SELECT snapshot_id, client_slug, landed_at, p, unnest((p)._embedded.statuses) AS s FROM p)
+SELECT t.id AS client_id, s.client_slug, s.snapshot_id, (p).id AS pipeline_id, (p).name AS pipeline_name,
+       (s).id AS status_id, (s).name AS status_name, (s).sort AS sort,
+       CASE WHEN (s).is_final THEN 1 ELSE 0 END AS is_final, CASE WHEN (s).is_won THEN 1 ELSE 0 END AS is_won,
+       CASE WHEN (s).is_lost THEN 1 ELSE 0 END AS is_lost, CAST(s.landed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS updated_at
+FROM s LEFT JOIN tenant_slugs t ON t.slug = s.client_slug
+"""
+
+# Each known tenant's status dimension from its latest response that has statuses.
+STATUS_DIMENSION_SQL = r"""
+WITH rows AS (""" + STATUS_ROWS_SQL + r"""),
+latest AS (
+  SELECT client_id, snapshot_id FROM (SELECT DISTINCT r.client_id, r.snapshot_id, p.landed_at FROM rows r JOIN pipeline_payloads p USING (snapshot_id) WHERE r.client_id IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY landed_at DESC, snapshot_id DESC) = 1
+)
+SELECT client_id, client_slug, pipeline_id, pipeline_name, status_id, status_name, coalesce(sort, 0) AS sort,
+       is_final, is_won, is_lost, updated_at
+FROM rows JOIN latest USING (client_id, snapshot_id)
+"""
+
+# Current leads and known budget per pipeline status, with the status name.
+STATUS_SNAPSHOT_SQL = r"""
+WITH cur AS (""" + CURRENT_LEADS_SQL + r"""),
+dim AS (""" + STATUS_DIMENSION_SQL + r"""),
+g AS (
+  SELECT client_id, pipeline_id, status_id, count(*)::BIGINT AS leads,
+         coalesce(sum(CASE WHEN price > 0 THEN price END), 0)::BIGINT AS budget
+  FROM cur GROUP BY ALL
+)
+SELECT g.client_id, g.pipeline_id, g.status_id, d.status_name, g.leads, g.budget
+FROM g LEFT JOIN dim d ON d.client_id = g.client_id AND d.pipeline_id = g.pipeline_id AND d.status_id = g.status_id
+"""
+
+# Replay of all landings per tenant through the watermark rule with a 10-minute overlap.
+REPLAY_SQL = r"""
+WITH """ + _TENANT_BY_SLUG + r""",
+pg AS (
+  SELECT t.id AS client_id, p.page_id, p.landed_at,
+         list_filter(coalesce(p.leads, []), lambda x: x.id > 0) AS v,
+         len(list_filter(coalesce(p.leads, []), lambda x: x.id IS NULL OR x.id <= 0)) AS invalid
+  FROM lead_pages p JOIN tenant_slugs t ON t.slug = p.client_slug
+),
+w AS (
+  SELECT *, list_max(list_transform(v, lambda x: x.updated_at)) AS page_max,
+         max(list_max(list_transform(v, lambda x: x.updated_at))) OVER (
+           PARTITION BY client_id ORDER BY landed_at, page_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+  FROM pg
+),
+c AS (
+  SELECT *, CASE WHEN w IS NULL THEN len(v) ELSE len(list_filter(v, lambda x: x.updated_at >= w - 600)) END AS loaded FROM w
+)
+SELECT client_id, count(*)::BIGINT AS pages, sum(loaded)::BIGINT AS loaded, sum(len(v) - loaded)::BIGINT AS skipped,
+       sum(invalid)::BIGINT AS invalid, CAST(to_timestamp(max(page_max)) AT TIME ZONE 'UTC' AS TIMESTAMP) AS final_watermark
+FROM c GROUP BY 1
+"""
+
+BY_QUERY.update(
+    {
+        "check_tenant_strict": STRICT_TENANT_CHECK_SQL,
+        "resolve_tenants": RESOLVED_TENANTS_SQL,
+        "extract_statuses": STATUS_ROWS_SQL,
+        "refresh_statuses": STATUS_DIMENSION_SQL,
+        "lead_status_snapshot": STATUS_SNAPSHOT_SQL,
+        "replay_increments": REPLAY_SQL,
+    }
+)
