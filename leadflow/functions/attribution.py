@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.text import clean_text
+from leadflow.functions.text import NEEDS_CLEANING, clean_text
 
 # Labels the rules assign (Russian business vocabulary of the CRM reports).
 OFFLINE = "оффлайн"
@@ -61,13 +61,18 @@ def attribute(
     )
     # Rule 3: the stored fields cleaned once more, joined by spaces, lowercased.  The
     # stored name cleaned again is name2; channel is one of the fixed labels here,
-    # which cleaning leaves unchanged.
-    combined = F.lower(
-        F.concat_ws(
-            " ", F.col(name2), *[clean_text(c) for c in [name_clean, source]], F.col(channel),
-            *[clean_text(c) for c in [*utms, tags]],
-        )
+    # which cleaning leaves unchanged.  When no field needs cleaning (one regex
+    # test over the fields joined by '|', where a '|' next to a space also
+    # counts) the fields are joined as they are.
+    recleaned = [name_clean, source, *utms, tags]
+    slow = F.lower(
+        F.concat_ws(" ", F.col(name2), *[clean_text(c) for c in [name_clean, source]], F.col(channel),
+                    *[clean_text(c) for c in [*utms, tags]])
     )
+    fast = F.lower(F.concat_ws(" ", F.col(name2), F.col(name_clean), F.col(source), F.col(channel),
+                               *[F.col(c) for c in [*utms, tags]]))
+    needs = F.concat_ws("|", *[F.col(c) for c in recleaned]).rlike(NEEDS_CLEANING + r"|\| | \|")
+    combined = F.when(needs, slow).otherwise(fast)
     marker = F.lower(F.col(site_marker))
     df = df.withColumn("_on_site", marker.isNotNull() & (F.instr(combined, marker) > 0))
     on_site = F.col("_on_site")
