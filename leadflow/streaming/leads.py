@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from leadflow.operators import ingest as I
 from leadflow.operators.flatten import flatten_records, to_fact_columns
 from leadflow.schemas import FACT_COLUMNS, FACT_SCHEMA
-from leadflow.session import checkpoint_root, new_work_dir, use_utc
+from leadflow.session import checkpoint_root, materialize, new_work_dir, use_utc
 from leadflow.sources.pages import epoch_instant, scan_lead_pages
 from leadflow.sources.tables import read_table
 
@@ -154,6 +154,15 @@ def stream_leads(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 RECORD_ORDER = ["updated_at", "landed_at", "page_id", "position"]
 
 
+COUNT_KEY = ["client_id", "pipeline_id", "created_date", "source"]
+
+
+def _read_touched(spark: SparkSession, path: str, touched: DataFrame, on: list[str]) -> DataFrame | None:
+    if not _path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).join(touched, on, "left_semi")
+
+
 def run_stream_inbound_counts(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -161,8 +170,11 @@ def run_stream_inbound_counts(
     """Keep inbound counts per tenant, pipeline, local creation day and source while pages stream in.
 
     Each micro-batch upserts the attributed current record of every lead it
-    touches, then recounts only the touched tenants, so a lead's newer version
-    moves it between groups and repeated pages change nothing.
+    touches (only the touched key buckets are rewritten), then turns every lead
+    whose current record changed into a -1 for its old group and a +1 for its
+    new one.  The deltas are added to the counts of the touched tenants, so a
+    newer version moves a lead between groups, repeated pages change nothing,
+    and a batch never rescans a tenant's whole history.
     """
     from leadflow.functions.times import local_date
 
@@ -170,8 +182,10 @@ def run_stream_inbound_counts(
     checkpoint_root(spark)
     out_dir = out_dir or new_work_dir(spark, "stream_inbound")
     checkpoint_dir = checkpoint_dir or f"{out_dir}/_checkpoint"
+    current_path, counts_path = f"{out_dir}/current_records", f"{out_dir}/inbound_counts"
     tenants = read_table(spark, tables_dir, "tenants")
     settings = read_table(spark, tables_dir, "tenant_settings")
+    key = ["client_id", "id"]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         records = I.tenant_records(scan_lead_pages(batch), tenants, settings)
@@ -181,16 +195,42 @@ def run_stream_inbound_counts(
             "pipeline_id", "source",
             local_date(epoch_instant(F.col("created_at")), F.col("tenant_tz")).alias("created_date"),
         )
-        current = upsert_by_tenant(spark, f"{out_dir}/current_records", flat, ["client_id", "id"], RECORD_ORDER)
-        counts = current.where(F.col("source") != "").groupBy("client_id", "pipeline_id", "created_date", "source").agg(
-            F.count("*").alias("cnt")
-        )
+        flat = materialize(flat)
+        leads = flat.select(*key).distinct()
+        old = _read_touched(spark, current_path, leads, key)
+        old = materialize(old.select(*flat.columns)) if old is not None else None
+        merged = upsert_by_tenant(spark, current_path, flat, key, RECORD_ORDER)
+        new = merged.join(leads, key, "left_semi")
+        group = [F.col(c) for c in COUNT_KEY]
+        plus = new.where(F.col("source") != "").select(*group, F.lit(1).alias("d"))
+        if old is not None:
+            changed = old.alias("o").join(new.alias("n"), key).where(
+                ~F.col("o.updated_at").eqNullSafe(F.col("n.updated_at"))
+                | ~F.col("o.landed_at").eqNullSafe(F.col("n.landed_at"))
+                | ~F.col("o.page_id").eqNullSafe(F.col("n.page_id"))
+                | ~F.col("o.position").eqNullSafe(F.col("n.position"))
+            ).select(*[F.col(f"o.{c}").alias(c) for c in flat.columns])
+            unchanged = old.join(changed.select(*key), key, "left_anti").select(*key)
+            plus = new.join(unchanged, key, "left_anti").where(F.col("source") != "").select(*group, F.lit(1).alias("d"))
+            minus = changed.where(F.col("source") != "").select(*group, F.lit(-1).alias("d"))
+            deltas = plus.unionByName(minus)
+        else:
+            deltas = plus
+        deltas = deltas.groupBy(*COUNT_KEY).agg(F.sum("d").alias("d"))
+        touched = deltas.select("client_id").distinct()
+        before = _read_touched(spark, counts_path, touched, ["client_id"])
+        if before is not None:
+            before = before.select(*COUNT_KEY, F.col("cnt").alias("d"))
+            deltas = before.unionByName(deltas)
+        # Zero counts are kept so every touched tenant's partition is rewritten; readers drop them.
+        counts = deltas.groupBy(*COUNT_KEY).agg(F.sum("d").cast("bigint").alias("cnt"))
+        counts = materialize(counts)
         (
             counts.hint("rebalance", "client_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("client_id")
-            .parquet(f"{out_dir}/inbound_counts")
+            .parquet(counts_path)
         )
 
     query = (
@@ -204,11 +244,14 @@ def run_stream_inbound_counts(
     return out_dir
 
 
-def stream_inbound_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = run_stream_inbound_counts(spark, tables_dir, out_dir)
+def stream_inbound_counts(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the inbound-count stream over every landed page; returns the counts."""
+    out = run_stream_inbound_counts(spark, tables_dir, out_dir, max_files_per_trigger=max_files_per_trigger)
     path = f"{out}/inbound_counts"
     if not _path_exists(spark, path):
         return spark.createDataFrame([], "client_id bigint, pipeline_id bigint, created_date date, source string, cnt bigint")
-    return spark.read.parquet(path).select(
+    return spark.read.parquet(path).where(F.col("cnt") > 0).select(
         F.col("client_id").cast("bigint"), "pipeline_id", "created_date", "source", "cnt"
     )

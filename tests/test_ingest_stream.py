@@ -53,3 +53,56 @@ def test_negative_overlap_is_refused(spark, data_dir):
     except ValueError:
         return
     raise AssertionError("a negative overlap must be an error")
+
+
+def test_inbound_count_stream_over_several_batches_equals_batch(spark, data_dir, out_dir):
+    # The page table is split into several files here, one file per micro-batch,
+    # so later versions of a lead arrive in later batches.
+    import os
+    import shutil
+    import tempfile
+
+    from leadflow.functions.times import local_date
+    from leadflow.operators import ingest as I
+    from leadflow.operators.flatten import flatten_records
+    from leadflow.sources.pages import epoch_instant, scan_lead_pages
+
+    tables = tempfile.mkdtemp(prefix="split-tables-")
+    for name in ("tenants", "tenant_settings", "lead_facts"):
+        shutil.copy(os.path.join(data_dir, f"{name}.parquet"), tables)
+    pages = read_table(spark, data_dir, "lead_pages")
+    split_dir = tempfile.mkdtemp(prefix="split-pages-")
+    pages.repartitionByRange(4, "landed_at").write.mode("overwrite").parquet(split_dir)
+    for i, part in enumerate(sorted(p for p in os.listdir(split_dir) if p.endswith(".parquet"))):
+        os.makedirs(os.path.join(tables, f"batch{i}"), exist_ok=True)
+        shutil.copy(os.path.join(split_dir, part), os.path.join(tables, f"batch{i}", "lead_pages.parquet"))
+    shutil.copy(os.path.join(split_dir, sorted(p for p in os.listdir(split_dir) if p.endswith(".parquet"))[0]),
+                os.path.join(tables, "lead_pages.parquet"))
+
+    schema = pages.schema
+    stream = (
+        spark.readStream.schema(schema).option("pathGlobFilter", "lead_pages.parquet")
+        .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(tables)
+    )
+    got_dir = out_dir
+    original = streams.page_stream
+    streams.page_stream = lambda *a, **k: stream
+    try:
+        got = streams.stream_inbound_counts(spark, tables, got_dir)
+        got_rows = sorted(tuple(r) for r in got.collect())
+    finally:
+        streams.page_stream = original
+
+    all_pages = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "lead_pages.parquet").parquet(
+        *[os.path.join(tables, d) for d in os.listdir(tables) if d.startswith("batch")]
+    )
+    recs = I.tenant_records(scan_lead_pages(all_pages), read_table(spark, data_dir, "tenants"),
+                            read_table(spark, data_dir, "tenant_settings"))
+    flat = flatten_records(recs.where(F.col("tenant_id").isNotNull() & (F.col("id") > 0)))
+    w = Window.partitionBy("tenant_id", "id").orderBy(*[F.col(c).desc_nulls_last() for c in streams.RECORD_ORDER])
+    best = flat.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    want = best.where(F.col("source") != "").groupBy(
+        F.col("tenant_id").alias("client_id"), "pipeline_id",
+        local_date(epoch_instant(F.col("created_at")), F.col("tenant_tz")).alias("created_date"), "source",
+    ).count()
+    assert got_rows == sorted(tuple(r) for r in want.collect())
