@@ -12,7 +12,7 @@ DEFAULT_OVERLAP_MINUTES = 10
 # Report labels for lost deals whose reason is missing from the dictionary or not filled in.
 REASON_NOT_FOUND = "Причина не найдена в справочнике"
 REASON_NOT_FILLED = "Причины отказов не заполнены"
-# Error recorded when a first lead run finds nothing to load.
+# Error text recorded, word for word, when a first lead run finds nothing to load.
 EMPTY_FIRST_RUN_ERROR = "Валидация CSV лидов не пройдена, загрузка в ClickHouse отменена."
 # Longest error text kept in the sync state; longer ones are cut and end in '...'.
 MAX_ERROR_CHARS = 10_000

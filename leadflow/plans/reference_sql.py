@@ -1,6 +1,6 @@
 """DuckDB SQL stating what some jobs return, over the tables registered as views.
 
-Each constant is named for what it computes and mirrors one job's contract in
+Each constant is named for what it computes and states what one job returns in
 plain SQL; the tests run it on small tables and compare with the Spark job.
 """
 

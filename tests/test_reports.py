@@ -22,6 +22,7 @@ def fact(lead_id, version, created, closed, status, price, reason, source, loade
     return tuple(values[c] for c, _ in FACT_SCHEMA)
 
 
+# Made-up lead versions of one tenant for one report day.
 ROWS = [
     fact(1, "2024-01-15 08:00:00", "2024-01-14 19:00:00", "2024-01-15 08:00:00", 143, 900, 1, "web"),
     fact(1, "2024-01-15 09:00:00", "2024-01-14 19:00:00", "2024-01-15 09:00:00", 142, 1000, None, "web"),

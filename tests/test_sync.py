@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from leadflow.config import EMPTY_FIRST_RUN_ERROR
 from leadflow.operators import sync as S
 
+# Made-up sync-state rows and run times.
 STATE = "client_id bigint, entity string, watermark_updated_at timestamp, last_success_at timestamp, last_error string"
 WM = datetime(2026, 3, 29, 9, 6, 31)
 RUN = datetime(2026, 3, 29, 12, 0, 0)

@@ -19,6 +19,9 @@ def one(spark, col_fn, values, schema="s string"):
     return [r[0] for r in df.select(col_fn(df.columns[0])).collect()]
 
 
+# The values below are made up for the tests, including the deliberately garbled text.
+
+
 def test_clean_text_examples(spark):
     got = one(spark, clean_text, ["<b>A</b>&nbsp;&amp; B", "&lt;i&gt;x", "&amp;amp;", None, "  a\n\t b ", "&notit; &amp x"])
     assert got == ["A & B", "x", "&amp;", None, "a b", "¬it; & x"]
