@@ -377,3 +377,124 @@ BY_QUERY.update(
         "replay_increments": REPLAY_SQL,
     }
 )
+
+# Six report measures per configured pipeline and day, plus a tenant total per day.
+REPORT_TOTALS_SQL = _REPORT_LEADS + r""",
+bounds AS (SELECT least(min(created_date), min(closed_date)) AS lo, greatest(max(created_date), max(closed_date)) AS hi FROM l),
+spine AS (
+  SELECT client_id, pipeline_id, CAST(d AS DATE) AS report_date
+  FROM (SELECT DISTINCT client_id, pipeline_id FROM report_pipelines), bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) AS g(d)
+),
+inb AS (
+  SELECT client_id, pipeline_id, created_date AS report_date, count(*) AS inbound
+  FROM l WHERE source IS NOT NULL AND source <> '' AND created_date IS NOT NULL GROUP BY ALL
+),
+m AS (
+  SELECT client_id, pipeline_id, closed_date AS report_date,
+         count(*) FILTER (WHERE status_id = won_id) AS won_cnt,
+         sum(CASE WHEN status_id = won_id AND price > 0 THEN price END) AS won_sum,
+         count(*) FILTER (WHERE status_id = lost_id) AS lost_cnt,
+         sum(CASE WHEN status_id = lost_id AND price > 0 THEN price END) AS lost_sum,
+         count(*) FILTER (WHERE status_id = lost_id AND (price IS NULL OR price <= 0)) AS unknown
+  FROM l WHERE closed_date IS NOT NULL GROUP BY ALL
+),
+p AS (
+  SELECT s.client_id, s.pipeline_id, s.report_date, coalesce(inbound, 0) AS inbound, coalesce(won_cnt, 0) AS won_cnt,
+         coalesce(won_sum, 0) AS won_sum, coalesce(lost_cnt, 0) AS lost_cnt, coalesce(lost_sum, 0) AS lost_sum,
+         coalesce(unknown, 0) AS lost_budget_unknown_cnt
+  FROM spine s LEFT JOIN inb USING (client_id, pipeline_id, report_date) LEFT JOIN m USING (client_id, pipeline_id, report_date)
+)
+SELECT client_id, pipeline_id, report_date, false AS is_total, inbound::BIGINT AS inbound, won_cnt::BIGINT AS won_cnt,
+       won_sum::BIGINT AS won_sum, lost_cnt::BIGINT AS lost_cnt, lost_sum::BIGINT AS lost_sum,
+       lost_budget_unknown_cnt::BIGINT AS lost_budget_unknown_cnt
+FROM p
+UNION ALL
+SELECT client_id, NULL::BIGINT, report_date, true, sum(inbound)::BIGINT, sum(won_cnt)::BIGINT, sum(won_sum)::BIGINT,
+       sum(lost_cnt)::BIGINT, sum(lost_sum)::BIGINT, sum(lost_budget_unknown_cnt)::BIGINT
+FROM p GROUP BY client_id, report_date
+"""
+
+# Every slug seen in landings or the alias map, resolved to a tenant id and its origin.
+SLUG_RESOLUTION_SQL = r"""
+WITH r AS (""" + RESOLVED_TENANTS_SQL + r"""),
+reg AS (SELECT client_slug, min(client_id) AS rid FROM r WHERE status NOT IN ('no_integration', 'blank_domain') GROUP BY 1),
+slugs AS (
+  SELECT DISTINCT trim(client_slug) AS slug FROM (SELECT client_slug FROM lead_pages UNION ALL SELECT client_slug FROM slug_aliases)
+  WHERE client_slug IS NOT NULL AND trim(client_slug) <> ''
+),
+a AS (SELECT client_slug, min(client_id) AS aid FROM slug_aliases GROUP BY 1)
+SELECT slug, coalesce(reg.rid, a.aid) AS client_id,
+       CASE WHEN reg.rid IS NOT NULL THEN 'registry' WHEN a.aid IS NOT NULL THEN 'map' ELSE 'error' END AS origin
+FROM slugs LEFT JOIN reg ON reg.client_slug = slugs.slug LEFT JOIN a ON a.client_slug = slugs.slug
+"""
+
+# Loss reason rows of each known tenant's latest response that has reasons, sort 0 when missing.
+REASON_DIMENSION_SQL = r"""
+WITH rows AS (""" + LOSS_REASON_ROWS_SQL + r"""),
+latest AS (
+  SELECT client_id, snapshot_id FROM (
+    SELECT DISTINCT r.client_id, r.snapshot_id, p.landed_at FROM rows r JOIN reason_payloads p USING (snapshot_id)
+    WHERE r.client_id IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY landed_at DESC, snapshot_id DESC) = 1
+)
+SELECT client_id, client_slug, loss_reason_id, loss_reason_name, created_at, updated_at, coalesce(sort, 0) AS sort
+FROM rows JOIN latest USING (client_id, snapshot_id)
+"""
+
+# What each dictionary response added, removed or renamed against the tenant's previous one.
+DICTIONARY_CHANGES_SQL = r"""
+WITH st AS (""" + STATUS_ROWS_SQL + r"""),
+rs AS (""" + LOSS_REASON_ROWS_SQL + r"""),
+tenant_ids AS (SELECT trim(client_slug) AS slug, min(id) AS id FROM tenants GROUP BY 1),
+resp AS (
+  SELECT t.id AS client_id, 'status' AS entity, p.snapshot_id, p.landed_at FROM pipeline_payloads p JOIN tenant_ids t ON t.slug = p.client_slug
+  UNION ALL
+  SELECT t.id, 'reason', p.snapshot_id, p.landed_at FROM reason_payloads p JOIN tenant_ids t ON t.slug = p.client_slug
+),
+ord AS (
+  SELECT client_id, entity, snapshot_id,
+         lag(snapshot_id) OVER (PARTITION BY client_id, entity ORDER BY landed_at, snapshot_id) AS prev
+  FROM resp
+),
+items AS (
+  SELECT 'status' AS entity, snapshot_id, pipeline_id, status_id AS item_id, status_name AS name FROM st
+  UNION ALL
+  SELECT 'reason', snapshot_id, NULL::BIGINT, loss_reason_id, loss_reason_name FROM rs
+),
+cur AS (SELECT o.client_id, o.entity, o.snapshot_id, i.pipeline_id, i.item_id, i.name FROM ord o JOIN items i USING (entity, snapshot_id)),
+old AS (
+  SELECT o.client_id, o.entity, o.snapshot_id, i.pipeline_id, i.item_id, i.name
+  FROM ord o JOIN items i ON i.entity = o.entity AND i.snapshot_id = o.prev
+),
+j AS (
+  SELECT coalesce(c.client_id, d.client_id) AS client_id, coalesce(c.entity, d.entity) AS entity,
+         coalesce(c.snapshot_id, d.snapshot_id) AS snapshot_id, coalesce(c.pipeline_id, d.pipeline_id) AS pipeline_id,
+         coalesce(c.item_id, d.item_id) AS item_id,
+         CASE WHEN d.item_id IS NULL THEN 'added' WHEN c.item_id IS NULL THEN 'removed'
+              WHEN c.name IS DISTINCT FROM d.name THEN 'renamed' END AS change,
+         d.name AS old_name, c.name AS new_name
+  FROM cur c FULL OUTER JOIN old d
+    ON c.client_id = d.client_id AND c.entity = d.entity AND c.snapshot_id = d.snapshot_id
+   AND c.pipeline_id IS NOT DISTINCT FROM d.pipeline_id AND c.item_id = d.item_id
+)
+SELECT * FROM j WHERE change IS NOT NULL
+"""
+
+# Raw records changed up to the end of time (no lower bound), with NULL updated_at kept.
+UPDATED_RANGE_SQL = r"""
+WITH r AS (SELECT page_id, unnest(range(1, len(leads) + 1)) AS position, unnest(leads) AS l FROM lead_pages)
+SELECT page_id, CAST(position AS INTEGER) AS position, (l).id AS id,
+       CAST(to_timestamp((l).updated_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS updated_at
+FROM r
+"""
+
+BY_QUERY.update(
+    {
+        "latest_lead_version": CURRENT_LEADS_SQL,
+        "report_totals": REPORT_TOTALS_SQL,
+        "resolve_tenant_fallback": SLUG_RESOLUTION_SQL,
+        "refresh_loss_reasons": REASON_DIMENSION_SQL,
+        "dimension_changes": DICTIONARY_CHANGES_SQL,
+        "scan_leads_updated_range": UPDATED_RANGE_SQL,
+    }
+)
