@@ -38,9 +38,9 @@ FROM p LEFT JOIN a USING (client_slug)
 """
 
 _TIE_BREAK = [
-    "client_slug", "name", "status_id", "pipeline_id", "loss_reason_id", "price", "account_id", "created_by",
-    "updated_by", "manager_id", "created_at", "updated_at", "closed_at", "created_dt", "updated_dt", "closed_dt",
-    "score", "is_deleted", "utm_source", "utm_medium", "utm_campaign", "utm_content", "utm_term", "source",
+    "pipeline_id", "status_id", "price", "loss_reason_id", "created_at", "closed_at", "source", "utm_source",
+    "utm_medium", "utm_campaign", "client_slug", "name", "account_id", "created_by", "updated_by", "manager_id",
+    "updated_at", "created_dt", "updated_dt", "closed_dt", "score", "is_deleted", "utm_content", "utm_term",
     "phone", "email", "channel", "phone_from_name", "name_clean",
 ]
 

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import reports as R
-from leadflow.operators.versions import latest_versions
+from leadflow.operators.versions import current_report_columns
 from leadflow.session import new_work_dir, use_utc
 from leadflow.sources.tables import read_table
 
 
 def current_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current version of every lead with the columns the reports use (others pruned at the scan)."""
     use_utc(spark)
-    return latest_versions(read_table(spark, tables_dir, "lead_facts"))
+    return current_report_columns(read_table(spark, tables_dir, "lead_facts"))
 
 
 def _report_inputs(spark: SparkSession, tables_dir: str):
@@ -90,7 +91,14 @@ def report_loss_reasons(spark: SparkSession, tables_dir: str, date_from=None, da
 
 
 def report_totals(spark: SparkSession, tables_dir: str, date_from=None, date_to=None) -> DataFrame:
+    """Six measures per configured pipeline and day, plus a tenant total per day.
+
+    The inbound and closing measures read the same current leads with different
+    columns, so Spark could not share one scan; the narrowed current leads are
+    persisted once instead (lost blocks are recomputed).
+    """
     leads, pipelines = _report_inputs(spark, tables_dir)
+    leads = leads.persist()
     date_from, date_to = _resolve_range(leads, date_from, date_to)
     spine = R.day_spine(pipelines, date_from, date_to)
     inbound = R.inbound_by_source(leads, date_from, date_to)
@@ -154,6 +162,7 @@ def daily_report(spark: SparkSession, tables_dir: str, report_day=None) -> DataF
     configured pipeline: client_id, report_date, text.
     """
     leads, pipelines = _report_inputs(spark, tables_dir)
+    leads = leads.persist()
     day = report_day or _default_report_day(leads)
     rp = read_table(spark, tables_dir, "report_pipelines").dropDuplicates(["client_id", "pipeline_id"])
     spine = R.day_spine(pipelines, day, day)
