@@ -276,11 +276,13 @@ def replay_increments(spark, tables_dir, overlap_minutes: int = DEFAULT_OVERLAP_
     pages = read_table(spark, tables_dir, "lead_pages")
     t = tenant_by_slug(read_table(spark, tables_dir, "tenants")).select("tenant_slug", F.col("tenant_id").alias("client_id"))
     p = pages.join(t, pages["client_slug"] == t["tenant_slug"])
-    valid = F.filter(F.coalesce("leads", F.array()), lambda r: r["id"] > 0)
+    # Only the id and updated_at arrays of the records are read (nested-column pruning).
+    recs = F.coalesce(F.arrays_zip(F.col("leads")["id"].alias("id"), F.col("leads")["updated_at"].alias("updated_at")), F.array())
+    valid = F.filter(recs, lambda r: r["id"] > 0)
     p = p.select(
         "client_id", "page_id", "landed_at", F.to_date("landed_at").alias("bucket"),
         valid.alias("v"),
-        F.size(F.filter(F.coalesce("leads", F.array()), lambda r: r["id"].isNull() | (r["id"] <= 0))).alias("invalid"),
+        F.size(F.filter(recs, lambda r: r["id"].isNull() | (r["id"] <= 0))).alias("invalid"),
     ).withColumn("page_max", F.array_max(F.transform("v", lambda r: r["updated_at"])))
     from pyspark.sql import Window
 

@@ -23,7 +23,7 @@ from leadflow.schemas import FLAT_COLUMNS
 from leadflow.session import new_work_dir, use_utc
 from leadflow.sinks.csv import write_bi_csv
 from leadflow.functions.times import local_date
-from leadflow.sources.pages import epoch_instant, leads_updated_in_range, scan_lead_pages
+from leadflow.sources.pages import epoch_instant, leads_updated_in_range, scan_lead_fields, scan_lead_pages
 from leadflow.sources.tables import read_table, spread_small_input
 
 KEY = ["page_id", "position"]
@@ -35,6 +35,13 @@ def lead_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_lead_pages(spread_small_input(read_table(spark, tables_dir, "lead_pages")))
 
 
+def lead_fields(spark: SparkSession, tables_dir: str, fields: list[str], page_columns=None) -> DataFrame:
+    """Raw records with only the named fields read from the landed pages."""
+    use_utc(spark)
+    pages = spread_small_input(read_table(spark, tables_dir, "lead_pages"))
+    return scan_lead_fields(pages, fields, page_columns)
+
+
 def records_with_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records with the page tenant (by trimmed slug) and its site marker attached."""
     records = lead_records(spark, tables_dir)
@@ -56,7 +63,7 @@ def scan_leads_updated_range(
     spark: SparkSession, tables_dir: str, since: datetime | str | None = None, until: datetime | str | None = None
 ) -> DataFrame:
     """Records changed within [since, until]; defaults cover the whole landing history."""
-    records = lead_records(spark, tables_dir)
+    records = lead_fields(spark, tables_dir, ["id", "updated_at"], ["page_id"])
     if until is None:
         until = "9999-12-31 23:59:59"
     kept = leads_updated_in_range(records, since, until)
@@ -64,17 +71,17 @@ def scan_leads_updated_range(
 
 
 def clean_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = lead_records(spark, tables_dir)
+    records = lead_fields(spark, tables_dir, ["name"], ["page_id"])
     return records.select(*KEY, clean_text("name").alias("name_cleaned"))
 
 
 def repair_mojibake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = lead_records(spark, tables_dir)
+    records = lead_fields(spark, tables_dir, ["name"], ["page_id"])
     return records.select(*KEY, repair_mojibake("name").alias("name_fixed"))
 
 
 def _name_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_name_parts(lead_records(spark, tables_dir))
+    return with_name_parts(lead_fields(spark, tables_dir, ["name"], ["page_id"]))
 
 
 def detect_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,20 +97,20 @@ def clean_lead_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pivot_custom_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = lead_records(spark, tables_dir).select(*KEY, "custom_fields_values")
+    records = lead_fields(spark, tables_dir, ["custom_fields_values"], ["page_id"])
     return with_custom_fields(records, "custom_fields_values").select(*KEY, *PIVOT_SLOTS)
 
 
 def normalize_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from leadflow.functions.fields import normalize_tags
 
-    records = lead_records(spark, tables_dir)
+    records = lead_fields(spark, tables_dir, ["tags"], ["page_id"])
     return records.select(*KEY, normalize_tags("tags").alias("tags"))
 
 
 def normalize_phones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-NULL value of every PHONE custom field, with its normalized form."""
-    records = lead_records(spark, tables_dir)
+    records = lead_fields(spark, tables_dir, ["custom_fields_values"], ["page_id"])
     fields = records.select(*KEY, F.posexplode("custom_fields_values").alias("_f", "f"))
     phones = fields.where(F.upper(F.col("f.field_code")) == "PHONE")
     values = phones.select(*KEY, (F.col("_f") + 1).cast("int").alias("field_no"), F.posexplode("f.values").alias("_v", "v"))
@@ -114,7 +121,7 @@ def normalize_phones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def convert_epochs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = lead_records(spark, tables_dir)
+    records = lead_fields(spark, tables_dir, ["created_at", "updated_at", "closed_at"], ["page_id"])
     return records.select(
         *KEY, epoch_text("created_at").alias("created_dt"), epoch_text("updated_at").alias("updated_dt"),
         epoch_text("closed_at").alias("closed_dt"),
@@ -175,7 +182,7 @@ def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     pages = read_table(spark, tables_dir, "lead_pages")
     page_counts = pages.groupBy("client_slug").agg(F.count("*").alias("pages"))
-    records = scan_lead_pages(pages)
+    records = scan_lead_fields(pages, ["id", "updated_at"], ["client_slug"])
     rec = records.groupBy("client_slug").agg(
         F.count("*").alias("records"),
         F.count_distinct(F.struct("id", "updated_at")).alias("versions"),
@@ -201,7 +208,7 @@ def late_lead_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     A window per lead (folder slug, id) ordered by landing time takes the
     greatest updated_at among records on strictly earlier pages.
     """
-    records = lead_records(spark, tables_dir).where(F.col("updated_at").isNotNull())
+    records = lead_fields(spark, tables_dir, ["id", "updated_at"]).where(F.col("updated_at").isNotNull())
     w = (
         Window.partitionBy("client_slug", "id")
         .orderBy(F.unix_micros("landed_at"))
@@ -221,7 +228,7 @@ def check_tenant_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing folder, record tenant ids and slugs that differ from the folder's tenant."""
     from leadflow.operators.quality import strict_tenant_check
 
-    records = lead_records(spark, tables_dir)
+    records = lead_fields(spark, tables_dir, ["record_client_id", "record_client_slug"], ["client_slug"])
     tenants = read_table(spark, tables_dir, "tenants")
     return strict_tenant_check(records, tenants)
 

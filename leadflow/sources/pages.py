@@ -33,6 +33,33 @@ def scan_lead_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def scan_lead_fields(pages: DataFrame, fields: list[str], page_columns: list[str] | None = None) -> DataFrame:
+    """Like scan_lead_pages, but reading only the named record fields.
+
+    Each field is taken as an array over the page's records (``leads.<field>``),
+    which Parquet nested-column pruning can serve without reading the other
+    fields; the arrays are zipped back into records and exploded with their
+    1-based position.  record_client_id/record_client_slug name the record's own
+    client_id/client_slug.
+    """
+    leads = F.col("leads")
+    source = {
+        "record_client_id": leads["client_id"],
+        "record_client_slug": leads["client_slug"],
+        "tags": leads["_embedded"]["tags"],
+    }
+    page_columns = page_columns or ["page_id", "client_slug", "landed_at"]
+    zipped = F.arrays_zip(*[source.get(f, leads[f]).alias(f) for f in fields])
+    exploded = pages.select(*page_columns, F.posexplode(zipped).alias("_pos", "_r"))
+
+    def value(f: str) -> Column:
+        if f == "tags":
+            return F.transform(F.col("_r")["tags"], lambda t: t["name"]).alias("tags")
+        return F.col("_r")[f].alias(f)
+
+    return exploded.select(*page_columns, (F.col("_pos") + 1).cast("int").alias("position"), *[value(f) for f in fields])
+
+
 def epoch_instant(seconds: Column) -> Column:
     """Epoch seconds as a timestamp; NULL outside years 1..9999."""
     in_range = seconds.between(-62135596800, 253402300799)
