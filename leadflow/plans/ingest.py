@@ -76,8 +76,12 @@ def run_ingest(
 
     records = I.tenant_records(scan_lead_pages(pages), tenants, settings)
     state = materialize(state)
+    # Record counts per landing folder from the page table alone: size(leads), no explode.
+    from leadflow.operators.tenants import attach_tenant
+
+    per_folder = pages.groupBy("client_slug").agg(F.sum(F.coalesce(F.size("leads"), F.lit(0))).alias("records"))
     folders = materialize(
-        records.groupBy("client_slug", "tenant_id", "tenant_enabled").agg(F.count("*").alias("records"))
+        attach_tenant(per_folder, tenants).select("client_slug", "tenant_id", "tenant_enabled", "records")
     )
     batch = I.select_batches(records, state, overlap_minutes, full_refresh).persist()
     flags = materialize(I.refused_tenants(batch))
