@@ -16,9 +16,17 @@ from leadflow.sinks.tables import overwrite_partitions
 from leadflow.sources.tables import read_table
 
 
-def _payloads(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _tenants(spark: SparkSession, tables_dir: str, tenant_ids: DataFrame | None) -> DataFrame:
+    """The tenant registry, optionally restricted to the ids in tenant_ids (column client_id)."""
+    tenants = read_table(spark, tables_dir, "tenants")
+    if tenant_ids is None:
+        return tenants
+    return tenants.join(tenant_ids.select(F.col("client_id").alias("id")), "id", "left_semi")
+
+
+def _payloads(spark: SparkSession, tables_dir: str, name: str, tenant_ids: DataFrame | None = None) -> DataFrame:
     use_utc(spark)
-    return D.with_payload_tenant(read_table(spark, tables_dir, name), read_table(spark, tables_dir, "tenants"))
+    return D.with_payload_tenant(read_table(spark, tables_dir, name), _tenants(spark, tables_dir, tenant_ids))
 
 
 def extract_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,14 +37,14 @@ def extract_loss_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.extract_loss_reasons(_payloads(spark, tables_dir, "reason_payloads"))
 
 
-def status_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    payloads = _payloads(spark, tables_dir, "pipeline_payloads")
+def status_dimension(spark: SparkSession, tables_dir: str, tenant_ids: DataFrame | None = None) -> DataFrame:
+    payloads = _payloads(spark, tables_dir, "pipeline_payloads", tenant_ids)
     items = D.extract_statuses(payloads)
     return D.status_dimension(D.latest_nonempty(items, payloads))
 
 
-def reason_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    payloads = _payloads(spark, tables_dir, "reason_payloads")
+def reason_dimension(spark: SparkSession, tables_dir: str, tenant_ids: DataFrame | None = None) -> DataFrame:
+    payloads = _payloads(spark, tables_dir, "reason_payloads", tenant_ids)
     items = D.extract_loss_reasons(payloads)
     return D.reason_dimension(D.latest_nonempty(items, payloads))
 
@@ -53,20 +61,24 @@ def _write_dimension(spark: SparkSession, dim: DataFrame, tenants: DataFrame, ou
     return written
 
 
-def refresh_statuses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_statuses(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, tenant_ids: DataFrame | None = None
+) -> DataFrame:
     """Each known tenant's status dimension replaced by its latest non-empty response."""
-    dim = status_dimension(spark, tables_dir)
-    written = _write_dimension(spark, dim, read_table(spark, tables_dir, "tenants"), out_dir, "statuses_dim")
+    dim = status_dimension(spark, tables_dir, tenant_ids)
+    written = _write_dimension(spark, dim, _tenants(spark, tables_dir, tenant_ids), out_dir, "statuses_dim")
     return written.select(
         F.col("client_id").cast("bigint"), "client_slug", "pipeline_id", "pipeline_name", "status_id",
         "status_name", "sort", "is_final", "is_won", "is_lost", "updated_at",
     )
 
 
-def refresh_loss_reasons(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_loss_reasons(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, tenant_ids: DataFrame | None = None
+) -> DataFrame:
     """Each known tenant's loss reason dimension replaced by its latest non-empty response."""
-    dim = reason_dimension(spark, tables_dir)
-    written = _write_dimension(spark, dim, read_table(spark, tables_dir, "tenants"), out_dir, "loss_reasons_dim")
+    dim = reason_dimension(spark, tables_dir, tenant_ids)
+    written = _write_dimension(spark, dim, _tenants(spark, tables_dir, tenant_ids), out_dir, "loss_reasons_dim")
     return written.select(
         F.col("client_id").cast("bigint"), "client_slug", "loss_reason_id", "loss_reason_name", "created_at",
         "updated_at", "sort",
@@ -92,7 +104,11 @@ def _refresh_outcome(payloads: DataFrame, items: DataFrame, dim: DataFrame, pref
 
 
 def refresh_dimensions(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_at: datetime | str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    run_at: datetime | str | None = None,
+    tenant_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Refresh loss reasons, then statuses, for every tenant; one outcome row per tenant.
 
@@ -101,15 +117,15 @@ def refresh_dimensions(
     """
     use_utc(spark)
     out_dir = out_dir or new_work_dir(spark, "dimensions")
-    tenants = read_table(spark, tables_dir, "tenants")
+    tenants = _tenants(spark, tables_dir, tenant_ids)
     run_ts = F.lit(run_at).cast("timestamp") if run_at is not None else F.current_timestamp()
 
-    rp = _payloads(spark, tables_dir, "reason_payloads")
+    rp = _payloads(spark, tables_dir, "reason_payloads", tenant_ids)
     r_items = D.extract_loss_reasons(rp)
-    r_dim = refresh_loss_reasons(spark, tables_dir, out_dir)
-    pp = _payloads(spark, tables_dir, "pipeline_payloads")
+    r_dim = refresh_loss_reasons(spark, tables_dir, out_dir, tenant_ids)
+    pp = _payloads(spark, tables_dir, "pipeline_payloads", tenant_ids)
     s_items = D.extract_statuses(pp)
-    s_dim = refresh_statuses(spark, tables_dir, out_dir)
+    s_dim = refresh_statuses(spark, tables_dir, out_dir, tenant_ids)
 
     reasons = _refresh_outcome(rp, r_items, r_dim, "reasons")
     statuses = _refresh_outcome(pp, s_items, s_dim, "statuses")

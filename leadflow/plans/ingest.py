@@ -357,7 +357,7 @@ def nightly_sync(
     resolved = resolve_tenants(read_table(spark, tables_dir, "tenants"), read_table(spark, tables_dir, "crm_integrations"))
     resolved = resolved.persist()
     runnable = resolved.where(F.col("status") == "ok").select("client_id")
-    dims = refresh_dimensions(spark, tables_dir, out_dir, run_at=loaded_at)
+    dims = refresh_dimensions(spark, tables_dir, out_dir, run_at=loaded_at, tenant_ids=runnable)
     run = run_ingest(spark, tables_dir, loaded_at, overlap_minutes, full_refresh, out_dir, tenant_ids=runnable)
     rows = run.rows.groupBy("client_id").agg(F.count("*").alias("rows"))
     refused = run.flags.where(F.col("refused")).select(F.col("tenant_id").alias("client_id"), F.lit(True).alias("refused"))
