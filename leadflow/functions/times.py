@@ -65,8 +65,3 @@ def local_date(ts: Column, tz: Column) -> Column:
     """Calendar date of a UTC instant in an IANA zone (default zone when NULL)."""
     zone = F.coalesce(tz, F.lit(DEFAULT_TIMEZONE))
     return F.to_date(F.from_utc_timestamp(ts, zone))
-
-
-def local_day_start_utc(day: Column, tz: Column) -> Column:
-    """The UTC instant at which a local calendar day begins in a zone."""
-    return F.to_utc_timestamp(day.cast("timestamp"), tz)

@@ -16,7 +16,7 @@ from leadflow.functions.attribution import attribute
 from leadflow.functions.fields import UTM_SLOTS, normalize_tags, with_custom_fields
 from leadflow.functions.names import clean_lead_name, detect_channel, name_phone
 from leadflow.functions.text import clean_text
-from leadflow.schemas import FACT_SCHEMA, FACT_TEXT_COLUMNS, RAW_SCALARS
+from leadflow.schemas import FACT_SCHEMA, FACT_TEXT_COLUMNS
 from leadflow.sources.pages import epoch_instant
 
 UTC_TEXT = "yyyy-MM-dd HH:mm:ss"
