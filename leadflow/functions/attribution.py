@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.text import NEEDS_CLEANING, clean_text
+from leadflow.functions.text import clean_text, needs_cleaning_sql
 
 # Labels the rules assign (Russian business vocabulary of the CRM reports).
 OFFLINE = "оффлайн"
@@ -71,7 +71,8 @@ def attribute(
     )
     fast = F.lower(F.concat_ws(" ", F.col(name2), F.col(name_clean), F.col(source), F.col(channel),
                                *[F.col(c) for c in [*utms, tags]]))
-    needs = F.concat_ws("|", *[F.col(c) for c in recleaned]).rlike(NEEDS_CLEANING + r"|\| | \|")
+    df = df.withColumn("_joined", F.concat_ws("|", *[F.col(c) for c in recleaned]))
+    needs = F.expr(needs_cleaning_sql("_joined")) | (F.instr("_joined", "| ") > 0) | (F.instr("_joined", " |") > 0)
     combined = F.when(needs, slow).otherwise(fast)
     marker = F.lower(F.col(site_marker))
     df = df.withColumn("_on_site", marker.isNotNull() & (F.instr(combined, marker) > 0))
@@ -89,4 +90,4 @@ def attribute(
     tag_list = F.transform(F.split(F.lower(clean_text(tags)), ";"), lambda t: F.trim(t))
     src = F.when(F.array_contains(tag_list, INSTAGRAM), F.lit(INSTAGRAM)).otherwise(src)
     # Rule 6: the channel is a fixed label or the title keyword's label, already clean.
-    return df.withColumns({source: src, channel: chan}).drop("_on_site", "_src3")
+    return df.withColumns({source: src, channel: chan}).drop("_on_site", "_src3", "_joined")

@@ -32,9 +32,9 @@ TAG_PATTERN = r"<[^>]+>"
 # Mojibake markers: UTF-8 lead bytes of Cyrillic letters seen as Latin-1.
 MOJIBAKE_MARKERS = r"[ÐÑ]"
 LATIN1_ONLY = r"^[\x{00}-\x{FF}]*$"
-# Text that cleaning may change: a reference or tag start, a mojibake marker,
-# whitespace other than single inner spaces.
-NEEDS_CLEANING = r"(?U)[&<ÐÑ\x{1C}-\x{1F}]|[^\S ]|  |^ | $"
+# Characters that cleaning may change: a reference or tag start, a mojibake
+# marker, or whitespace other than the plain space (one character class).
+SPECIAL_CHARS = r"(?U)[[\s\x{1C}-\x{1F}&<ÐÑ]&&[^ ]]"
 
 # Character-reference grammar (HTML5 tokenizer as implemented by Python's
 # html.unescape): decimal, hexadecimal, or a name of up to 32 characters.
@@ -222,13 +222,20 @@ def clean_sql(x: str) -> str:
     x is referenced several times, so it must be a column, a lambda variable or
     a field of one.  NULL stays NULL.  Not idempotent: '&amp;amp;' gives '&amp;'.
     Text with no '&', '<', mojibake marker or irregular whitespace is returned
-    as it is after one regex test.
+    as it is after one character-class test and a few substring checks.
     """
     collapsed = (
         f"trim(regexp_replace(regexp_replace({unescape_sql(x)}, {_raw(TAG_PATTERN)}, ' '), "
         f"{_raw(WHITESPACE_RUN)}, ' '))"
     )
-    return f"CASE WHEN {x} RLIKE {_raw(NEEDS_CLEANING)} THEN {let_sql(collapsed, mojibake_sql)} ELSE {x} END"
+    return f"CASE WHEN {needs_cleaning_sql(x)} THEN {let_sql(collapsed, mojibake_sql)} ELSE {x} END"
+
+
+def needs_cleaning_sql(x: str) -> str:
+    """True when clean_sql may change x: a special character, a double space, or a space at either end."""
+    return (
+        f"({x} RLIKE {_raw(SPECIAL_CHARS)} OR instr({x}, '  ') > 0 OR startswith({x}, ' ') OR endswith({x}, ' '))"
+    )
 
 
 def quote(column: str) -> str:
