@@ -21,7 +21,7 @@ from leadflow.operators import ingest as I
 from leadflow.operators import sync as S
 from leadflow.operators.versions import latest_versions, merge_into_snapshot
 from leadflow.schemas import FACT_SCHEMA
-from leadflow.session import materialize, new_work_dir, use_utc
+from leadflow.session import keep_on_disk, materialize, new_work_dir, use_utc
 from leadflow.sinks.tables import append, overwrite, overwrite_partitions
 from leadflow.sources.pages import epoch_instant, scan_lead_pages
 from leadflow.sources.tables import read_table, spread_small_input
@@ -83,9 +83,15 @@ def run_ingest(
     folders = materialize(
         attach_tenant(per_folder, tenants).select("client_slug", "tenant_id", "tenant_enabled", "records")
     )
-    batch = I.select_batches(records, state, overlap_minutes, full_refresh).persist()
-    flags = materialize(I.refused_tenants(batch))
-    batch_counts = materialize(batch.groupBy("client_slug", "tenant_id").agg(F.count("*").alias("batch")))
+    batch = keep_on_disk(I.select_batches(records, state, overlap_minutes, full_refresh))
+    # One pass over the batch gives both the per-folder counts and the tenant refusal flags.
+    batch_counts = materialize(
+        batch.groupBy("client_slug", "tenant_id").agg(
+            F.count("*").alias("batch"), F.max(I.tenant_mismatch()).alias("refused")
+        )
+    )
+    flags = batch_counts.groupBy("tenant_id").agg(F.max("refused").alias("refused"))
+    batch_counts = batch_counts.drop("refused")
     good = batch.join(flags.where(~F.col("refused")).select("tenant_id"), "tenant_id", "left_semi")
     if full_refresh:
         good = I.newest_record_per_lead(good.where(F.col("id") > 0))
@@ -93,7 +99,7 @@ def run_ingest(
 
     # This run's rows, kept for the caller; lost blocks are recomputed from the
     # (deterministic) plan.
-    written = rows.persist()
+    written = keep_on_disk(rows)
     if write:
         out_dir = out_dir or new_work_dir(spark, "ingest")
         fact_path = f"{out_dir}/{FACT_TABLE}"

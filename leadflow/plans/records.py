@@ -20,7 +20,7 @@ from leadflow.functions.times import parse_since_bound
 from leadflow.operators.flatten import epoch_text, flatten_records, with_name_parts
 from leadflow.operators.tenants import attach_tenant
 from leadflow.schemas import FLAT_COLUMNS
-from leadflow.session import new_work_dir, use_utc
+from leadflow.session import keep_on_disk, new_work_dir, use_utc
 from leadflow.sinks.csv import write_bi_csv
 from leadflow.functions.times import local_date
 from leadflow.sources.pages import epoch_instant, leads_updated_in_range, scan_lead_fields, scan_lead_pages
@@ -137,7 +137,7 @@ def export_flat_leads(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     The rows are also written as BI CSV, one folder per landing slug.
     """
-    flat = flat_leads(spark, tables_dir).select(*KEY, *FLAT_COLUMNS).persist()
+    flat = keep_on_disk(flat_leads(spark, tables_dir).select(*KEY, *FLAT_COLUMNS))
     path = f"{out_dir or new_work_dir(spark, 'flat_csv')}/leads_flat"
     write_bi_csv(flat, path, FLAT_COLUMNS, "client_slug")
     return flat
@@ -145,7 +145,7 @@ def export_flat_leads(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def sink_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the flat leads as BI CSV per landing slug; one row per slug with rows and header."""
-    flat = flat_leads(spark, tables_dir).select(*FLAT_COLUMNS).persist()
+    flat = keep_on_disk(flat_leads(spark, tables_dir).select(*FLAT_COLUMNS))
     path = f"{out_dir or new_work_dir(spark, 'flat_csv')}/leads_flat"
     write_bi_csv(flat, path, FLAT_COLUMNS, "client_slug")
     counts = flat.groupBy("client_slug").agg(F.count("*").alias("data_rows"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import reports as R
 from leadflow.operators.versions import current_report_columns
-from leadflow.session import new_work_dir, use_utc
+from leadflow.session import keep_on_disk, new_work_dir, use_utc
 from leadflow.sources.tables import read_table
 
 
@@ -98,7 +98,7 @@ def report_totals(spark: SparkSession, tables_dir: str, date_from=None, date_to=
     persisted once instead (lost blocks are recomputed).
     """
     leads, pipelines = _report_inputs(spark, tables_dir)
-    leads = leads.persist()
+    leads = keep_on_disk(leads)
     date_from, date_to = _resolve_range(leads, date_from, date_to)
     spine = R.day_spine(pipelines, date_from, date_to)
     inbound = R.inbound_by_source(leads, date_from, date_to)
@@ -122,7 +122,7 @@ def backfill_daily_reports(spark: SparkSession, tables_dir: str, out_dir: str |
     duplicating rows.  Returns the totals table as written.
     """
     leads, pipelines = _report_inputs(spark, tables_dir)
-    leads = leads.persist()
+    leads = keep_on_disk(leads)
     ranges = _tenant_ranges(leads)
     spine = R.tenant_day_spine(pipelines, ranges)
     inbound = R.inbound_by_source(leads)
@@ -162,7 +162,7 @@ def daily_report(spark: SparkSession, tables_dir: str, report_day=None) -> DataF
     configured pipeline: client_id, report_date, text.
     """
     leads, pipelines = _report_inputs(spark, tables_dir)
-    leads = leads.persist()
+    leads = keep_on_disk(leads)
     day = report_day or _default_report_day(leads)
     rp = read_table(spark, tables_dir, "report_pipelines").dropDuplicates(["client_id", "pipeline_id"])
     spine = R.day_spine(pipelines, day, day)

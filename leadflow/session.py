@@ -55,3 +55,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def keep_on_disk(df: DataFrame) -> DataFrame:
+    """Persist a result that several later steps (or the caller) read, on local disk only.
+
+    The rows are computed once without holding them in the JVM heap; blocks
+    lost with an executor are recomputed from the plan.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.DISK_ONLY)
