@@ -58,11 +58,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def keep_on_disk(df: DataFrame) -> DataFrame:
-    """Persist a result that several later steps (or the caller) read, on local disk only.
+    """Persist a result that several later steps (or the caller) read.
 
-    The rows are computed once without holding them in the JVM heap; blocks
-    lost with an executor are recomputed from the plan.
+    Stored serialized in memory and spilled to local disk when memory is short,
+    so the rows are computed once without large heap objects; blocks lost with
+    an executor are recomputed from the plan.
     """
     from pyspark import StorageLevel
 
-    return df.persist(StorageLevel.DISK_ONLY)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
