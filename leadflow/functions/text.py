@@ -105,19 +105,19 @@ def _buckets_sql() -> str:
     return "array(" + ", ".join(parts) + ")"
 
 
-def _lookup_sql(name: str) -> str:
+def _lookup_sql(table: str, name: str) -> str:
     """Value of a named reference (name is a variable or field), NULL if unknown.
 
-    The name's bucket string is searched for the delimited name; the value is
-    the text after it up to the next entry.  Names and values never contain the
-    delimiters U+0001 and U+0002.
+    table is a variable bound to the bucket array.  The name's bucket string is
+    searched for the delimited name; the value is the text after it up to the
+    next entry.  Names and values never contain the delimiters U+0001 and U+0002.
     """
     b = _var("b")
-    bucket = f"element_at({_buckets_sql()}, {_bucket_sql(name)} + 1)"
     key = f"concat(chr(1), {name}, chr(2))"
-    return (
-        f"transform(array(named_struct('s', {bucket}, 'at', instr({bucket}, {key}))), {b} -> "
-        f"CASE WHEN {b}.at > 0 THEN substring_index(substr({b}.s, {b}.at + length({name}) + 2, 8), chr(1), 1) END)[0]"
+    return let_sql(
+        f"element_at({table}, {_bucket_sql(name)} + 1)",
+        lambda s: f"transform(array(instr({s}, {key})), {b} -> "
+        f"CASE WHEN {b} > 0 THEN substring_index(substr({s}, {b} + length({name}) + 2, 8), chr(1), 1) END)[0]",
     )
 
 
@@ -176,10 +176,12 @@ def _decode_piece_sql(p: str) -> str:
     def char(number: str) -> str:
         return f"transform(array({number}), {n} -> {_codepoint_sql(n)})[0]"
 
-    named = (
-        f"transform(array(named_struct('nv', {_lookup_sql(f'{r}.n')}, 'lv', {_lookup_sql(f'{r}.l')})), {nv} -> "
+    named = let_sql(
+        _buckets_sql(),
+        lambda table: f"transform(array(named_struct('nv', {_lookup_sql(table, f'{r}.n')}, "
+        f"'lv', {_lookup_sql(table, f'{r}.l')})), {nv} -> "
         f"CASE WHEN {nv}.nv IS NOT NULL THEN concat({nv}.nv, {rest(f'length({r}.n) + 1')}) "
-        f"WHEN {r}.l != '' THEN concat({nv}.lv, {rest(f'length({r}.l) + 1')}) ELSE {p} END)[0]"
+        f"WHEN {r}.l != '' THEN concat({nv}.lv, {rest(f'length({r}.l) + 1')}) ELSE {p} END)[0]",
     )
     body = (
         f"CASE WHEN {r}.d != '' THEN concat({char(_number_sql(f'{r}.d', 10, 7))}, {rest(f'{r}.dl')}) "
