@@ -498,3 +498,31 @@ BY_QUERY.update(
         "scan_leads_updated_range": UPDATED_RANGE_SQL,
     }
 )
+
+# Every distinct fact price as report money text.
+MONEY_TEXT_SQL = r"""
+SELECT price, replace(format('{:,}', coalesce(price, 0)), ',', ' ') || ' ₽' AS price_text
+FROM (SELECT DISTINCT price FROM lead_facts)
+"""
+
+# Report totals over each tenant's own range of active local days.
+BACKFILL_TOTALS_SQL = REPORT_TOTALS_SQL.replace(
+    r"""bounds AS (SELECT least(min(created_date), min(closed_date)) AS lo, greatest(max(created_date), max(closed_date)) AS hi FROM l),
+spine AS (
+  SELECT client_id, pipeline_id, CAST(d AS DATE) AS report_date
+  FROM (SELECT DISTINCT client_id, pipeline_id FROM report_pipelines), bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) AS g(d)
+),""",
+    r"""bounds AS (
+  SELECT client_id, least(min(created_date), min(closed_date)) AS lo, greatest(max(created_date), max(closed_date)) AS hi
+  FROM l GROUP BY 1 HAVING least(min(created_date), min(closed_date)) IS NOT NULL
+),
+spine AS (
+  SELECT pp.client_id, pp.pipeline_id, CAST(d AS DATE) AS report_date
+  FROM (SELECT DISTINCT client_id, pipeline_id FROM report_pipelines) pp JOIN bounds USING (client_id),
+       generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) AS g(d)
+),""",
+)
+if BACKFILL_TOTALS_SQL == REPORT_TOTALS_SQL:
+    raise RuntimeError("the per-tenant range did not replace the global one")
+
+BY_QUERY.update({"format_money": MONEY_TEXT_SQL, "backfill_daily_reports": BACKFILL_TOTALS_SQL})
