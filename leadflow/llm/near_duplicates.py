@@ -8,8 +8,8 @@ decide.
 Two texts that are alike share many kept values, so they share one even among each text's
 rarest values; only those lists are read, which leaves out values of common passages.  A
 list is never turned into all its pairs.  First every text is compared with one leader of its
-lists, which settles groups of copies.  After that only texts that are not yet connected
-are compared with each other.
+lists, which settles groups of copies.  After that only blocks of texts that are not all
+connected yet are compared with each other, each block pair in a task of its own.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import map_batches, read_texts
@@ -35,6 +35,10 @@ WHOLE = KEPT * PERCENT // 100
 SHARED = 16
 #: Pairs below this estimate are not compared; it lies over four deviations below the limit.
 LEAST_ESTIMATE = 0.45
+#: Texts of a group that are compared at once with as many others.
+BLOCK = 400
+#: Shingles that are counted at once.
+COLUMNS = 4096
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -77,10 +81,11 @@ def needed_overlap(size: Column) -> Column:
 
 
 def rare_values(sketches: DataFrame) -> DataFrame:
-    """(text_key, n_shingles, value): the lists to read for each text, without lists of one text.
+    """(text_key, central, read): the lists to read for each text, without lists of one text.
 
     A text that shares at least ``needed_overlap`` values with another shares one of its
-    ``size - needed_overlap + 1`` rarest values with it, ranked alike for all texts.
+    ``size - needed_overlap + 1`` rarest values with it, ranked alike for all texts.  ``central``
+    sums how often its values occur: in a group of copies the original has the highest sum.
     """
     postings = sketches.select("text_key", "n_shingles", F.explode("sketch").alias("value"))
     counts = postings.groupBy("value").count().where("count > 1")
@@ -90,9 +95,9 @@ def rare_values(sketches: DataFrame) -> DataFrame:
     size = F.least("n_shingles", F.lit(KEPT)).cast("int")
     unique = size - F.size("common")
     read = F.greatest(size - needed_overlap(F.col("n_shingles")) + 1 - unique, F.lit(0))
-    return common.select("text_key", "n_shingles", F.explode(F.slice("common", F.lit(1), read)).alias("c")).select(
-        "text_key", "n_shingles", F.col("c.value").alias("value")
-    )
+    values = F.transform(F.slice("common", F.lit(1), read), lambda c: c["value"])
+    central = F.aggregate("common", F.lit(0).cast("long"), lambda n, c: n + c["count"])
+    return common.select("text_key", central.alias("central"), values.alias("read")).where(F.size("read") > 0)
 
 
 def estimated_likeness(a: Column, b: Column) -> Column:
@@ -124,29 +129,94 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(map_batches(both, compare, "a long, b long"))
 
 
-def leader_pairs(lists: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Each text with the most similar leader of its lists; a list is led by its smallest mixed key."""
-    order = F.struct(F.xxhash64("text_key").alias("order"), F.col("text_key").alias("leader"))
-    leaders = lists.groupBy("value").agg(F.min(order)["leader"].alias("leader"))
-    pairs = lists.join(leaders, "value").where("text_key <> leader").select("text_key", "leader").distinct()
-    a = sketches.alias("a")
-    b = sketches.alias("b")
+def led_groups(lists: DataFrame) -> DataFrame:
+    """(leader, text_key): all texts of the lists that a text leads, itself included.
+
+    A list is led by its most central text.  Texts that share a list share its leader, so
+    all pairs that may be linked are within these groups.
+    """
+    rows = lists.select("text_key", "central", F.explode("read").alias("value"))
+    leaders = rows.groupBy("value").agg(F.max(F.struct("central", "text_key"))["text_key"].alias("leader"))
+    return rows.join(leaders, "value").select("leader", "text_key").distinct()
+
+
+def leader_pairs(groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each text (a) with the leader (b) that it is most like."""
+    a, b = sketches.alias("a"), sketches.alias("b")
+    pairs = groups.where("text_key <> leader")
     near = pairs.join(a, "text_key").join(b, F.col("leader") == F.col("b.text_key")).where(may_be_linked("a", "b"))
     best = F.max_by("leader", F.struct(estimated_likeness(F.col("a.sketch"), F.col("b.sketch")), F.col("leader")))
     return near.groupBy(pairs["text_key"].alias("a")).agg(best.alias("b"))
 
 
-def remaining_pairs(lists: DataFrame, sketches: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of texts that share a list, may be linked and are not connected yet."""
-    component = F.coalesce("component", "text_key").alias("component")
-    placed = lists.join(components.withColumnRenamed("node", "text_key"), "text_key", "left").select("text_key", "value", component)
-    open_lists = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = materialize(placed.join(open_lists.select("value"), "value", "left_semi").join(sketches, "text_key"))
-    a, b = rows.alias("a"), rows.alias("b")
-    apart = (F.col("a.component") != F.col("b.component")) & (F.col("a.text_key") < F.col("b.text_key"))
-    return a.join(b, (F.col("a.value") == F.col("b.value")) & apart & may_be_linked("a", "b")).select(
-        F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b")
-    ).distinct()
+def blocks_to_compare(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """(leader, low, high, text_key): pairs of blocks of a group that are not all connected yet.
+
+    Connected texts adjoin, so most blocks of a group of copies are connected throughout.
+    """
+    placed = groups.join(components.withColumnRenamed("node", "text_key"), "text_key", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "text_key"))
+    split = placed.groupBy("leader").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    order = Window.partitionBy("leader").orderBy("component", "text_key")
+    number = F.floor((F.row_number().over(order) - 1) / BLOCK)
+    members = materialize(placed.join(split.select("leader"), "leader", "left_semi").withColumn("block", number))
+    blocks = members.groupBy("leader", "block").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    low = blocks.select("leader", F.col("block").alias("low"), F.col("x").alias("x1"), F.col("y").alias("y1"))
+    high = blocks.select("leader", F.col("block").alias("high"), F.col("x").alias("x2"), F.col("y").alias("y2"))
+    connected = (F.col("x1") == F.col("y1")) & (F.col("x2") == F.col("y2")) & (F.col("x1") == F.col("x2"))
+    pairs = low.join(high, "leader").where((F.col("low") <= F.col("high")) & ~connected).select("leader", "low", "high")
+    either = pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    return either.join(members.select("leader", "block", "text_key"), ["leader", "block"]).drop("block")
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common."""
+    sizes = [len(s) for s in sets]
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts[columns] > 1
+    rows, columns = rows[shared], (np.cumsum(counts > 1) - 1)[columns[shared]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    common = np.diag(np.array(sizes, "f4"))
+    np.fill_diagonal(common, 0)
+    for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, COLUMNS):
+        a, b = np.searchsorted(columns, [first, first + COLUMNS])
+        holds = np.zeros((len(sets), COLUMNS), "f4")
+        holds[rows[a:b], columns[a:b] - first] = 1
+        common += holds @ holds.T
+    return common
+
+
+def linked_in_block(table: pa.Table) -> pa.Table:
+    """Links (a, b) that connect all texts of two blocks that are alike, directly or over others."""
+    keys = table["text_key"].to_numpy()
+    sets = shingle_sets(table["text"].combine_chunks())
+    kept = np.array([min(len(s), KEPT) for s in sets])
+    # Sketches first: of texts that are linked, at least this many kept values agree.
+    estimate = common_counts([s[:KEPT] for s in sets])
+    np.fill_diagonal(estimate, 0)
+    hopeful = np.flatnonzero((estimate >= LEAST_ESTIMATE * np.minimum.outer(kept, kept)).any(axis=1))
+    if not len(hopeful):
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    sizes = np.array([len(sets[i]) for i in hopeful])
+    common = common_counts([sets[i] for i in hopeful])
+    linked = 100 * common >= PERCENT * (np.add.outer(sizes, sizes) - common)
+    np.fill_diagonal(linked, True)
+    names = np.arange(len(hopeful))
+    while True:
+        smaller = np.where(linked, names, len(names)).min(axis=1)
+        if (smaller == names).all():
+            break
+        names = smaller
+    joined = names != np.arange(len(names))
+    return pa.table({"a": pa.array(keys[hopeful[joined]]), "b": pa.array(keys[hopeful[names[joined]]])})
+
+
+def remaining_links(groups: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between texts of a group that the comparison with leaders has not connected."""
+    rows = blocks_to_compare(groups, components).join(texts, "text_key")
+    return materialize(rows.groupBy("leader", "low", "high").applyInArrow(linked_in_block, "a long, b long"))
 
 
 def link_texts(docs: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
@@ -156,8 +226,9 @@ def link_texts(docs: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
     texts = docs.groupBy("text_key").agg(F.first("text").alias("text"))
     texts.join(lists.select("text_key").distinct(), "text_key", "left_semi").write.parquet(folder)
     texts = docs.sparkSession.read.schema("text_key long, text string").parquet(folder)
-    links = confirm(leader_pairs(lists, sketches), texts)
-    more = confirm(remaining_pairs(lists, sketches, connected_components(links)), texts)
+    groups = materialize(led_groups(lists))
+    links = confirm(leader_pairs(groups, sketches), texts)
+    more = remaining_links(groups, connected_components(links), texts)
     return connected_components(links.union(more))
 
 
