@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import read_texts
-from leadflow.session import materialize
+from leadflow.session import materialize, new_work_dir
 
 MIN_DOCS = 10
 LEADING_WORDS = 3
@@ -34,16 +34,26 @@ def template_words(line: Column) -> Column:
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """(text_key, doc_id, number, leaf, words) of every line that has words."""
+    """(text_key, doc_id, number, line, leaf) of every line that has words.
+
+    The leaf comes from the blanks of a line and its leading words, without splitting the rest.
+    """
     lines = docs.select("text_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.select("text_key", "doc_id", "number", template_words(F.col("line")).alias("words"))
-    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))
-    return lines.where(F.size("words") > 0).withColumn("leaf", leaf)
+    lines = lines.withColumn("line", F.trim("line")).where("line <> ''")
+    blanks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    leading = template_words(F.substring_index("line", " ", LEADING_WORDS))
+    return lines.withColumn("leaf", F.xxhash64(blanks, leading))
 
 
-def common_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
-    """Leaves whose lines come from at least ``min_docs`` documents; others can't hold boilerplate."""
-    return lines.select("leaf", "text_key").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
+def common_leaves(lines: DataFrame, min_docs: int, folder: str) -> DataFrame:
+    """Leaves whose lines come from at least ``min_docs`` documents; others can't hold boilerplate.
+
+    They are written and read again, so that Spark knows their size and sends them to the
+    lines if they are few, instead of moving all lines.
+    """
+    holders = lines.select("leaf", "text_key").distinct().groupBy("leaf").count()
+    holders.where(F.col("count") >= min_docs).select("leaf").write.parquet(folder)
+    return lines.sparkSession.read.schema("leaf long").parquet(folder)
 
 
 def leaf_templates(lines: DataFrame) -> DataFrame:
@@ -71,7 +81,9 @@ def with_template(lines: DataFrame, templates: DataFrame) -> DataFrame:
 def boilerplate_lines(docs: DataFrame, min_docs: int) -> DataFrame:
     """(text_key, dropped): the numbers of the lines to drop from each text, sorted."""
     lines = numbered_lines(docs)
-    lines = materialize(lines.join(common_leaves(lines, min_docs), "leaf", "left_semi"))
+    leaves = common_leaves(lines, min_docs, new_work_dir(docs.sparkSession, "line-templates") + "/leaves")
+    lines = lines.join(leaves, "leaf", "left_semi").withColumn("words", template_words(F.col("line")))
+    lines = materialize(lines.where(F.size("words") > 0).drop("line"))
     placed = with_template(lines, leaf_templates(lines))
     holders = placed.groupBy("template", "text_key").agg(F.min("doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))["text_key"]
