@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from leadflow.config import DEFAULT_TIMEZONE
 
 UTC_TEXT = "yyyy-MM-dd HH:mm:ss"
-# Shapes of ISO-8601 date-times accepted for a lower bound: a date, optional
-# time with optional seconds and fraction, optional 'Z' or +hh:mm/+hhmm offset.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d{1,6})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+# ISO-8601 date-times in extended or basic form: date, optional hour, minute, second and
+# fraction, optional 'Z' or offset.
+ISO_DATE_TIME = (
+    r"^(\d{4})(-?)(\d{2})\2(\d{2})(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?)?"
+    r"(?:Z|([+-]\d{2}):?(\d{2})?)?$"
+)
 ALL_ASCII_DIGITS = r"^[0-9]+$"
 
 
@@ -29,12 +32,11 @@ def parse_since_bound(raw: Column) -> Column:
 
     Returns the UTC instant or NULL when the text is blank or unreadable.
     """
-    s = F.trim(raw)
-    epoch = F.when(F.length(s) <= 12, _epoch_instant(s.cast("bigint")))
+    s = F.regexp_replace(raw, r"^\s+|\s+$", "")
+    epoch = _epoch_instant(s.try_cast("bigint"))
     prefix_ok = (~s.contains("T")) & (F.length(s) >= 19) & (F.substring(s, 11, 1) == " ")
     prefix = F.when(prefix_ok, parse_utc_text(F.substring(s, 1, 19)))
-    iso_text = F.regexp_replace(F.regexp_replace(s, "Z$", "+00:00"), ",", ".")
-    iso = F.when(s.rlike(ISO_DATE_TIME), _try_timestamp(iso_text))
+    iso = F.when(s.rlike(ISO_DATE_TIME), F.try_to_timestamp(_iso_text(s)))
     return (
         F.when(s == "", F.lit(None).cast("timestamp"))
         .when(s.rlike(ALL_ASCII_DIGITS), epoch)
@@ -42,8 +44,16 @@ def parse_since_bound(raw: Column) -> Column:
     )
 
 
-def _try_timestamp(c: Column) -> Column:
-    return F.try_to_timestamp(c)
+def _iso_text(s: Column) -> Column:
+    """An ISO-8601 date-time written out in full, with microseconds and an offset."""
+
+    def part(number: int, missing: str) -> Column:
+        found = F.regexp_extract(s, ISO_DATE_TIME, number)
+        return F.when(found == "", F.lit(missing)).otherwise(found)
+
+    date = F.concat_ws("-", part(1, ""), part(3, ""), part(4, ""))
+    clock = F.concat_ws(":", part(5, "00"), part(6, "00"), part(7, "00"))
+    return F.concat(date, F.lit(" "), clock, F.lit("."), F.rpad(part(8, "0"), 6, "0"), part(9, "+00"), F.lit(":"), part(10, "00"))
 
 
 def _epoch_instant(seconds: Column) -> Column:

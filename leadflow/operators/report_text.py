@@ -1,8 +1,8 @@
-"""The daily report rendered as text, one row per tenant and report day.
+"""The daily report as text, one row per tenant and day.
 
-Lines are assembled with array functions per (tenant, pipeline) and then per
-tenant; the arrays are bounded by the number of sources, reasons and configured
-pipelines, never by the number of leads.
+Every configured pipeline takes one line: new leads with their sources, won deals, and
+lost deals with their reasons.  A last line sums up the tenant.  Lists are bounded by the
+number of sources, reasons and pipelines, never by the number of leads.
 """
 
 from __future__ import annotations
@@ -12,83 +12,45 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.money import format_money
 
-# Report wording (Russian, as the sales teams read it).
-TITLE = "Отчёт за "
-INBOUND = "Обращения:"
-NO_DATA = "нет данных"
-INBOUND_TOTAL = "Итого: %d обращений"
-SALES = "Продажи:"
-WON = "Успешно — %d сделок"
-REVENUE = "Выручка — "
-LOST = "Нереализовано: %d сделок"
-LOST_SUM = "Потенциально недополучено — ~"
-LOST_UNKNOWN = "Потенциально недополучено — неизвестно (бюджет не указан)"
-NO_BUDGET = "Сделок без бюджета: %d"
-REASONS = "Причины отказов:"
-ALL_PIPELINES = "Итого по всем воронкам:"
-TOTAL_LINE_INBOUND = "Обращения: %d"
-TOTAL_LINE_WON = "Успешно: %d сделок, выручка "
-TOTAL_LINE_LOST = "Отказы: %d сделок"
+PIPELINE_DAY = ["client_id", "pipeline_id", "report_date"]
 
 
-def _lost_lines(lost_sum: Column, unknown: Column) -> Column:
-    return F.when(lost_sum > 0, F.array(F.concat(F.lit(LOST_SUM), format_money(lost_sum)))).otherwise(
-        F.when(unknown > 0, F.array(F.lit(LOST_UNKNOWN), F.format_string(NO_BUDGET, unknown))).otherwise(
-            F.array(F.lit(LOST_UNKNOWN))
-        )
+def ranked_counts(rows: DataFrame, label: str, name: str) -> DataFrame:
+    """Per pipeline and day the labels with their counts in rank order, as ' (a 3, b 1)'."""
+    entry = F.struct("rank", F.format_string("%s %d", label, "cnt").alias("entry"))
+    entries = F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["entry"])
+    return rows.groupBy(*PIPELINE_DAY).agg(F.concat(F.lit(" ("), F.array_join(entries, ", "), F.lit(")")).alias(name))
+
+
+def measures_sentence(sources: Column, reasons: Column) -> Column:
+    """One sentence on the measures of a row of the totals table."""
+    unknown = F.when(F.col("lost_budget_unknown_cnt") > 0, F.format_string(", %d of unknown budget", "lost_budget_unknown_cnt"))
+    return F.concat(
+        F.format_string("new %d", "inbound"), F.coalesce(sources, F.lit("")),
+        F.format_string("; won %d for ", "won_cnt"), format_money(F.col("won_sum")),
+        F.format_string("; lost %d worth ", "lost_cnt"), format_money(F.col("lost_sum")),
+        F.coalesce(unknown, F.lit("")), F.coalesce(reasons, F.lit("")),
     )
 
 
 def render_reports(report_pipelines: DataFrame, totals: DataFrame, inbound: DataFrame, reasons: DataFrame) -> DataFrame:
-    """Join per-pipeline measures, sources and reasons into one text per tenant and day."""
-    key = ["client_id", "pipeline_id", "report_date"]
-    src = inbound.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.struct("rank", F.format_string("• %s — %d", "source", "cnt").alias("l")))).alias("s")
-    )
-    rsn = reasons.groupBy(*key).agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    "rank",
-                    F.when(F.col("sum_price") > 0, F.format_string("— %s — %d (≈ %s)", "reason", "cnt", format_money(F.col("sum_price"))))
-                    .otherwise(F.format_string("— %s — %d", "reason", "cnt"))
-                    .alias("l"),
-                )
-            )
-        ).alias("r")
-    )
-    per_pipe = totals.where(~F.col("is_total")).join(src, key, "left").join(rsn, key, "left")
-    per_pipe = per_pipe.join(report_pipelines.select("client_id", "pipeline_id", "display_name", "position"), ["client_id", "pipeline_id"])
-    src_lines = F.coalesce(F.transform("s", lambda x: x["l"]), F.array(F.lit("• " + NO_DATA)))
-    rsn_lines = F.coalesce(F.transform("r", lambda x: x["l"]), F.array(F.lit("— " + NO_DATA)))
-    block = F.concat(
-        F.array(F.concat(F.lit("📌 "), F.col("display_name")), F.lit(""), F.lit(INBOUND)),
-        src_lines,
-        F.array(F.format_string(INBOUND_TOTAL, "inbound"), F.lit(""), F.lit(SALES),
-                F.format_string(WON, "won_cnt"), F.concat(F.lit(REVENUE), format_money(F.col("won_sum"))), F.lit(""),
-                F.format_string(LOST, "lost_cnt")),
-        _lost_lines(F.col("lost_sum"), F.col("lost_budget_unknown_cnt")),
-        F.array(F.lit(""), F.lit(REASONS)),
-        rsn_lines,
-        F.array(F.lit(""), F.lit("")),
-    )
-    blocks = per_pipe.groupBy("client_id", "report_date").agg(
-        F.array_sort(F.collect_list(F.struct("position", "pipeline_id", F.array_join(block, "\n").alias("b")))).alias("blocks")
+    """client_id, report_date and text from the day's measures, sources and loss reasons."""
+    names = report_pipelines.select("client_id", "pipeline_id", "display_name", "position")
+    rows = (
+        totals.where(~F.col("is_total"))
+        .join(names, ["client_id", "pipeline_id"])
+        .join(ranked_counts(inbound, "source", "sources"), PIPELINE_DAY, "left")
+        .join(ranked_counts(reasons, "reason", "reasons"), PIPELINE_DAY, "left")
     )
-    tot = totals.where(F.col("is_total"))
-    out = blocks.join(tot, ["client_id", "report_date"])
-    text = F.array_join(
-        F.concat(
-            F.array(F.concat(F.lit(TITLE), F.date_format("report_date", "dd.MM")), F.lit("")),
-            F.transform("blocks", lambda b: b["b"]),
-            F.array(
-                F.lit(ALL_PIPELINES),
-                F.format_string(TOTAL_LINE_INBOUND, "inbound"),
-                F.concat(F.format_string(TOTAL_LINE_WON, "won_cnt"), format_money(F.col("won_sum"))),
-                F.format_string(TOTAL_LINE_LOST, "lost_cnt"),
-            ),
-            _lost_lines(F.col("lost_sum"), F.col("lost_budget_unknown_cnt")),
-        ),
-        "\n",
+    line = F.concat("display_name", F.lit(": "), measures_sentence(F.col("sources"), F.col("reasons")))
+    lines = rows.groupBy("client_id", "report_date").agg(
+        F.array_sort(F.collect_list(F.struct("position", "pipeline_id", line.alias("line")))).alias("lines")
     )
-    return out.select("client_id", "report_date", text.alias("text"))
+    nothing = F.lit(None).cast("string")
+    summary = totals.where("is_total").withColumn("summary", measures_sentence(nothing, nothing))
+    text = F.array_join(F.concat(
+        F.array(F.date_format("report_date", "yyyy-MM-dd")),
+        F.transform("lines", lambda x: x["line"]),
+        F.array(F.concat(F.lit("All pipelines: "), F.col("summary"))),
+    ), "\n")
+    return lines.join(summary, ["client_id", "report_date"]).select("client_id", "report_date", text.alias("text"))

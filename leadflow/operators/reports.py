@@ -86,20 +86,21 @@ def closing_measures(leads: DataFrame, date_from=None, date_to=None) -> DataFram
     )
 
 
+def days_between(first: Column, last: Column) -> Column:
+    """Every date from first to last; none if the range is empty."""
+    return F.when(first <= last, F.sequence(first, last))
+
+
 def day_spine(pipelines: DataFrame, date_from, date_to) -> DataFrame:
     """Every configured pipeline crossed with every date in [date_from, date_to], by a generator."""
-    return pipelines.select(
-        *PIPE_KEY,
-        F.explode(F.sequence(F.lit(date_from).cast("date"), F.lit(date_to).cast("date"))).alias("report_date"),
-    )
+    days = days_between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date"))
+    return pipelines.select(*PIPE_KEY, F.explode(days).alias("report_date"))
 
 
 def tenant_day_spine(pipelines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Configured pipelines crossed with their tenant's own [date_from, date_to] range."""
-    joined = pipelines.join(ranges, "client_id")
-    return joined.select(
-        *PIPE_KEY, F.explode(F.sequence("date_from", "date_to")).alias("report_date")
-    )
+    days = days_between(F.col("date_from"), F.col("date_to"))
+    return pipelines.join(ranges, "client_id").select(*PIPE_KEY, F.explode(days).alias("report_date"))
 
 
 def fill_spine(spine: DataFrame, measures: DataFrame, columns: list[str]) -> DataFrame:

@@ -32,12 +32,13 @@ STREAM_ORDER = ["version", "etl_loaded_at", "_page_id", "_position"]
 
 
 def page_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed page table of tables_dir as a streaming DataFrame."""
+    """The landed page table of tables_dir, one file or a folder of files, as a streaming DataFrame."""
     schema = read_table(spark, tables_dir, "lead_pages").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "lead_pages.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    # A pattern, as a plain path would have to be a folder; it matches this one name only.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/lead_pages.parque[t]")
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from leadflow.sources.tables import read_table
+from leadflow.streaming.leads import page_stream
 from leadflow.plans import ingest
 from leadflow.schemas import FACT_COLUMNS
 from leadflow.sources.tables import read_table
@@ -106,3 +108,12 @@ def test_inbound_count_stream_over_several_batches_equals_batch(spark, data_dir,
         local_date(epoch_instant(F.col("created_at")), F.col("tenant_tz")).alias("created_date"), "source",
     ).count()
     assert got_rows == sorted(tuple(r) for r in want.collect())
+
+
+def test_page_stream_reads_all_part_files(spark, data_dir, out_dir):
+    pages = read_table(spark, data_dir, "lead_pages")
+    pages.repartition(5).write.parquet(f"{out_dir}/lead_pages.parquet")
+    stream = page_stream(spark, out_dir).select("page_id").writeStream.trigger(availableNow=True)
+    query = stream.option("checkpointLocation", f"{out_dir}/state").format("parquet").start(f"{out_dir}/seen")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{out_dir}/seen").count() == pages.count() > 0

@@ -6,6 +6,7 @@ import pytest
 
 from leadflow.operators import reports as R
 from leadflow.operators.versions import latest_versions, merge_into_snapshot
+from leadflow.plans import reports
 from leadflow.schemas import FACT_SCHEMA
 
 FACT = ", ".join(f"{c} {t}" for c, t in FACT_SCHEMA)
@@ -87,3 +88,17 @@ def test_replay_leaves_current_versions_unchanged(spark):
     assert sorted(map(tuple, once)) == sorted(map(tuple, twice))
     merged = merge_into_snapshot(latest_versions(facts), facts).collect()
     assert sorted(map(tuple, merged)) == sorted(map(tuple, once))
+
+
+def test_an_empty_range_has_no_days(spark, data_dir):
+    assert reports.report_sales(spark, data_dir, date_from="2030-01-01").count() == 0
+
+
+def test_report_text_names_every_pipeline(spark, data_dir):
+    rows = reports.daily_report(spark, data_dir).collect()
+    assert rows
+    for r in rows:
+        lines = r.text.split("\n")
+        assert lines[0] == str(r.report_date)
+        assert lines[-1].startswith("All pipelines: new ")
+        assert all("; won " in x and "; lost " in x for x in lines[1:])

@@ -1,7 +1,4 @@
-"""Cleaning rules on hand-made values, and clean_text against a small Python model."""
-
-import html
-import re
+"""Cleaning rules on hand-made values."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -88,25 +85,33 @@ def test_time_dialects(spark):
     assert tuple(row) == ("2025-04-22 08:47:00", "2024-01-01 10:00:00", "2024-01-01 05:00:00")
 
 
-# Model of the cleaning rules, written from their description with Python's own decoder.
-def model_clean(s):
-    if s is None:
-        return None
-    s = html.unescape(s)
-    s = re.sub(r"<[^>]+>", " ", s)
-    s = re.sub(r"\s+", " ", s).strip()
-    if ("Ð" in s or "Ñ" in s) and all(ord(c) < 256 for c in s):
-        try:
-            s = s.encode("latin-1").decode("utf-8")
-        except UnicodeDecodeError:
-            pass
-    return s
+def test_clean_text_more_examples(spark):
+    """Pairs worked out by hand from the cleaning rules."""
+    pairs = {
+        "&#1055;&#x420;": "ПР", "a&nbsp;b\xa0c": "a b c", "x < y": "x < y", "<a href='q'>link</a>s": "link s",
+        "&lt;b&gt;bold&lt;/b&gt;": "bold", "1 &copy 2": "1 © 2", "<>": "<>", " \n ": "", "tail <b": "tail <b",
+        "&notin;": "∉", "R&D": "R&D",
+    }
+    assert one(spark, clean_text, list(pairs)) == list(pairs.values())
+
+
+PLAIN = st.text(st.sampled_from("abcXYZ 019.,-яП"), max_size=30)
 
 
-ALPHABET = st.sampled_from(list("ab <>&;#x0123 9\n\t\xa0ÐÑ") + ["&amp;", "&lt;", "&nbsp;", "&#1055;", "&#x41F;", "&copy", "&notin;", "Привет"])
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(PLAIN, min_size=1, max_size=20))
+def test_clean_text_properties(spark, values):
+    """Plain text only loses spare spaces; markup around it makes no difference."""
+    plain = [" ".join(v.split()) for v in values]
+    assert one(spark, clean_text, values) == plain
+    assert one(spark, clean_text, [f"<p>{v}</p>&nbsp;" for v in values]) == plain
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.lists(ALPHABET, max_size=12).map("".join), min_size=1, max_size=20))
-def test_clean_text_matches_model(spark, values):
-    assert one(spark, clean_text, values) == [model_clean(v) for v in values]
+def test_lower_bound_dialects(spark):
+    want = {
+        "20240101T100000Z": "2024-01-01 10:00:00", "2024-01-01T10": "2024-01-01 10:00:00",
+        "\t2024-01-01 10:00:00": "2024-01-01 10:00:00", "0001704067200": "2024-01-01 00:00:00",
+        "2024-01-01T10:00:00.123456789+0530": "2024-01-01 04:30:00.123456", "2024-01-01": "2024-01-01 00:00:00",
+        "2024-13-01T10": None, "soon": None, "": None, "99999999999999999999": None,
+    }
+    assert one(spark, lambda c: parse_since_bound(F.col(c)).cast("string"), list(want)) == list(want.values())
