@@ -13,6 +13,7 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from leadflow.session import materialize
 
 CAPACITY = 4096
 END_ID = 1
-#: Words whose ids a task remembers; later words are encoded once per batch.
-REMEMBERED_WORDS = 300_000
+#: Words whose ids a Python worker remembers; later words are encoded once per batch.
+REMEMBERED_WORDS = 800_000
 #: Texts whose words are encoded together.
 TEXTS_AT_ONCE = 500
 #: Separators that Python splits words at and the tokenizer doesn't.
@@ -49,12 +50,13 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
-        if not words:
-            return {}
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        """The ids of each word, from one text that holds them all."""
+        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4").tobytes()
-        ends = np.searchsorted(np.array(encoding.word_ids, "i8"), np.arange(len(words) + 1)) * 4
-        return {w: ids[a:b] for w, a, b in zip(words, ends[:-1].tolist(), ends[1:].tolist(), strict=True)}
+        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+        places = np.array([start for start, _ in encoding.offsets], "i8")
+        ends = (np.searchsorted(places, starts) * 4).tolist()
+        return {w: ids[a:b] for w, a, b in zip(words, ends[:-1], ends[1:], strict=True)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [None if self.whole.search(t) else t.split() for t in texts]
@@ -76,6 +78,12 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per Python worker, so that tasks profit from the words of earlier ones."""
+    return WordEncoder(tokenizer_json)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
     capacity: int = CAPACITY, with_ids: bool = False,
@@ -88,15 +96,13 @@ def token_pieces(
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
     id_type = dict(docs.dtypes)[id_col]
-    encoders: list[WordEncoder] = []
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not encoders:
-            encoders.append(WordEncoder(shared.value))
+        encoder = word_encoder(shared.value)
         rows, piece, start, length, crc, ids = [], [], [], [], [], []
         texts = list(text_values(batch.column(1)))
         for first in range(0, len(texts), TEXTS_AT_ONCE):
-            encoded = encoders[0].encode(texts[first : first + TEXTS_AT_ONCE])
+            encoded = encoder.encode(texts[first : first + TEXTS_AT_ONCE])
             for row, data in enumerate(encoded, first):
                 data += END_ID.to_bytes(4, "little")
                 for number, at in enumerate(range(0, len(data), capacity * 4)):
