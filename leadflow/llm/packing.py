@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from bisect import bisect_left, insort
+from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,7 @@ from leadflow.session import materialize
 CAPACITY = 4096
 END_ID = 1
 #: Words whose ids a Python worker remembers; later words are encoded once per batch.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 200_000
 #: Texts whose words are encoded together.
 TEXTS_AT_ONCE = 500
 #: Separators that Python splits words at and the tokenizer doesn't.
@@ -36,6 +37,17 @@ ODD_SPACE = re.compile("[\x1c-\x1f]")
 RANK_GROUPS = 64
 
 
+def plain_form(word: str) -> str:
+    """A word without a final comma or stop and, if it is ASCII, in lower case.
+
+    The tokenizer lowers all words and cuts such a mark off an ASCII letter, so the ids of the word
+    are those of its plain form and of the mark.
+    """
+    if word[-1] in ".," and word[-2:-1].isascii() and word[-2:-1].isalpha():
+        word = word[:-1]
+    return word.lower() if word.isascii() else word
+
+
 class WordEncoder:
     """Ids of a tokenizer that drops white space, so that each word encodes by itself.
 
@@ -60,8 +72,11 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [None if self.whole.search(t) else t.split() for t in texts]
-        new = list(set().union(*(w for w in words if w)).difference(self.known))
-        found = self.encode_words(new)
+        new = set().union(*(w for w in words if w)).difference(self.known)
+        forms = {w: plain_form(w) for w in new}
+        plain = self.encode_words(list({".", ",", *forms.values()}.difference(self.known)))
+        ids = ChainMap(plain, self.known)
+        found = plain | {w: ids[f] if len(f) == len(w) else ids[f] + ids[w[-1]] for w, f in forms.items()}
         if len(self.known) < REMEMBERED_WORDS:
             self.known |= found
             found = {}
