@@ -9,10 +9,8 @@ Each piece then finds its planned place by its rank among the pieces of its leng
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
-from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,11 +26,13 @@ from leadflow.session import materialize
 CAPACITY = 4096
 END_ID = 1
 #: Words whose ids a Python worker remembers; later words are encoded once per batch.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
 #: Texts whose words are encoded together.
 TEXTS_AT_ONCE = 500
 #: Separators that Python splits words at and the tokenizer doesn't.
-ODD_SPACE = re.compile("[\x1c-\x1f]")
+ODD_SPACES = "\x1c\x1d\x1e\x1f"
+#: Stands between words that are encoded together; a control character with an id of its own.
+MARK = "\x01"
 #: Pieces of one length are numbered in this many groups, so that no length is one task.
 RANK_GROUPS = 64
 
@@ -52,44 +52,51 @@ class WordEncoder:
     """Ids of a tokenizer that drops white space, so that each word encodes by itself.
 
     A word is encoded once and its ids are remembered as bytes (little-endian, 32 bits).
-    Texts that hold a special string or an odd separator are encoded whole.
+    Texts that hold a special string, ``MARK`` or an odd separator are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([ODD_SPACE.pattern, *added]))
+        (self.mark_id,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        special = (t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.whole = [MARK, *ODD_SPACES, *special]
         self.known: dict[str, bytes] = {}
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word, from one text that holds them all."""
-        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
-        places = np.array([start for start, _ in encoding.offsets], "i8")
-        ends = (np.searchsorted(places, starts) * 4).tolist()
-        return {w: ids[a:b] for w, a, b in zip(words, ends[:-1], ends[1:], strict=True)}
+        """The ids of each word, from one text that holds them all with marks in between."""
+        if not words:
+            return {}
+        # The fast call leaves out the offsets, which take longer than the marks.
+        (encoding,) = self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        marks = np.flatnonzero(ids == self.mark_id) * 4
+        data = ids.tobytes()
+        starts, ends = [0, *(marks + 4).tolist()], [*marks.tolist(), len(data)]
+        return {w: data[a:b] for w, a, b in zip(words, starts, ends, strict=True)}
+
+    def learn(self, words: set[str]) -> set[str]:
+        """Make the ids of all ``words`` known; returns what was added for it."""
+        forms = {w: plain_form(w) for w in words}
+        known = self.known
+        plain = self.encode_words(list({".", ",", *forms.values()}.difference(known)))
+        known.update(plain)
+        known.update({w: known[f] if len(f) == len(w) else known[f] + known[w[-1]] for w, f in forms.items()})
+        return words | plain.keys()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [None if self.whole.search(t) else t.split() for t in texts]
-        new = set().union(*(w for w in words if w)).difference(self.known)
-        forms = {w: plain_form(w) for w in new}
-        plain = self.encode_words(list({".", ",", *forms.values()}.difference(self.known)))
-        ids = ChainMap(plain, self.known)
-        found = plain | {w: ids[f] if len(f) == len(w) else ids[f] + ids[w[-1]] for w, f in forms.items()}
-        if len(self.known) < REMEMBERED_WORDS:
-            self.known |= found
-            found = {}
-        known = self.known
+        split = [None if any(s in t for s in self.whole) else t.split() for t in texts]
+        full = len(self.known) >= REMEMBERED_WORDS
+        added = self.learn(set().union(*(w for w in split if w)).difference(self.known))
         out = []
-        for text, split in zip(texts, words, strict=True):
-            if split is None:
+        for text, words in zip(texts, split, strict=True):
+            if words is None:
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
                 out.append(np.array(ids, "<u4").tobytes())
-            elif found:
-                out.append(b"".join([known.get(w) or found.get(w, b"") for w in split]))
             else:
-                out.append(b"".join(map(known.__getitem__, split)))
+                out.append(b"".join(map(self.known.__getitem__, words)))
+        if full:
+            for word in added:
+                del self.known[word]
         return out
 
 

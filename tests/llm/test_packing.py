@@ -43,7 +43,7 @@ def test_words_encode_as_in_the_whole_text():
     with open(FILE, encoding="utf-8") as f:
         encoder = WordEncoder(f.read())
     rng = random.Random(5)
-    alphabet = " \n\t  \u0085ab.,C'sllXYZÉéİΣσ数٣½_-.!\x1d́"
+    alphabet = " \n\t  \u0085ab.,C'sllXYZÉéİΣσ数٣½_-.!\x01\x1d́"
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(40))) for _ in range(3000)]
     for text, ids in zip(texts, encoder.encode(texts), strict=True):
         whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
