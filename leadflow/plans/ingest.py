@@ -1,11 +1,10 @@
 """Lead ingest jobs: incremental load, forced full refresh, dry run, state transitions.
 
 ``run_ingest`` is the one plan behind them.  It writes the fact rows first (the
-write is also the single materialization of the expensive flattening), reads
-them back for the watermark and audit figures, and writes the new sync state
-last, so a failure before the state write leaves the old watermarks in force
-and a rerun reloads the same increment (at-least-once; the current-version view
-absorbs the repeats).
+rows stay cached for the watermark and audit figures) and a new version of the sync
+state last, so a failure before that leaves the old watermarks in force and a rerun
+reloads the same increment (at-least-once; the current-version view absorbs the
+repeats).  A run into the folder of an earlier run goes on from the state it saved there.
 """
 
 from __future__ import annotations
@@ -22,7 +21,8 @@ from leadflow.operators import sync as S
 from leadflow.operators.versions import latest_versions, merge_into_snapshot
 from leadflow.schemas import FACT_SCHEMA
 from leadflow.session import keep_on_disk, materialize, new_work_dir, use_utc
-from leadflow.sinks.tables import append, overwrite, overwrite_partitions
+from leadflow.sinks.tables import append, overwrite_partitions
+from leadflow.sinks.versions import read_last_version, write_new_version
 from leadflow.sources.pages import epoch_instant, scan_lead_pages
 from leadflow.sources.tables import read_table, spread_small_input
 
@@ -72,7 +72,8 @@ def run_ingest(
     if tenant_ids is not None:
         tenants = tenants.join(tenant_ids.select(F.col("client_id").alias("id")), "id", "left_semi")
     settings = read_table(spark, tables_dir, "tenant_settings")
-    state = S.current_state(read_table(spark, tables_dir, "sync_state"))
+    saved = read_last_version(spark, f"{out_dir}/sync_state") if out_dir else None
+    state = S.current_state(read_table(spark, tables_dir, "sync_state") if saved is None else saved)
 
     records = I.tenant_records(scan_lead_pages(pages), tenants, settings)
     state = materialize(state)
@@ -103,10 +104,15 @@ def run_ingest(
     if write:
         out_dir = out_dir or new_work_dir(spark, "ingest")
         fact_path = f"{out_dir}/{FACT_TABLE}"
-        if full_refresh:
-            overwrite_partitions(written, fact_path, ["client_id"])
-        else:
-            append(written, fact_path, ["client_id"])
+        try:
+            if full_refresh:
+                overwrite_partitions(written, fact_path, ["client_id"])
+            else:
+                append(written, fact_path, ["client_id"])
+        except Exception as error:
+            stopped = flags.select(F.col("tenant_id").alias("client_id"))
+            write_new_version(S.record_errors(state, stopped, str(error)), f"{out_dir}/sync_state")
+            raise
     written_counts = materialize(
         written.groupBy("client_id", "client_slug").agg(
             F.count("*").alias("loaded"), F.max("updated_at").alias("max_updated")
@@ -121,16 +127,15 @@ def run_ingest(
     failed = flags.where(F.col("refused")).select(F.col("tenant_id").alias("client_id"))
     errors = S.record_errors(state, failed, TENANT_CHECK_ERROR)
 
-    folder_tenants = folders.where(F.col("tenant_id").isNotNull() & F.col("tenant_enabled")).select(
-        F.col("tenant_id").alias("client_id")
-    ).distinct()
+    # Tenants without any landed page count as well: nothing new is their usual case.
+    enabled = tenants.where("id is not null and is_enabled").select(F.col("id").alias("client_id")).distinct()
     with_rows = written_counts.select("client_id").distinct()
-    empty = folder_tenants.join(failed, "client_id", "left_anti").join(with_rows, "client_id", "left_anti")
+    empty = enabled.join(failed, "client_id", "left_anti").join(with_rows, "client_id", "left_anti")
     empties = S.record_empty(state, empty, loaded_at, EMPTY_FIRST_RUN_ERROR)
     after = _final_state(state, loaded, failed, empty, loaded_at, full_refresh)
     audit = _audit(folders, batch_counts, flags, written_counts)
     if write:
-        overwrite(after, f"{out_dir}/sync_state")
+        write_new_version(after, f"{out_dir}/sync_state")
         append(audit.withColumn("run_at", F.lit(loaded_at).cast("timestamp")), f"{out_dir}/audit_stage_counts")
     return IngestRun(batch, flags, written, state, committed, errors, empties, after, audit)
 
@@ -367,7 +372,7 @@ def nightly_sync(
     run = run_ingest(spark, tables_dir, loaded_at, overlap_minutes, full_refresh, out_dir, tenant_ids=runnable)
     rows = run.rows.groupBy("client_id").agg(F.count("*").alias("rows"))
     refused = run.flags.where(F.col("refused")).select(F.col("tenant_id").alias("client_id"), F.lit(True).alias("refused"))
-    wm = S.lead_watermarks(read_table(spark, tables_dir, "sync_state"))
+    wm = S.lead_watermarks(run.state_before)
     j = (
         resolved.select("client_id", "status")
         .join(dims, "client_id", "left")

@@ -8,14 +8,18 @@ configured pipelines, assigns tenant-local days and aggregates by
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.functions.times import local_date
 from leadflow.operators import reports as R
+from leadflow.operators.report_text import render_reports
+from leadflow.operators.tenants import tenant_zones
 from leadflow.operators.versions import current_report_columns
 from leadflow.session import keep_on_disk, new_work_dir, use_utc
+from leadflow.sinks.versions import read_last_version, write_new_version
 from leadflow.sources.tables import read_table
 
 
@@ -117,9 +121,9 @@ def _tenant_ranges(leads: DataFrame) -> DataFrame:
 def backfill_daily_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All report tables for every local day of every tenant's history, written per tenant and day.
 
-    The report tables are written partitioned by (client_id, report_date) with
-    dynamic partition overwrite, so re-running replaces recomputed days without
-    duplicating rows.  Returns the totals table as written.
+    Each report table gets a new version, partitioned by (client_id, report_date), so
+    a rerun replaces every day, also those that no longer have rows.  Returns the totals
+    table as written.
     """
     leads, pipelines = _report_inputs(spark, tables_dir)
     leads = keep_on_disk(leads)
@@ -138,42 +142,38 @@ def backfill_daily_reports(spark: SparkSession, tables_dir: str, out_dir: str |
         "totals": R.totals(spine, inbound, closing),
     }
     out_dir = out_dir or new_work_dir(spark, "daily_reports")
-    from leadflow.sinks.tables import overwrite_partitions
-
     for name, df in tables.items():
-        overwrite_partitions(df, f"{out_dir}/{name}", ["client_id", "report_date"])
+        write_new_version(df, f"{out_dir}/{name}", ["client_id", "report_date"])
     leads.unpersist()
-    written = spark.read.parquet(f"{out_dir}/totals")
-    return written.select(
-        F.col("client_id").cast("bigint"), "pipeline_id", F.col("report_date").cast("date"), "is_total", *R.MEASURES
-    )
+    written = read_last_version(spark, f"{out_dir}/totals", tables["totals"].schema)
+    return written.select("client_id", "pipeline_id", "report_date", "is_total", *R.MEASURES)
 
 
-def _default_report_day(leads: DataFrame) -> date:
-    hi = leads.agg(F.max(F.greatest("created_date", "closed_date")).alias("hi")).first()["hi"]
-    return hi or date.today() - timedelta(days=1)
+def tenant_yesterdays(tenants: DataFrame, as_of: datetime | str | None) -> DataFrame:
+    """client_id -> ``yesterday``, the day before ``as_of`` in the tenant's own time zone."""
+    today = local_date(F.lit(as_of).cast("timestamp"), F.col("tz"))
+    return tenant_zones(tenants).select("client_id", F.date_sub(today, 1).alias("yesterday"))
 
 
-def daily_report(spark: SparkSession, tables_dir: str, report_day=None) -> DataFrame:
-    """Each tenant's report text for one local day ('yesterday' of a run).
+def daily_report(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Each tenant's report text for yesterday, as seen at ``as_of`` in the tenant's time zone.
 
-    report_day defaults to the latest day with activity in the log, so the
-    report shows the most recent complete picture.  One row per tenant with a
+    ``as_of`` defaults to the last load of the fact log.  One row per tenant with a
     configured pipeline: client_id, report_date, text.
     """
     leads, pipelines = _report_inputs(spark, tables_dir)
-    leads = keep_on_disk(leads)
-    day = report_day or _default_report_day(leads)
-    rp = read_table(spark, tables_dir, "report_pipelines").dropDuplicates(["client_id", "pipeline_id"])
-    spine = R.day_spine(pipelines, day, day)
-    inbound = R.inbound_by_source(leads, day, day)
-    closing = R.closing_measures(leads, day, day)
-    dictionary = R.latest_reason_dictionary(
-        read_table(spark, tables_dir, "reason_payloads"), read_table(spark, tables_dir, "tenants")
+    tenants = read_table(spark, tables_dir, "tenants")
+    if as_of is None:
+        as_of = read_table(spark, tables_dir, "lead_facts").agg(F.max("etl_loaded_at")).first()[0]
+    days = tenant_yesterdays(tenants, as_of)
+    created, closed = F.col("created_date") == F.col("yesterday"), F.col("closed_date") == F.col("yesterday")
+    leads = keep_on_disk(leads.join(days, "client_id").where(created | closed))
+    spine = R.tenant_day_spine(
+        pipelines, days.select("client_id", F.col("yesterday").alias("date_from"), F.col("yesterday").alias("date_to"))
     )
-    reasons = R.loss_reasons(leads, dictionary, day, day)
-    totals = R.totals(spine, inbound, closing)
-    from leadflow.operators.report_text import render_reports
-
-    return render_reports(rp, totals, inbound, reasons)
-
+    inbound = R.inbound_by_source(leads.where(created))
+    dictionary = R.latest_reason_dictionary(read_table(spark, tables_dir, "reason_payloads"), tenants)
+    reasons = R.loss_reasons(leads.where(closed), dictionary)
+    totals = R.totals(spine, inbound, R.closing_measures(leads.where(closed)))
+    names = read_table(spark, tables_dir, "report_pipelines").dropDuplicates(["client_id", "pipeline_id"])
+    return render_reports(names, totals, inbound, reasons)

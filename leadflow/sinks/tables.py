@@ -30,7 +30,3 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
         .partitionBy(*partition_by)
         .save(path)
     )
-
-
-def overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.mode("overwrite").format(fmt).save(path)

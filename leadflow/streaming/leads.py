@@ -3,17 +3,15 @@
 Landed page files are read with the file stream source; every micro-batch goes
 through ``foreachBatch``:
 
-* the batch's fact rows are written to ``fact_log/epoch=<id>`` with overwrite,
-  so a batch re-run after a failure replaces its own output instead of adding
-  to it;
-* the current-lead table (partitioned by tenant) is upserted: only the touched
-  tenants' partitions are read, merged with the batch and rewritten, after a
-  reliable ``checkpoint()`` cuts the lineage to the data being replaced;
-* per-tenant watermarks advance to the greatest loaded ``updated_at``.
+* a batch writes only folders of its own, ``epoch=<id>``, and reads only those of earlier
+  batches, so a batch that runs again after a stop gives the same rows in the same place;
+* the current-lead table gets a new version when all landed pages are through: the last
+  version merged with the fact rows of later batches;
+* watermarks and inbound counts are summed up from the batches when they are read.
 
 The stream checkpoint records which files were processed, so a restart neither
-loses nor re-applies pages; repeated pages and records are absorbed by the
-upsert, whose order (version, load time, page, position) is deterministic.
+loses nor re-applies pages; repeated pages and records are absorbed by the order
+(version, load time, page, position) that picks a lead's current row.
 """
 
 from __future__ import annotations
@@ -23,8 +21,9 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import ingest as I
 from leadflow.operators.flatten import flatten_records, to_fact_columns
-from leadflow.schemas import FACT_COLUMNS, FACT_SCHEMA
-from leadflow.session import checkpoint_root, materialize, new_work_dir, use_utc
+from leadflow.schemas import FACT_COLUMNS
+from leadflow.session import checkpoint_root, new_work_dir, use_utc
+from leadflow.sinks.versions import read_last_version, write_new_version
 from leadflow.sources.pages import epoch_instant, scan_lead_pages
 from leadflow.sources.tables import read_table
 
@@ -41,39 +40,15 @@ def page_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
     return reader.parquet(f"{tables_dir.rstrip('/')}/lead_pages.parque[t]")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def write_batch(rows: DataFrame, path: str, epoch_id: int) -> None:
+    """Store a micro-batch's rows; a repeated batch replaces what its first attempt wrote."""
+    rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
 
-# Current tables are partitioned by tenant and by a hash bucket of the key, so a
-# micro-batch rewrites only the buckets it touches, even for a hot tenant.
-KEY_BUCKETS = 64
-
-
-def upsert_by_tenant(
-    spark: SparkSession, path: str, rows: DataFrame, key: list[str], order: list[str]
-) -> DataFrame:
-    """Merge rows into a table partitioned by (client_id, key bucket); only touched buckets are rewritten."""
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int"))
-    touched = rows.select("client_id", "_bucket").distinct()
-    if _path_exists(spark, path):
-        old = spark.read.parquet(path).join(touched, ["client_id", "_bucket"], "left_semi").select(*rows.columns)
-        both = old.unionByName(rows)
-    else:
-        both = rows
+def newest(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """The row of each key that is greatest by ``order``."""
     w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    merged = both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    merged = merged.checkpoint()
-    (
-        merged.hint("rebalance", "client_id", "_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("client_id", "_bucket")
-        .parquet(path)
-    )
-    return merged.drop("_bucket")
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def accepted_page_records(pages: DataFrame, tenants: DataFrame, settings: DataFrame) -> DataFrame:
@@ -110,15 +85,10 @@ def run_stream_leads(
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         fact = landed_fact_rows(accepted_page_records(batch, tenants, settings))
-        fact.write.mode("overwrite").parquet(f"{out_dir}/fact_log/epoch={epoch_id}")
+        write_batch(fact, f"{out_dir}/fact_log", epoch_id)
         written = spark.read.parquet(f"{out_dir}/fact_log/epoch={epoch_id}")
-        if written.isEmpty():
-            return
-        upsert_by_tenant(spark, f"{out_dir}/current_leads", written, ["client_id", "lead_id"], STREAM_ORDER)
-        wm = written.groupBy("client_id").agg(F.max("updated_at").alias("max_updated")).where(
-            F.col("max_updated").isNotNull()
-        )
-        _advance_watermarks(spark, f"{out_dir}/watermarks", wm)
+        loaded = written.groupBy("client_id").agg(F.max("updated_at").alias("watermark_updated_at"))
+        write_batch(loaded.where(F.col("watermark_updated_at").isNotNull()), f"{out_dir}/watermarks", epoch_id)
 
     query = (
         page_stream(spark, tables_dir, max_files_per_trigger)
@@ -128,27 +98,38 @@ def run_stream_leads(
         .start()
     )
     query.awaitTermination()
+    merge_current_leads(spark, out_dir)
     return out_dir
 
 
-def _advance_watermarks(spark: SparkSession, path: str, loaded: DataFrame) -> None:
-    """Per tenant, the greatest updated_at loaded so far (a small table: one row per tenant)."""
-    if _path_exists(spark, path):
-        old = spark.read.parquet(path)
-        both = old.unionByName(loaded.select("client_id", F.col("max_updated").alias("watermark_updated_at")))
-    else:
-        both = loaded.select("client_id", F.col("max_updated").alias("watermark_updated_at"))
-    new = both.groupBy("client_id").agg(F.max("watermark_updated_at").alias("watermark_updated_at")).checkpoint()
-    new.write.mode("overwrite").parquet(path)
+def merge_current_leads(spark: SparkSession, out_dir: str) -> None:
+    """Bring the current-lead table up to the fact log; merging a batch twice changes nothing."""
+    rows = spark.read.parquet(f"{out_dir}/fact_log")
+    old = read_last_version(spark, f"{out_dir}/current_leads", rows.schema)
+    if old is not None:
+        merged = old.agg(F.coalesce(F.max("epoch"), F.lit(-1))).first()[0]
+        rows = rows.where(F.col("epoch") > merged)
+        if rows.isEmpty():
+            return
+        rows = old.unionByName(rows)
+    write_new_version(newest(rows, ["client_id", "lead_id"], STREAM_ORDER), f"{out_dir}/current_leads", ["client_id"])
+
+
+def current_leads(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current-lead table that the stream keeps in ``out_dir``."""
+    schema = spark.read.parquet(f"{out_dir}/fact_log").schema
+    return read_last_version(spark, f"{out_dir}/current_leads", schema).select(*FACT_COLUMNS)
+
+
+def watermarks(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per tenant, the greatest updated_at that the stream has loaded."""
+    batches = spark.read.parquet(f"{out_dir}/watermarks")
+    return batches.groupBy("client_id").agg(F.max("watermark_updated_at").alias("watermark_updated_at"))
 
 
 def stream_leads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream every landed page into the fact log and the current-lead table; returns that table."""
-    out = run_stream_leads(spark, tables_dir, out_dir)
-    path = f"{out}/current_leads"
-    if not _path_exists(spark, path):
-        return spark.createDataFrame([], read_table(spark, tables_dir, "lead_facts").schema).select(*FACT_COLUMNS)
-    return spark.read.parquet(path).select(*[F.col(c).cast(t).alias(c) for c, t in FACT_SCHEMA])
+    return current_leads(spark, run_stream_leads(spark, tables_dir, out_dir))
 
 
 # Order that picks a lead's current record: newest change, then latest landing, page, position.
@@ -158,24 +139,16 @@ RECORD_ORDER = ["updated_at", "landed_at", "page_id", "position"]
 COUNT_KEY = ["client_id", "pipeline_id", "created_date", "source"]
 
 
-def _read_touched(spark: SparkSession, path: str, touched: DataFrame, on: list[str]) -> DataFrame | None:
-    if not _path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).join(touched, on, "left_semi")
-
-
 def run_stream_inbound_counts(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> str:
     """Keep inbound counts per tenant, pipeline, local creation day and source while pages stream in.
 
-    Each micro-batch upserts the attributed current record of every lead it
-    touches (only the touched key buckets are rewritten), then turns every lead
-    whose current record changed into a -1 for its old group and a +1 for its
-    new one.  The deltas are added to the counts of the touched tenants, so a
-    newer version moves a lead between groups, repeated pages change nothing,
-    and a batch never rescans a tenant's whole history.
+    Each micro-batch stores the attributed newest record of every lead in it.  Compared
+    with the earlier batches, a lead whose current record changes gives -1 for its old
+    group and +1 for its new one.  The counts are the sums of these changes, so a newer
+    version moves a lead between groups and repeated pages change nothing.
     """
     from leadflow.functions.times import local_date
 
@@ -183,7 +156,7 @@ def run_stream_inbound_counts(
     checkpoint_root(spark)
     out_dir = out_dir or new_work_dir(spark, "stream_inbound")
     checkpoint_dir = checkpoint_dir or f"{out_dir}/_checkpoint"
-    current_path, counts_path = f"{out_dir}/current_records", f"{out_dir}/inbound_counts"
+    records_path = f"{out_dir}/lead_records"
     tenants = read_table(spark, tables_dir, "tenants")
     settings = read_table(spark, tables_dir, "tenant_settings")
     key = ["client_id", "id"]
@@ -196,43 +169,15 @@ def run_stream_inbound_counts(
             "pipeline_id", "source",
             local_date(epoch_instant(F.col("created_at")), F.col("tenant_tz")).alias("created_date"),
         )
-        flat = materialize(flat)
-        leads = flat.select(*key).distinct()
-        old = _read_touched(spark, current_path, leads, key)
-        old = materialize(old.select(*flat.columns)) if old is not None else None
-        merged = upsert_by_tenant(spark, current_path, flat, key, RECORD_ORDER)
-        new = merged.join(leads, key, "left_semi")
-        group = [F.col(c) for c in COUNT_KEY]
-        plus = new.where(F.col("source") != "").select(*group, F.lit(1).alias("d"))
-        if old is not None:
-            changed = old.alias("o").join(new.alias("n"), key).where(
-                ~F.col("o.updated_at").eqNullSafe(F.col("n.updated_at"))
-                | ~F.col("o.landed_at").eqNullSafe(F.col("n.landed_at"))
-                | ~F.col("o.page_id").eqNullSafe(F.col("n.page_id"))
-                | ~F.col("o.position").eqNullSafe(F.col("n.position"))
-            ).select(*[F.col(f"o.{c}").alias(c) for c in flat.columns])
-            unchanged = old.join(changed.select(*key), key, "left_anti").select(*key)
-            plus = new.join(unchanged, key, "left_anti").where(F.col("source") != "").select(*group, F.lit(1).alias("d"))
-            minus = changed.where(F.col("source") != "").select(*group, F.lit(-1).alias("d"))
-            deltas = plus.unionByName(minus)
-        else:
-            deltas = plus
-        deltas = deltas.groupBy(*COUNT_KEY).agg(F.sum("d").alias("d"))
-        touched = deltas.select("client_id").distinct()
-        before = _read_touched(spark, counts_path, touched, ["client_id"])
-        if before is not None:
-            before = before.select(*COUNT_KEY, F.col("cnt").alias("d"))
-            deltas = before.unionByName(deltas)
-        # Zero counts are kept so every touched tenant's partition is rewritten; readers drop them.
-        counts = deltas.groupBy(*COUNT_KEY).agg(F.sum("d").cast("bigint").alias("cnt"))
-        counts = materialize(counts)
-        (
-            counts.hint("rebalance", "client_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("client_id")
-            .parquet(counts_path)
-        )
+        write_batch(newest(flat, key, RECORD_ORDER), records_path, epoch_id)
+        log = spark.read.parquet(records_path)
+        new = log.where(F.col("epoch") == epoch_id)
+        earlier = log.where(F.col("epoch") < epoch_id).join(new.select(*key), key, "left_semi")
+        old = newest(earlier, key, RECORD_ORDER)
+        now = newest(old.unionByName(new), key, RECORD_ORDER)
+        moves = old.withColumn("change", F.lit(-1)).unionByName(now.withColumn("change", F.lit(1)))
+        changes = moves.where(F.col("source") != "").groupBy(*COUNT_KEY).agg(F.sum("change").alias("change"))
+        write_batch(changes.where(F.col("change") != 0), f"{out_dir}/count_changes", epoch_id)
 
     query = (
         page_stream(spark, tables_dir, max_files_per_trigger)
@@ -250,9 +195,5 @@ def stream_inbound_counts(
 ) -> DataFrame:
     """Run the inbound-count stream over every landed page; returns the counts."""
     out = run_stream_inbound_counts(spark, tables_dir, out_dir, max_files_per_trigger=max_files_per_trigger)
-    path = f"{out}/inbound_counts"
-    if not _path_exists(spark, path):
-        return spark.createDataFrame([], "client_id bigint, pipeline_id bigint, created_date date, source string, cnt bigint")
-    return spark.read.parquet(path).where(F.col("cnt") > 0).select(
-        F.col("client_id").cast("bigint"), "pipeline_id", "created_date", "source", "cnt"
-    )
+    counts = spark.read.parquet(f"{out}/count_changes").groupBy(*COUNT_KEY).agg(F.sum("change").alias("cnt"))
+    return counts.where(F.col("cnt") > 0)

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadflow.operators import reports as R
 from leadflow.operators.versions import latest_versions, merge_into_snapshot
@@ -102,3 +103,22 @@ def test_report_text_names_every_pipeline(spark, data_dir):
         assert lines[0] == str(r.report_date)
         assert lines[-1].startswith("All pipelines: new ")
         assert all("; won " in x and "; lost " in x for x in lines[1:])
+
+
+def test_yesterday_is_the_tenants_own(spark):
+    # Made-up tenants on both sides of midnight.
+    tenants = spark.createDataFrame([(1, "Asia/Tokyo"), (2, "America/New_York"), (3, None)], "id bigint, timezone string")
+    got = {r.client_id: r.yesterday for r in reports.tenant_yesterdays(tenants, "2024-01-15 18:30:00").collect()}
+    assert got == {1: date(2024, 1, 15), 2: date(2024, 1, 14), 3: date(2024, 1, 14)}
+
+
+def test_backfill_again_drops_days_without_leads(spark, data_dir, out_dir):
+    tables = f"{out_dir}/tables"
+    for name in ("report_pipelines", "tenants", "tenant_settings", "reason_payloads"):
+        reports.read_table(spark, data_dir, name).write.parquet(f"{tables}/{name}.parquet")
+    facts = reports.read_table(spark, data_dir, "lead_facts").where("created_at is not null")
+    facts = facts.orderBy(F.desc("created_at"), "client_id", "lead_id").limit(30)
+    facts.write.parquet(f"{tables}/lead_facts.parquet")
+    assert reports.backfill_daily_reports(spark, tables, f"{out_dir}/reports").count() > 0
+    facts.limit(0).write.mode("overwrite").parquet(f"{tables}/lead_facts.parquet")
+    assert reports.backfill_daily_reports(spark, tables, f"{out_dir}/reports").count() == 0
