@@ -41,6 +41,16 @@ def text_values(column: pa.Array) -> Iterator[str]:
         yield value.as_py() or ""
 
 
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """Write a table and read it again, so that joins with it know its real size.
+
+    Spark sends it to the other side if it is small, and splits hot keys if it is not;
+    neither works for a side that is aggregated by the join key in the same stage.
+    """
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 #: Tables made on the driver are broadcast up to this size and joined by key beyond it.
 MAX_BROADCAST_ROWS = 500_000
 

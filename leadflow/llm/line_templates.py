@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import read_texts
+from leadflow.llm.common import read_texts, stored
 from leadflow.session import materialize, new_work_dir
 
 MIN_DOCS = 10
@@ -45,15 +45,10 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("leaf", F.xxhash64(blanks, leading))
 
 
-def common_leaves(lines: DataFrame, min_docs: int, folder: str) -> DataFrame:
-    """Leaves whose lines come from at least ``min_docs`` documents; others can't hold boilerplate.
-
-    They are written and read again, so that Spark knows their size and sends them to the
-    lines if they are few, instead of moving all lines.
-    """
+def common_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
+    """Leaves whose lines come from at least ``min_docs`` documents; others can't hold boilerplate."""
     holders = lines.select("leaf", "text_key").distinct().groupBy("leaf").count()
-    holders.where(F.col("count") >= min_docs).select("leaf").write.parquet(folder)
-    return lines.sparkSession.read.schema("leaf long").parquet(folder)
+    return holders.where(F.col("count") >= min_docs).select("leaf")
 
 
 def leaf_templates(lines: DataFrame) -> DataFrame:
@@ -81,14 +76,15 @@ def with_template(lines: DataFrame, templates: DataFrame) -> DataFrame:
 def boilerplate_lines(docs: DataFrame, min_docs: int) -> DataFrame:
     """(text_key, dropped): the numbers of the lines to drop from each text, sorted."""
     lines = numbered_lines(docs)
-    leaves = common_leaves(lines, min_docs, new_work_dir(docs.sparkSession, "line-templates") + "/leaves")
+    folder = new_work_dir(docs.sparkSession, "line-templates")
+    leaves = stored(common_leaves(lines, min_docs), f"{folder}/leaves")
     lines = lines.join(leaves, "leaf", "left_semi").withColumn("words", template_words(F.col("line")))
     lines = materialize(lines.where(F.size("words") > 0).drop("line"))
-    placed = with_template(lines, leaf_templates(lines))
+    placed = with_template(lines, stored(leaf_templates(lines), f"{folder}/templates"))
     holders = placed.groupBy("template", "text_key").agg(F.min("doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))["text_key"]
     recurring = holders.groupBy("template").agg(F.count("*").alias("docs"), first.alias("first"))
-    recurring = recurring.where(F.col("docs") >= min_docs)
+    recurring = stored(recurring.where(F.col("docs") >= min_docs), f"{folder}/recurring")
     dropped = placed.join(recurring, "template").where(F.col("text_key") != F.col("first"))
     return dropped.groupBy("text_key").agg(F.array_sort(F.collect_set("number")).alias("dropped"))
 
