@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import let, read_texts
+from leadflow.llm.common import let, read_texts, stored
 from leadflow.session import new_work_dir
 
 #: Words of a phrase that counts as copied from a test item; shorter items count whole.
@@ -64,7 +64,7 @@ def rarest_words(phrases: DataFrame, index: DataFrame) -> DataFrame:
 
     Phrases that hold a word which the index lacks cannot occur and are left out.
     """
-    counts = index.groupBy("term").count()
+    counts = stored(index.groupBy("term").count(), new_work_dir(index.sparkSession, "phrase-index") + "/counts")
     places = phrases.select("item_key", "at", F.posexplode("phrase").alias("place", "word")).select(
         "item_key", "at", (F.col("at") + F.col("place")).alias("place"), F.xxhash64("word").alias("term")
     )
