@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import map_batches, read_texts
@@ -153,13 +153,17 @@ def blocks_to_compare(groups: DataFrame, components: DataFrame) -> DataFrame:
     """(leader, low, high, text_key): pairs of blocks of a group that are not all connected yet.
 
     Connected texts adjoin, so most blocks of a group of copies are connected throughout.
+    Blocks are cut from ranges of the sorted rows, so a large group is spread over many tasks.
     """
     placed = groups.join(components.withColumnRenamed("node", "text_key"), "text_key", "left")
     placed = placed.withColumn("component", F.coalesce("component", "text_key"))
     split = placed.groupBy("leader").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    order = Window.partitionBy("leader").orderBy("component", "text_key")
-    number = F.floor((F.row_number().over(order) - 1) / BLOCK)
-    members = materialize(placed.join(split.select("leader"), "leader", "left_semi").withColumn("block", number))
+    order = ["leader", "component", "text_key"]
+    unconnected = placed.join(split.select("leader"), "leader", "left_semi")
+    ranges = unconnected.repartitionByRange(*order).sortWithinPartitions(*order)
+    # A block is named by the place where it starts; places of one range follow each other.
+    place = F.monotonically_increasing_id()
+    members = materialize(ranges.withColumn("place", place).withColumn("block", F.col("place") - F.col("place") % BLOCK).drop("place"))
     blocks = members.groupBy("leader", "block").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     low = blocks.select("leader", F.col("block").alias("low"), F.col("x").alias("x1"), F.col("y").alias("y1"))
     high = blocks.select("leader", F.col("block").alias("high"), F.col("x").alias("x2"), F.col("y").alias("y2"))
