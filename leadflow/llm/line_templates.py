@@ -6,8 +6,9 @@ and then by its leading words, words with digits being variable from the start.
 one leaf are compared word by word: where most agree the word belongs to the template, where
 they don't the place is a variable field.  Lines that fit no common template are their own.
 
-A template that occurs in ``min_docs`` documents or more is boilerplate.  Its lines are
-dropped from all documents but the first, so no content is lost altogether.
+A template that occurs in ``min_docs`` different texts or more is boilerplate; copies of a
+text count once, so a copied document does not turn its own lines into boilerplate.  The
+lines are dropped from all documents but the first, so no content is lost altogether.
 """
 
 from __future__ import annotations
@@ -34,11 +35,11 @@ def template_words(line: Column) -> Column:
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """(text_key, doc_id, number, line, leaf) of every line that has words.
+    """(text_key, content, doc_id, number, line, leaf) of every line that has words.
 
     The leaf comes from the blanks of a line and its leading words, without splitting the rest.
     """
-    lines = docs.select("text_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = docs.select("text_key", "content", "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.withColumn("line", F.trim("line")).where("line <> ''")
     blanks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     leading = template_words(F.substring_index("line", " ", LEADING_WORDS))
@@ -46,8 +47,8 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 
 
 def common_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
-    """Leaves whose lines come from at least ``min_docs`` documents; others can't hold boilerplate."""
-    holders = lines.select("leaf", "text_key").distinct().groupBy("leaf").count()
+    """Leaves whose lines come from at least ``min_docs`` different texts; others can't hold boilerplate."""
+    holders = lines.select("leaf", "content").distinct().groupBy("leaf").count()
     return holders.where(F.col("count") >= min_docs).select("leaf")
 
 
@@ -70,7 +71,7 @@ def with_template(lines: DataFrame, templates: DataFrame) -> DataFrame:
     """Lines with the hash of their template: that of the leaf if they fit it, else their own words."""
     fits = F.forall(F.zip_with("words", "fixed", lambda w, f: f.isNull() | (w == f)), lambda same: same)
     chosen = F.when(F.col("fixed").isNotNull() & fits, F.xxhash64("leaf", "fixed")).otherwise(F.xxhash64("words"))
-    return lines.join(templates, "leaf", "left").select("text_key", "doc_id", "number", chosen.alias("template"))
+    return lines.join(templates, "leaf", "left").select("text_key", "content", "doc_id", "number", chosen.alias("template"))
 
 
 def boilerplate_lines(docs: DataFrame, min_docs: int) -> DataFrame:
@@ -81,9 +82,9 @@ def boilerplate_lines(docs: DataFrame, min_docs: int) -> DataFrame:
     lines = lines.join(leaves, "leaf", "left_semi").withColumn("words", template_words(F.col("line")))
     lines = materialize(lines.where(F.size("words") > 0).drop("line"))
     placed = with_template(lines, stored(leaf_templates(lines), f"{folder}/templates"))
-    holders = placed.groupBy("template", "text_key").agg(F.min("doc_id").alias("doc_id"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))["text_key"]
-    recurring = holders.groupBy("template").agg(F.count("*").alias("docs"), first.alias("first"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
+    holders = placed.groupBy("template", "content").agg(first.alias("first"))
+    recurring = holders.groupBy("template").agg(F.count("*").alias("docs"), F.min("first")["text_key"].alias("first"))
     recurring = stored(recurring.where(F.col("docs") >= min_docs), f"{folder}/recurring")
     dropped = placed.join(recurring, "template").where(F.col("text_key") != F.col("first"))
     return dropped.groupBy("text_key").agg(F.array_sort(F.collect_set("number")).alias("dropped"))
@@ -109,7 +110,8 @@ def drop_boilerplate(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """
     columns = docs.columns
     rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key")).where("text is not null")
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"), F.xxhash64("text").alias("content"))
+    keyed = keyed.where("text is not null")
     found = boilerplate_lines(keyed, min_docs)
     joined = rows.join(found, F.col("row_key") == F.col("text_key"), "left")
     text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(without_lines(F.col("row.text"), F.col("dropped")))

@@ -269,8 +269,18 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def keep_first_of_group(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with its columns unchanged."""
-    groups = group_near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+def keep_first_of_group(docs: DataFrame, whole: DataFrame | None = None) -> DataFrame:
+    """One document of each near-duplicate group, with its columns unchanged.
+
+    ``whole`` has the texts (doc_id, text) to compare if those of ``docs`` are cut: documents
+    that were alike may have lost different parts.  Ids that it lacks are compared as they are.
+    """
+    texts = docs.select("doc_id", "text")
+    if whole is not None:
+        ids = docs.select(F.col("doc_id").alias("id")).distinct()
+        found = whole.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
+        known = whole.select(F.col("doc_id").alias("id")).distinct()
+        texts = found.union(texts.join(known, F.col("doc_id") == F.col("id"), "left_anti"))
+    groups = group_near_duplicates(texts).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     kept = groups.select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")

@@ -31,3 +31,16 @@ def test_run(spark, folder):
     from corpus_pipeline import run
 
     assert run(spark, folder).columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+
+
+def test_one_document_of_a_group_of_copies_is_left(spark, tmp_path):
+    """Twelve edited copies share most lines; they are one document after both stages."""
+    from corpus_pipeline import drop_boilerplate_lines, drop_near_duplicates
+
+    shared = "\n".join(" ".join(f"{chr(97 + line)}{chr(97 + word)}" for word in range(12)) for line in range(12))
+    docs = [(i, f"{shared}\nedit {'abcdefghijkl'[i]}") for i in range(12)] + [(20, "a text of its own with some words")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    left = read_table(spark, str(tmp_path), "documents")
+    for stage in (drop_boilerplate_lines, drop_near_duplicates):
+        left = stage(spark, left, str(tmp_path))
+    assert {r.doc_id: r.text for r in left.collect()} == {0: docs[0][1], 20: docs[-1][1]}

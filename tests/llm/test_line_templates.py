@@ -25,6 +25,11 @@ def test_unrelated_lines_of_a_leaf_stay(spark):
     assert cleaned(spark.createDataFrame(docs, "doc_id long, text string"), 3) == dict(docs)
 
 
+def test_copies_stay_whole(spark):
+    docs = [(i, "a text that was copied\nwith all of its lines") for i in range(12)]
+    assert cleaned(spark.createDataFrame(docs, "doc_id long, text string"), 10) == dict(docs)
+
+
 def test_exact_lines_on_tables(spark):
     """Whatever the templates, a line without digits that many documents share stays in one only."""
     docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
