@@ -2,9 +2,11 @@
 
 Lines that machines and habits write alike (notices, menus, signatures, log lines) differ
 in a few fields: numbers, dates, names.  The tree sorts every line by its number of words
-and then by its leading words, words with digits being variable from the start.  Lines of
-one leaf are compared word by word: where most agree the word belongs to the template, where
-they don't the place is a variable field.  Lines that fit no common template are their own.
+and then by its leading words, words with digits being variable from the start.  The
+different lines of a leaf vote word by word: where most agree the word belongs to the
+template, where they don't the place is a variable field.  Lines that share most of the
+template's words belong to it; the others vote again among themselves.  A leaf without such
+a template is split by the words of one place, until each part has one or is too rare.
 
 A template that occurs in ``min_docs`` different texts or more is boilerplate; copies of a
 text count once, so a copied document does not turn its own lines into boilerplate.  The
@@ -21,10 +23,12 @@ from leadflow.session import materialize, new_work_dir
 
 MIN_DOCS = 10
 LEADING_WORDS = 3
-#: A word belongs to a leaf's template if this share of the leaf's lines has it.
+#: A word belongs to a template if more than this share of the voting lines has it.
 AGREEING = 0.5
-#: A template needs this share of fixed words; leaves of unrelated lines have less.
+#: A template needs this share of fixed words; groups of unrelated lines have less.
 FIXED = 0.6
+#: A line belongs to a template if it has this share of the template's fixed words.
+ALIKE = 0.8
 VARIABLE = "<*>"
 
 
@@ -52,26 +56,63 @@ def common_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
     return holders.where(F.col("count") >= min_docs).select("leaf")
 
 
-def leaf_templates(lines: DataFrame) -> DataFrame:
-    """(leaf, fixed): the words that most lines of a leaf agree on, with null for variable fields."""
-    # Equal lines are counted before they are taken apart, so a frequent line costs one row.
-    counted = lines.groupBy("leaf", "words").count()
-    places = counted.select("leaf", "count", F.posexplode("words").alias("place", "word"))
-    votes = places.groupBy("leaf", "place", "word").agg(F.sum("count").alias("votes"))
-    best = votes.groupBy("leaf", "place").agg(
-        F.max(F.struct("votes", "word")).alias("best"), F.sum("votes").alias("lines")
+def common_groups(forms: DataFrame, min_docs: int) -> DataFrame:
+    """The forms of groups with enough lines to hold boilerplate."""
+    groups = forms.groupBy("group").agg(F.sum("lines").alias("all_lines")).where(F.col("all_lines") >= min_docs)
+    return forms.join(groups.select("group"), "group", "left_semi")
+
+
+def group_templates(forms: DataFrame) -> DataFrame:
+    """(group, fixed, enough, split): the words that most forms of a group agree on, with null
+    for variable fields, whether they are enough for a template, and the place to split at."""
+    votes = forms.select("group", F.posexplode("words").alias("place", "word")).groupBy("group", "place", "word").count()
+    best = votes.groupBy("group", "place").agg(
+        F.max(F.struct("count", "word")).alias("best"), F.sum("count").alias("forms"), F.count("*").alias("choices")
     )
-    word = F.when(F.col("best.votes") >= F.col("lines") * AGREEING, F.col("best.word"))
-    fixed = F.transform(F.array_sort(F.collect_list(F.struct("place", word.alias("word")))), lambda p: p["word"])
-    templates = best.groupBy("leaf").agg(fixed.alias("fixed"))
-    return templates.where(F.size(F.filter("fixed", lambda w: w.isNotNull())) >= F.size("fixed") * FIXED)
+    agreed = F.col("best.count") > F.col("forms") * AGREEING
+    # Few choices tell templates apart, many are a field.  Places where nearly all agree come
+    # last: if there are no others, most lines fit the template.
+    order = F.struct(
+        F.col("choices") == 1, F.col("best.count") > F.col("forms") * (1 + ALIKE) / 2, F.col("choices"), F.col("place").alias("place")
+    )
+    word = F.when(agreed, F.col("best.word"))
+    places = best.select("group", "place", word.alias("word"), order.alias("order"))
+    fixed = F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda p: p["word"])
+    templates = places.groupBy("group").agg(fixed.alias("fixed"), F.min("order")["place"].alias("split"))
+    return templates.withColumn("enough", F.size(fixed_words(F.col("fixed"))) >= F.size("fixed") * FIXED)
+
 
+def fixed_words(template: Column) -> Column:
+    return F.filter(template, lambda w: w.isNotNull())
 
-def with_template(lines: DataFrame, templates: DataFrame) -> DataFrame:
-    """Lines with the hash of their template: that of the leaf if they fit it, else their own words."""
-    fits = F.forall(F.zip_with("words", "fixed", lambda w, f: f.isNull() | (w == f)), lambda same: same)
-    chosen = F.when(F.col("fixed").isNotNull() & fits, F.xxhash64("leaf", "fixed")).otherwise(F.xxhash64("words"))
-    return lines.join(templates, "leaf", "left").select("text_key", "content", "doc_id", "number", chosen.alias("template"))
+
+def find_templates(forms: DataFrame, min_docs: int, folder: str) -> DataFrame:
+    """(form, template) of every form (form, leaf, words, lines) that may be boilerplate.
+
+    Each round takes the forms that fit their group's template.  The rest stays together if
+    most have gone, else it is split, so groups shrink by a share in every round.
+    """
+    spark = forms.sparkSession
+    rest = forms.withColumnRenamed("leaf", "group")
+    found = []
+    while True:
+        path = f"{folder}/round-{len(found)}"
+        rest = stored(common_groups(rest, min_docs), f"{path}/forms")
+        if rest.isEmpty():
+            break
+        templates = stored(group_templates(rest), f"{path}/templates")
+        same = F.size(F.filter(F.zip_with("words", "fixed", lambda w, f: w == f), lambda same: same))
+        fits = F.col("enough") & (same >= F.size(fixed_words(F.col("fixed"))) * ALIKE)
+        placed = stored(rest.join(templates, "group").select(*rest.columns, "split", fits.alias("fits")), f"{path}/placed")
+        found.append(placed.where("fits").select("form", F.xxhash64("group", F.lit(len(found))).alias("template")))
+        taken = stored(placed.groupBy("group").agg(F.avg(F.col("fits").cast("int")).alias("taken")), f"{path}/taken")
+        part = F.when(F.col("taken") < 0.5, F.get("words", F.col("split")))
+        rest = placed.where("not fits").join(taken, "group").withColumn("group", F.xxhash64("group", F.lit(len(found)), part))
+        rest = rest.select("form", "group", "words", "lines")
+    result = spark.createDataFrame([], "form long, template long")
+    for part in found:
+        result = result.union(part)
+    return result
 
 
 def boilerplate_lines(docs: DataFrame, min_docs: int) -> DataFrame:
@@ -80,8 +121,12 @@ def boilerplate_lines(docs: DataFrame, min_docs: int) -> DataFrame:
     folder = new_work_dir(docs.sparkSession, "line-templates")
     leaves = stored(common_leaves(lines, min_docs), f"{folder}/leaves")
     lines = lines.join(leaves, "leaf", "left_semi").withColumn("words", template_words(F.col("line")))
-    lines = materialize(lines.where(F.size("words") > 0).drop("line"))
-    placed = with_template(lines, stored(leaf_templates(lines), f"{folder}/templates"))
+    lines = lines.where(F.size("words") > 0).withColumn("form", F.xxhash64("leaf", "words"))
+    lines = materialize(lines.drop("line"))
+    # Equal lines are counted before they are taken apart, so a frequent line has one vote.
+    forms = lines.groupBy("form", "leaf", "words").agg(F.count("*").alias("lines"))
+    templates = stored(find_templates(forms, min_docs, folder), f"{folder}/templates")
+    placed = lines.drop("words").join(templates, "form")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
     holders = placed.groupBy("template", "content").agg(first.alias("first"))
     recurring = holders.groupBy("template").agg(F.count("*").alias("docs"), F.min("first")["text_key"].alias("first"))

@@ -25,6 +25,15 @@ def test_unrelated_lines_of_a_leaf_stay(spark):
     assert cleaned(spark.createDataFrame(docs, "doc_id long, text string"), 3) == dict(docs)
 
 
+def test_fields_with_a_frequent_value(spark):
+    """Two notices of one leaf; each has a frequent name and rare ones.  Names are made up for the test."""
+    names = ["ann"] * 8 + "bob cy dee eve fay gus".split()
+    ends = ["wrote this page and keeps it up to date", "may be asked by mail about the next meeting"]
+    docs = [(20 * k + i, f"own {k} {i}\nThe member called {name} {end}") for k, end in enumerate(ends) for i, name in enumerate(names)]
+    got = cleaned(spark.createDataFrame(docs, "doc_id long, text string"), 10)
+    assert [i for i, text in got.items() if "member" in text] == [0, 20]
+
+
 def test_copies_stay_whole(spark):
     docs = [(i, "a text that was copied\nwith all of its lines") for i in range(12)]
     assert cleaned(spark.createDataFrame(docs, "doc_id long, text string"), 10) == dict(docs)
