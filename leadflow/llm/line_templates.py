@@ -7,6 +7,7 @@ different lines of a leaf vote word by word: where most agree the word belongs t
 template, where they don't the place is a variable field.  Lines that share most of the
 template's words belong to it; the others vote again among themselves.  A leaf without such
 a template is split by the words of one place, until each part has one or is too rare.
+Lines that are mostly numbers, such as table rows, are compared by their exact words.
 
 A template that occurs in ``min_docs`` different texts or more is boilerplate; copies of a
 text count once, so a copied document does not turn its own lines into boilerplate.  The
@@ -29,6 +30,9 @@ AGREEING = 0.5
 FIXED = 0.6
 #: A line belongs to a template if it has this share of the template's fixed words.
 ALIKE = 0.8
+#: Lines with fewer words that have letters, or a smaller share of them, are data rather than text.
+REAL_WORDS = 2
+REAL_SHARE = 0.5
 VARIABLE = "<*>"
 
 
@@ -56,6 +60,17 @@ def common_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
     return holders.where(F.col("count") >= min_docs).select("leaf")
 
 
+def real_words(words: Column) -> Column:
+    """The words that have letters, without variable fields."""
+    return F.filter(words, lambda w: w.rlike(r"\p{L}"))
+
+
+def is_text(words: Column) -> Column:
+    """Whether a line or template has enough real words to be told from data."""
+    real = F.size(real_words(words))
+    return (real >= REAL_WORDS) & (real >= F.size(words) * REAL_SHARE)
+
+
 def common_groups(forms: DataFrame, min_docs: int) -> DataFrame:
     """The forms of groups with enough lines to hold boilerplate."""
     groups = forms.groupBy("group").agg(F.sum("lines").alias("all_lines")).where(F.col("all_lines") >= min_docs)
@@ -79,11 +94,9 @@ def group_templates(forms: DataFrame) -> DataFrame:
     places = best.select("group", "place", word.alias("word"), order.alias("order"))
     fixed = F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda p: p["word"])
     templates = places.groupBy("group").agg(fixed.alias("fixed"), F.min("order")["place"].alias("split"))
-    return templates.withColumn("enough", F.size(fixed_words(F.col("fixed"))) >= F.size("fixed") * FIXED)
-
-
-def fixed_words(template: Column) -> Column:
-    return F.filter(template, lambda w: w.isNotNull())
+    real = F.size(real_words(F.col("fixed")))
+    fields = F.size(F.filter("fixed", lambda w: w.isNull()))
+    return templates.withColumn("enough", is_text(F.col("fixed")) & (real >= (real + fields) * FIXED))
 
 
 def find_templates(forms: DataFrame, min_docs: int, folder: str) -> DataFrame:
@@ -101,8 +114,8 @@ def find_templates(forms: DataFrame, min_docs: int, folder: str) -> DataFrame:
         if rest.isEmpty():
             break
         templates = stored(group_templates(rest), f"{path}/templates")
-        same = F.size(F.filter(F.zip_with("words", "fixed", lambda w, f: w == f), lambda same: same))
-        fits = F.col("enough") & (same >= F.size(fixed_words(F.col("fixed"))) * ALIKE)
+        same = F.size(real_words(F.zip_with("words", "fixed", lambda w, f: F.when(w == f, w))))
+        fits = F.col("enough") & (same >= F.size(real_words(F.col("fixed"))) * ALIKE)
         placed = stored(rest.join(templates, "group").select(*rest.columns, "split", fits.alias("fits")), f"{path}/placed")
         found.append(placed.where("fits").select("form", F.xxhash64("group", F.lit(len(found))).alias("template")))
         taken = stored(placed.groupBy("group").agg(F.avg(F.col("fits").cast("int")).alias("taken")), f"{path}/taken")
@@ -121,12 +134,16 @@ def boilerplate_lines(docs: DataFrame, min_docs: int) -> DataFrame:
     folder = new_work_dir(docs.sparkSession, "line-templates")
     leaves = stored(common_leaves(lines, min_docs), f"{folder}/leaves")
     lines = lines.join(leaves, "leaf", "left_semi").withColumn("words", template_words(F.col("line")))
-    lines = lines.where(F.size("words") > 0).withColumn("form", F.xxhash64("leaf", "words"))
+    lines = lines.where(F.size("words") > 0).withColumn("is_text", is_text(F.col("words")))
+    exact = F.xxhash64(F.split("line", r"\s+"))
+    lines = lines.withColumn("form", F.when(F.col("is_text"), F.xxhash64("leaf", "words")).otherwise(exact))
     lines = materialize(lines.drop("line"))
     # Equal lines are counted before they are taken apart, so a frequent line has one vote.
-    forms = lines.groupBy("form", "leaf", "words").agg(F.count("*").alias("lines"))
+    forms = lines.where("is_text").groupBy("form", "leaf", "words").agg(F.count("*").alias("lines"))
     templates = stored(find_templates(forms, min_docs, folder), f"{folder}/templates")
-    placed = lines.drop("words").join(templates, "form")
+    lines = lines.drop("words")
+    data = lines.where("not is_text").withColumn("template", F.col("form"))
+    placed = lines.where("is_text").join(templates, "form").unionByName(data)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
     holders = placed.groupBy("template", "content").agg(first.alias("first"))
     recurring = holders.groupBy("template").agg(F.count("*").alias("docs"), F.min("first")["text_key"].alias("first"))

@@ -34,6 +34,12 @@ def test_fields_with_a_frequent_value(spark):
     assert [i for i, text in got.items() if "member" in text] == [0, 20]
 
 
+def test_numbers_are_not_a_template(spark):
+    docs = [(i, f"table {'abcdefghijkl'[i]}\n{i} {i + 3} {i * 7}\n| {i} | {i + 5} |\nTotal {i * 9}\n0 0 0") for i in range(12)]
+    got = cleaned(spark.createDataFrame(docs, "doc_id long, text string"), 10)
+    assert got == {i: text if i == 0 else text.removesuffix("\n0 0 0") for i, text in docs}
+
+
 def test_copies_stay_whole(spark):
     docs = [(i, "a text that was copied\nwith all of its lines") for i in range(12)]
     assert cleaned(spark.createDataFrame(docs, "doc_id long, text string"), 10) == dict(docs)
