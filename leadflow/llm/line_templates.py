@@ -9,8 +9,8 @@ template's words belong to it; the others vote again among themselves.  A leaf w
 a template is split by the words of one place, until each part has one or is too rare.
 Lines that are mostly numbers, such as table rows, are compared by their exact words.
 
-A template that occurs in ``min_docs`` different texts or more is boilerplate; copies of a
-text count once, so a copied document does not turn its own lines into boilerplate.  The
+A template that occurs in ``min_docs`` different texts or more is boilerplate, and one of
+``LONG_WORDS`` words or more already in ``LONG_MIN_DOCS``; copies of a text count once, so a copied document does not turn its own lines into boilerplate.  The
 lines are dropped from all documents but the first, so no content is lost altogether.
 """
 
@@ -23,6 +23,9 @@ from leadflow.llm.common import read_texts, stored
 from leadflow.session import materialize, new_work_dir
 
 MIN_DOCS = 10
+#: Passages of so many words don't recur by chance; two texts that share one are enough.
+LONG_WORDS = 50
+LONG_MIN_DOCS = 2
 LEADING_WORDS = 3
 #: A word belongs to a template if more than this share of the voting lines has it.
 AGREEING = 0.5
@@ -42,22 +45,24 @@ def template_words(line: Column) -> Column:
     return F.filter(F.split(masked, r"\s+"), lambda w: w != "")
 
 
-def numbered_lines(docs: DataFrame) -> DataFrame:
-    """(text_key, content, doc_id, number, line, leaf) of every line that has words.
+def numbered_lines(docs: DataFrame, min_docs: int) -> DataFrame:
+    """(text_key, content, doc_id, number, line, leaf, needed) of every line that has words.
 
     The leaf comes from the blanks of a line and its leading words, without splitting the rest.
+    ``needed`` is the number of texts that make a line of this length boilerplate.
     """
     lines = docs.select("text_key", "content", "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.withColumn("line", F.trim("line")).where("line <> ''")
     blanks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     leading = template_words(F.substring_index("line", " ", LEADING_WORDS))
-    return lines.withColumn("leaf", F.xxhash64(blanks, leading))
+    needed = F.when(blanks + 1 >= LONG_WORDS, min(min_docs, LONG_MIN_DOCS)).otherwise(min_docs)
+    return lines.withColumns({"leaf": F.xxhash64(blanks, leading), "needed": needed})
 
 
-def common_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
-    """Leaves whose lines come from at least ``min_docs`` different texts; others can't hold boilerplate."""
-    holders = lines.select("leaf", "content").distinct().groupBy("leaf").count()
-    return holders.where(F.col("count") >= min_docs).select("leaf")
+def common_leaves(lines: DataFrame) -> DataFrame:
+    """Leaves whose lines come from as many different texts as they need; others can't hold boilerplate."""
+    holders = lines.select("leaf", "needed", "content").distinct().groupBy("leaf", "needed").count()
+    return holders.where("count >= needed").select("leaf")
 
 
 def real_words(words: Column) -> Column:
@@ -71,9 +76,9 @@ def is_text(words: Column) -> Column:
     return (real >= REAL_WORDS) & (real >= F.size(words) * REAL_SHARE)
 
 
-def common_groups(forms: DataFrame, min_docs: int) -> DataFrame:
+def common_groups(forms: DataFrame) -> DataFrame:
     """The forms of groups with enough lines to hold boilerplate."""
-    groups = forms.groupBy("group").agg(F.sum("lines").alias("all_lines")).where(F.col("all_lines") >= min_docs)
+    groups = forms.groupBy("group", "needed").agg(F.sum("lines").alias("all_lines")).where("all_lines >= needed")
     return forms.join(groups.select("group"), "group", "left_semi")
 
 
@@ -99,8 +104,8 @@ def group_templates(forms: DataFrame) -> DataFrame:
     return templates.withColumn("enough", is_text(F.col("fixed")) & (real >= (real + fields) * FIXED))
 
 
-def find_templates(forms: DataFrame, min_docs: int, folder: str) -> DataFrame:
-    """(form, template) of every form (form, leaf, words, lines) that may be boilerplate.
+def find_templates(forms: DataFrame, folder: str) -> DataFrame:
+    """(form, template) of every form (form, leaf, needed, words, lines) that may be boilerplate.
 
     Each round takes the forms that fit their group's template.  The rest stays together if
     most have gone, else it is split, so groups shrink by a share in every round.
@@ -110,7 +115,7 @@ def find_templates(forms: DataFrame, min_docs: int, folder: str) -> DataFrame:
     found = []
     while True:
         path = f"{folder}/round-{len(found)}"
-        rest = stored(common_groups(rest, min_docs), f"{path}/forms")
+        rest = stored(common_groups(rest), f"{path}/forms")
         if rest.isEmpty():
             break
         templates = stored(group_templates(rest), f"{path}/templates")
@@ -121,7 +126,7 @@ def find_templates(forms: DataFrame, min_docs: int, folder: str) -> DataFrame:
         taken = stored(placed.groupBy("group").agg(F.avg(F.col("fits").cast("int")).alias("taken")), f"{path}/taken")
         part = F.when(F.col("taken") < 0.5, F.get("words", F.col("split")))
         rest = placed.where("not fits").join(taken, "group").withColumn("group", F.xxhash64("group", F.lit(len(found)), part))
-        rest = rest.select("form", "group", "words", "lines")
+        rest = rest.select("form", "group", "needed", "words", "lines")
     result = spark.createDataFrame([], "form long, template long")
     for part in found:
         result = result.union(part)
@@ -130,24 +135,24 @@ def find_templates(forms: DataFrame, min_docs: int, folder: str) -> DataFrame:
 
 def boilerplate_lines(docs: DataFrame, min_docs: int) -> DataFrame:
     """(text_key, dropped): the numbers of the lines to drop from each text, sorted."""
-    lines = numbered_lines(docs)
+    lines = numbered_lines(docs, min_docs)
     folder = new_work_dir(docs.sparkSession, "line-templates")
-    leaves = stored(common_leaves(lines, min_docs), f"{folder}/leaves")
+    leaves = stored(common_leaves(lines), f"{folder}/leaves")
     lines = lines.join(leaves, "leaf", "left_semi").withColumn("words", template_words(F.col("line")))
     lines = lines.where(F.size("words") > 0).withColumn("is_text", is_text(F.col("words")))
     exact = F.xxhash64(F.split("line", r"\s+"))
     lines = lines.withColumn("form", F.when(F.col("is_text"), F.xxhash64("leaf", "words")).otherwise(exact))
     lines = materialize(lines.drop("line"))
     # Equal lines are counted before they are taken apart, so a frequent line has one vote.
-    forms = lines.where("is_text").groupBy("form", "leaf", "words").agg(F.count("*").alias("lines"))
-    templates = stored(find_templates(forms, min_docs, folder), f"{folder}/templates")
+    forms = lines.where("is_text").groupBy("form", "leaf", "needed", "words").agg(F.count("*").alias("lines"))
+    templates = stored(find_templates(forms, folder), f"{folder}/templates")
     lines = lines.drop("words")
     data = lines.where("not is_text").withColumn("template", F.col("form"))
     placed = lines.where("is_text").join(templates, "form").unionByName(data)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
-    holders = placed.groupBy("template", "content").agg(first.alias("first"))
-    recurring = holders.groupBy("template").agg(F.count("*").alias("docs"), F.min("first")["text_key"].alias("first"))
-    recurring = stored(recurring.where(F.col("docs") >= min_docs), f"{folder}/recurring")
+    holders = placed.groupBy("template", "needed", "content").agg(first.alias("first"))
+    recurring = holders.groupBy("template", "needed").agg(F.count("*").alias("docs"), F.min("first")["text_key"].alias("first"))
+    recurring = stored(recurring.where("docs >= needed").drop("needed"), f"{folder}/recurring")
     dropped = placed.join(recurring, "template").where(F.col("text_key") != F.col("first"))
     return dropped.groupBy("text_key").agg(F.array_sort(F.collect_set("number")).alias("dropped"))
 

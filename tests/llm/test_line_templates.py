@@ -40,6 +40,13 @@ def test_numbers_are_not_a_template(spark):
     assert got == {i: text if i == 0 else text.removesuffix("\n0 0 0") for i, text in docs}
 
 
+def test_long_passages_of_two_documents(spark):
+    passage = " ".join(f"{a}{b}" for a in "abcdef" for b in "klmnopqrs")
+    docs = [(i, f"{start}\n{passage}\na short line of both") for i, start in enumerate(["one text", "another text"])]
+    got = cleaned(spark.createDataFrame(docs, "doc_id long, text string"), 10)
+    assert got == {0: docs[0][1], 1: "another text\na short line of both"}
+
+
 def test_copies_stay_whole(spark):
     docs = [(i, "a text that was copied\nwith all of its lines") for i in range(12)]
     assert cleaned(spark.createDataFrame(docs, "doc_id long, text string"), 10) == dict(docs)
