@@ -52,7 +52,12 @@ def numbered_lines(docs: DataFrame, min_docs: int) -> DataFrame:
     ``needed`` is the number of texts that make a line of this length boilerplate.
     """
     lines = docs.select("text_key", "content", "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.withColumn("line", F.trim("line")).where("line <> ''")
+    # Few lines have other space than single blanks, and looking for it is cheap.
+    spaced = F.lit(False)
+    for space in ("  ", "\t", "\r", "\f", "\v"):
+        spaced |= F.contains("line", F.lit(space))
+    line = F.when(spaced, F.regexp_replace("line", r"\s+", " ")).otherwise(F.col("line"))
+    lines = lines.withColumn("line", F.trim(line)).where("line <> ''")
     blanks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     leading = template_words(F.substring_index("line", " ", LEADING_WORDS))
     needed = F.when(blanks + 1 >= LONG_WORDS, min(min_docs, LONG_MIN_DOCS)).otherwise(min_docs)

@@ -47,6 +47,13 @@ def test_long_passages_of_two_documents(spark):
     assert got == {0: docs[0][1], 1: "another text\na short line of both"}
 
 
+def test_spacing_does_not_matter(spark):
+    spaces = [" ", "  ", "\t"]
+    docs = [(i, f"own {'abcdefghijkl'[i]}\nAll{spaces[i % 3]}rights of this{spaces[i % 3]}page are reserved") for i in range(12)]
+    got = cleaned(spark.createDataFrame(docs, "doc_id long, text string"), 10)
+    assert [i for i, text in got.items() if "rights" in text] == [0]
+
+
 def test_copies_stay_whole(spark):
     docs = [(i, "a text that was copied\nwith all of its lines") for i in range(12)]
     assert cleaned(spark.createDataFrame(docs, "doc_id long, text string"), 10) == dict(docs)
