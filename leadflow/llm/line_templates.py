@@ -144,9 +144,9 @@ def boilerplate_lines(docs: DataFrame, min_docs: int) -> DataFrame:
     folder = new_work_dir(docs.sparkSession, "line-templates")
     leaves = stored(common_leaves(lines), f"{folder}/leaves")
     lines = lines.join(leaves, "leaf", "left_semi").withColumn("words", template_words(F.col("line")))
-    lines = lines.where(F.size("words") > 0).withColumn("is_text", is_text(F.col("words")))
-    exact = F.xxhash64(F.split("line", r"\s+"))
-    lines = lines.withColumn("form", F.when(F.col("is_text"), F.xxhash64("leaf", "words")).otherwise(exact))
+    lines = lines.withColumn("is_text", is_text(F.col("words")))
+    form = F.when(F.col("is_text"), F.xxhash64("leaf", "words")).otherwise(F.xxhash64("line"))
+    lines = lines.withColumn("form", form)
     lines = materialize(lines.drop("line"))
     # Equal lines are counted before they are taken apart, so a frequent line has one vote.
     forms = lines.where("is_text").groupBy("form", "leaf", "needed", "words").agg(F.count("*").alias("lines"))
