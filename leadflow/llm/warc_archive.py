@@ -108,9 +108,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Archive every page, read the archive back, and report each page's record."""
+    """Archive every page, rebuild each page's record from the archive, and report it with its digest."""
     folder = folder or new_work_dir(spark, "web-archive")
     write_archive(read_texts(spark, tables_dir, "pages"), folder)
     return read_archive(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", F.sha2("record", 256).alias("record_sha256")
     )

@@ -1,6 +1,6 @@
 import hashlib
 
-from leadflow.llm.warc_archive import read_archive, write_archive
+from leadflow.llm.warc_archive import archive_pages, read_archive, write_archive
 
 LONG = "<p>" + "é" * 100
 
@@ -33,3 +33,12 @@ def test_round_trip(spark, out_dir):
 def test_no_pages(spark, out_dir):
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), out_dir + "/archive")
     assert read_archive(spark, out_dir + "/archive").count() == 0
+
+
+def test_records_are_rebuilt(spark, out_dir):
+    pages = [(1, "http://a.example/1", LONG), (2, "http://a.example/2", LONG), (3, "http://a.example/3", "short")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(out_dir + "/pages.parquet")
+    found = {r.page_id: r.record_sha256 for r in archive_pages(spark, out_dir, out_dir + "/archive").collect()}
+    headers = {r.page_id: r.header for r in spark.read.parquet(out_dir + "/archive/headers").collect()}
+    blocks = {1: LONG, 2: "", 3: "short"}
+    assert found == {i: hashlib.sha256(f"{headers[i]}{blocks[i]}\r\n\r\n".encode()).hexdigest() for i in blocks}
