@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from leadflow.sources.tables import read_table
 
@@ -35,6 +38,23 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+#: Rows that ``map_rows`` returns at once.
+ROWS_OUT = 1024
+
+
+def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: StructType) -> DataFrame:
+    """Apply a function to the rows of each partition, in their order; it reads and returns tuples."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out_schema = to_arrow_schema(schema)
+        found = function(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        while rows := list(islice(found, ROWS_OUT)):
+            columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), out_schema)]
+            yield pa.RecordBatch.from_arrays(columns, schema=out_schema)
+
+    return df.mapInArrow(run, schema)
+
+
 def text_values(column: pa.Array) -> Iterator[str]:
     """The texts of an Arrow column one at a time, null as the empty text."""
     for value in column:
