@@ -59,6 +59,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute a result once by writing it under the checkpoint folder and reading it again.
+
+    Unlike a checkpoint, the table has its real size afterwards.  Loops that join their own
+    results need that: size estimates multiply with every join, until planning never ends.
+    """
+    path = f"{new_work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def keep_on_disk(df: DataFrame) -> DataFrame:
     """Persist a result that several later steps (or the caller) read.
 
