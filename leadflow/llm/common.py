@@ -75,6 +75,14 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
 MAX_BROADCAST_ROWS = 500_000
 
 
+def sent_if_small(stored_keys: DataFrame) -> DataFrame:
+    """A stored table of keys, marked to be sent to all tasks if it has few rows.
+
+    That saves moving the texts it is joined with; with more rows Spark chooses.
+    """
+    return F.broadcast(stored_keys) if stored_keys.count() <= MAX_BROADCAST_ROWS else stored_keys
+
+
 def driver_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A table of rows planned on the driver, broadcast in joins if it has few rows."""
     table = spark.createDataFrame(rows, schema)

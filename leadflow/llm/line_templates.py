@@ -10,8 +10,9 @@ a template is split by the words of one place, until each part has one or is too
 Lines that are mostly numbers, such as table rows, are compared by their exact words.
 
 A template that occurs in ``min_docs`` different texts or more is boilerplate, and one of
-``LONG_WORDS`` words or more already in ``LONG_MIN_DOCS``; copies of a text count once, so a copied document does not turn its own lines into boilerplate.  The
-lines are dropped from all documents but the first, so no content is lost altogether.
+``LONG_WORDS`` words or more already in ``long_min_docs``; copies of a text count once, so a copied document does not turn its own
+lines into boilerplate.  The lines are dropped from all documents but the first, so no content
+is lost altogether.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import read_texts, stored
-from leadflow.session import materialize, new_work_dir
+from leadflow.llm.common import read_texts, sent_if_small, stored
+from leadflow.session import new_work_dir
 
 MIN_DOCS = 10
 #: Passages of so many words don't recur by chance; two texts that share one are enough.
@@ -45,7 +46,7 @@ def template_words(line: Column) -> Column:
     return F.filter(F.split(masked, r"\s+"), lambda w: w != "")
 
 
-def numbered_lines(docs: DataFrame, min_docs: int) -> DataFrame:
+def numbered_lines(docs: DataFrame, min_docs: int, long_min_docs: int) -> DataFrame:
     """(text_key, content, doc_id, number, line, leaf, needed) of every line that has words.
 
     The leaf comes from the blanks of a line and its leading words, without splitting the rest.
@@ -60,7 +61,7 @@ def numbered_lines(docs: DataFrame, min_docs: int) -> DataFrame:
     lines = lines.withColumn("line", F.trim(line)).where("line <> ''")
     blanks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     leading = template_words(F.substring_index("line", " ", LEADING_WORDS))
-    needed = F.when(blanks + 1 >= LONG_WORDS, min(min_docs, LONG_MIN_DOCS)).otherwise(min_docs)
+    needed = F.when(blanks + 1 >= LONG_WORDS, min(min_docs, long_min_docs)).otherwise(min_docs)
     return lines.withColumns({"leaf": F.xxhash64(blanks, leading), "needed": needed})
 
 
@@ -138,16 +139,16 @@ def find_templates(forms: DataFrame, folder: str) -> DataFrame:
     return result
 
 
-def boilerplate_lines(docs: DataFrame, min_docs: int) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, min_docs: int, long_min_docs: int) -> DataFrame:
     """(text_key, dropped): the numbers of the lines to drop from each text, sorted."""
-    lines = numbered_lines(docs, min_docs)
+    lines = numbered_lines(docs, min_docs, long_min_docs)
     folder = new_work_dir(docs.sparkSession, "line-templates")
-    leaves = stored(common_leaves(lines), f"{folder}/leaves")
+    leaves = sent_if_small(stored(common_leaves(lines), f"{folder}/leaves"))
     lines = lines.join(leaves, "leaf", "left_semi").withColumn("words", template_words(F.col("line")))
     lines = lines.withColumn("is_text", is_text(F.col("words")))
     form = F.when(F.col("is_text"), F.xxhash64("leaf", "words")).otherwise(F.xxhash64("line"))
     lines = lines.withColumn("form", form)
-    lines = materialize(lines.drop("line"))
+    lines = stored(lines.drop("line"), f"{folder}/lines")
     # Equal lines are counted before they are taken apart, so a frequent line has one vote.
     forms = lines.where("is_text").groupBy("form", "leaf", "needed", "words").agg(F.count("*").alias("lines"))
     templates = stored(find_templates(forms, folder), f"{folder}/templates")
@@ -172,8 +173,12 @@ def without_lines(text: Column, dropped: Column) -> Column:
     return F.array_join(F.transform(kept, lambda x: x["line"]), "\n")
 
 
-def drop_boilerplate(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """``docs`` with boilerplate lines taken out of ``text``, and ``n_dropped`` added.
+def drop_boilerplate(
+    docs: DataFrame, min_docs: int = MIN_DOCS, long_min_docs: int = LONG_MIN_DOCS, count_column: str | None = "n_dropped"
+) -> DataFrame:
+    """``docs`` with boilerplate lines taken out of ``text``; ``count_column`` gets their number.
+
+    Without a ``count_column`` the columns are those of ``docs``; one that exists is replaced.
 
     Every row stays, also where no line is left; a null text stays null.  Texts are counted
     as documents by id and content: rows that repeat both are one document and lose the same
@@ -184,12 +189,13 @@ def drop_boilerplate(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"), F.xxhash64("text").alias("content"))
     keyed = keyed.where("text is not null")
-    found = boilerplate_lines(keyed, min_docs)
+    found = boilerplate_lines(keyed, min_docs, long_min_docs)
     joined = rows.join(found, F.col("row_key") == F.col("text_key"), "left")
     text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(without_lines(F.col("row.text"), F.col("dropped")))
     cleaned = joined.select("row", text.alias("cleaned"), F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"))
     new = {"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast("long")}
-    return cleaned.select(*[new.get(c, F.col("row")[c]).alias(c) for c in columns], "n_dropped")
+    values = {c: new.get(c, F.col("row")[c]) for c in columns} | ({count_column: F.col("n_dropped")} if count_column else {})
+    return cleaned.select(*[value.alias(c) for c, value in values.items()])
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

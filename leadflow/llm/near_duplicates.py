@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import map_batches, read_texts
+from leadflow.llm.common import map_batches, read_texts, sent_if_small, stored
 from leadflow.llm.components import connected_components
 from leadflow.llm.text_arrays import LOWER, MIX, TextSlice, find_words, mixed, text_slices
 from leadflow.session import materialize, new_work_dir
@@ -273,14 +273,17 @@ def keep_first_of_group(docs: DataFrame, whole: DataFrame | None = None) -> Data
     """One document of each near-duplicate group, with its columns unchanged.
 
     ``whole`` has the texts (doc_id, text) to compare if those of ``docs`` are cut: documents
-    that were alike may have lost different parts.  Ids that it lacks are compared as they are.
+    that were alike may have lost different parts.  Documents that it lacks stay, and so do
+    rows without an id.  Rows that repeat an id stay or go together.
     """
+    folder = new_work_dir(docs.sparkSession, "kept-documents")
     texts = docs.select("doc_id", "text")
     if whole is not None:
-        ids = docs.select(F.col("doc_id").alias("id")).distinct()
+        ids = sent_if_small(stored(docs.select(F.col("doc_id").alias("id")).distinct(), f"{folder}/ids"))
         found = whole.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
-        known = whole.select(F.col("doc_id").alias("id")).distinct()
-        texts = found.union(texts.join(known, F.col("doc_id") == F.col("id"), "left_anti"))
-    groups = group_near_duplicates(texts).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = groups.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+        texts = stored(found, f"{folder}/whole")
+    groups = group_near_duplicates(texts).where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("gone"))
+    gone = groups.agg(F.min(F.col("doc_id") != F.col("component_id")).alias("follows")).where("follows").select("gone")
+    gone = sent_if_small(stored(gone, f"{folder}/gone"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("row_id"), F.struct(*docs.columns).alias("row"))
+    return rows.join(gone, F.col("row_id") == F.col("gone"), "left_anti").select("row.*")

@@ -156,5 +156,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score at least ``threshold``, with their columns unchanged."""
-    columns = docs.columns
-    return score_quality(docs, learn(docs, labels)).where(F.col("quality_score") >= threshold).select(*columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return score_quality(rows, learn(docs, labels)).where(F.col("quality_score") >= threshold).select("row.*")

@@ -44,3 +44,21 @@ def test_one_document_of_a_group_of_copies_is_left(spark, tmp_path):
     for stage in (drop_boilerplate_lines, drop_near_duplicates):
         left = stage(spark, left, str(tmp_path))
     assert {r.doc_id: r.text for r in left.collect()} == {0: docs[0][1], 20: docs[-1][1]}
+
+
+def test_columns_with_names_that_stages_use_stay(spark, folder):
+    from corpus_pipeline import STAGES
+
+    names = ["n_dropped", "kept_id", "quality_score", "row", "gone"]
+    docs = read_table(spark, folder, "documents").selectExpr("*", *[f"concat('{name}', doc_id) AS {name}" for name in names])
+    for _, stage in STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        assert all(r[name] == f"{name}{r.doc_id}" for r in kept.collect() for name in names)
+
+
+def test_long_chains_of_links(spark):
+    from leadflow.llm.components import connected_components
+
+    edges = spark.range(3000).selectExpr("id AS a", "id + 1 AS b")
+    assert connected_components(edges).groupBy("component").count().collect() == [(0, 3001)]
