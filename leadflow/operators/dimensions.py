@@ -72,14 +72,20 @@ def latest_nonempty(items: DataFrame, payloads: DataFrame) -> DataFrame:
     return items.join(chosen, "snapshot_id", "left_semi")
 
 
+def first_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key: of several, the lowest in the other columns' order."""
+    rest = [c for c in rows.columns if c not in key]
+    return rows.groupBy(*key).agg(F.min(F.struct(*rest)).alias("row")).select(*[c if c in key else f"row.{c}" for c in rows.columns])
+
+
 def status_dimension(items: DataFrame) -> DataFrame:
     out = items.withColumn("sort", F.coalesce("sort", F.lit(0)))
-    return out.select(*STATUS_DIM_COLUMNS).dropDuplicates(["client_id", "pipeline_id", "status_id"])
+    return first_per_key(out.select(*STATUS_DIM_COLUMNS), ["client_id", "pipeline_id", "status_id"])
 
 
 def reason_dimension(items: DataFrame) -> DataFrame:
     out = items.withColumn("sort", F.coalesce("sort", F.lit(0)))
-    return out.select(*REASON_DIM_COLUMNS).dropDuplicates(["client_id", "loss_reason_id"])
+    return first_per_key(out.select(*REASON_DIM_COLUMNS), ["client_id", "loss_reason_id"])
 
 
 def response_order(payloads: DataFrame, entity: str) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.config import ENTITY_REASONS, ENTITY_STATUSES
 from leadflow.operators import dimensions as D
 from leadflow.operators.quality import assert_single_tenant
 from leadflow.plans.reports import current_leads
-from leadflow.session import new_work_dir, use_utc
+from leadflow.session import materialize, new_work_dir, use_utc
 from leadflow.sinks.tables import overwrite_partitions
 from leadflow.sources.tables import read_table
 
@@ -112,8 +112,7 @@ def refresh_dimensions(
 ) -> DataFrame:
     """Refresh loss reasons, then statuses, for every tenant; one outcome row per tenant.
 
-    The outcome of each tenant and dictionary is also appended to a sync-state
-    log: success time for a replace, an error for a refused (empty) response.
+    The outcome of every response that is new is also appended to the sync-state log.
     """
     use_utc(spark)
     out_dir = out_dir or new_work_dir(spark, "dimensions")
@@ -141,21 +140,50 @@ def refresh_dimensions(
             F.coalesce("statuses_action", F.lit("none")).alias("statuses_action"),
         )
     ).persist()
-    state = out.select(
-        "client_id", F.lit(ENTITY_REASONS).alias("entity"), F.col("reasons_action").alias("action")
-    ).unionByName(out.select("client_id", F.lit(ENTITY_STATUSES).alias("entity"), F.col("statuses_action").alias("action")))
-    state = state.where(F.col("action") != "none").select(
-        "client_id",
-        "entity",
-        F.lit(None).cast("timestamp").alias("watermark_updated_at"),
-        F.when(F.col("action") == "replace", run_ts).alias("last_success_at"),
-        F.when(F.col("action") == "refused", F.lit("empty dictionary response")).alias("last_error"),
-        run_ts.alias("recorded_at"),
-    )
-    state.write.mode("append").parquet(f"{out_dir}/sync_state_log")
+    log_refreshes(spark, tables_dir, out_dir, run_ts, tenant_ids)
     return out
 
 
+def refresh_outcomes(payloads: DataFrame, items: DataFrame, entity: str) -> DataFrame:
+    """One row per response of a known tenant: its rows, and whether it replaces the dictionary."""
+    counts = items.groupBy("snapshot_id").agg(F.count("*").alias("rows"))
+    rows = F.coalesce("rows", F.lit(0))
+    return payloads.where("tenant_id IS NOT NULL").select("tenant_id", "snapshot_id", "landed_at").join(counts, "snapshot_id", "left").select(
+        F.col("tenant_id").alias("client_id"), F.lit(entity).alias("entity"), "snapshot_id",
+        F.col("landed_at").alias("refreshed_at"), F.when(rows > 0, "replace").otherwise("refused").alias("action"), rows.alias("rows"),
+        F.when(rows == 0, "empty dictionary response").alias("last_error"))
+
+
+def log_refreshes(
+    spark: SparkSession, tables_dir: str, out_dir: str, recorded_at: Column, tenant_ids: DataFrame | None = None
+) -> str:
+    """Append the outcome of every response that the sync-state log in ``out_dir`` lacks; returns the log's path."""
+    reasons = _payloads(spark, tables_dir, "reason_payloads", tenant_ids)
+    statuses = _payloads(spark, tables_dir, "pipeline_payloads", tenant_ids)
+    outcomes = refresh_outcomes(reasons, D.extract_loss_reasons(reasons), ENTITY_REASONS).unionByName(
+        refresh_outcomes(statuses, D.extract_statuses(statuses), ENTITY_STATUSES)).withColumn("recorded_at", recorded_at)
+    path = f"{out_dir}/sync_state_log"
+    outcomes.limit(0).write.mode("append").parquet(path)
+    known = spark.read.schema(outcomes.schema).parquet(path).select("entity", "snapshot_id")
+    new = materialize(outcomes.join(known, ["entity", "snapshot_id"], "left_anti").select(*outcomes.columns))
+    new.write.mode("append").parquet(path)
+    return path
+
+
+def dimension_refresh_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every refresh of every tenant's dictionaries over time, with the last success up to then.
+
+    Read from the sync-state log after the landed responses that it lacks have been added, so a
+    second run over the same responses changes nothing.
+    """
+    use_utc(spark)
+    path = log_refreshes(spark, tables_dir, out_dir or new_work_dir(spark, "refresh_history"), F.current_timestamp())
+    so_far = Window.partitionBy("client_id", "entity").orderBy("refreshed_at", "snapshot_id").rowsBetween(Window.unboundedPreceding, 0)
+    success = F.max(F.when(F.col("action") == "replace", F.col("refreshed_at"))).over(so_far)
+    return spark.read.parquet(path).select(
+        "client_id", "entity", "snapshot_id", "refreshed_at", "action", "rows", success.alias("last_success_at"))
+
+
 def dimension_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each dictionary response added, removed or renamed against the tenant's previous one."""
     pp = _payloads(spark, tables_dir, "pipeline_payloads")

@@ -120,10 +120,9 @@ def run_ingest(
     )
     batch.unpersist()
 
-    loaded = written_counts.groupBy("client_id").agg(F.max("max_updated").alias("max_updated")).where(
-        F.col("max_updated").isNotNull()
-    )
-    committed = S.commit_watermarks(state, loaded, loaded_at, full_refresh)
+    # Every tenant with rows succeeded; its watermark moves only if a row has an update time.
+    loaded = written_counts.groupBy("client_id").agg(F.max("max_updated").alias("max_updated"))
+    committed = S.commit_watermarks(state, loaded.where("max_updated IS NOT NULL"), loaded_at, full_refresh)
     failed = flags.where(F.col("refused")).select(F.col("tenant_id").alias("client_id"))
     errors = S.record_errors(state, failed, TENANT_CHECK_ERROR)
 
@@ -327,7 +326,7 @@ def latest_lead_version(spark, tables_dir, out_dir: str | None = None) -> DataFr
     snap = latest_versions(read_table(spark, tables_dir, "lead_facts"))
     path = f"{out_dir or new_work_dir(spark, 'snapshot')}/current_leads"
     snap.write.mode("errorifexists").partitionBy("client_id").parquet(path)
-    return spark.read.parquet(path).select(*[F.col(c).cast(t).alias(c) for c, t in FACT_SCHEMA])
+    return spark.read.schema(snap.schema).parquet(path).select(*[F.col(c).cast(t).alias(c) for c, t in FACT_SCHEMA])
 
 
 def merge_current_leads(spark, tables_dir, loaded_at=None, overlap_minutes=DEFAULT_OVERLAP_MINUTES, out_dir=None) -> DataFrame:
@@ -341,7 +340,7 @@ def merge_current_leads(spark, tables_dir, loaded_at=None, overlap_minutes=DEFAU
     path = f"{out_dir}/current_leads"
     snapshot.write.mode("errorifexists").partitionBy("client_id").parquet(path)
     overwrite_partitions(merged, path, ["client_id"])
-    return spark.read.parquet(path).select(*[F.col(c).cast(t).alias(c) for c, t in FACT_SCHEMA])
+    return spark.read.schema(snapshot.schema).parquet(path).select(*[F.col(c).cast(t).alias(c) for c, t in FACT_SCHEMA])
 
 
 def nightly_sync(
