@@ -53,3 +53,20 @@ def test_truncate_boundary(spark):
     got = [r[0] for r in df.select(S.truncate_error(F.col("e"))).collect()]
     assert len(got[0]) == 10_000 and not got[0].endswith("...")
     assert len(got[1]) == 10_000 and got[1].endswith("...")
+
+
+def test_success_without_update_times_keeps_the_watermark(spark):
+    state = spark.createDataFrame([(1, "leads", WM, None, "old")], STATE)
+    loaded = spark.createDataFrame([(1, None), (2, None)], "client_id bigint, max_updated timestamp")
+    for full_refresh in (False, True):
+        out = S.commit_watermarks(state, loaded, RUN, full_refresh)
+        assert [(leads_row(out, c).watermark_updated_at, leads_row(out, c).last_success_at, leads_row(out, c).last_error) for c in (1, 2)] == [
+            (WM, RUN, None), (None, RUN, None)]
+
+
+def test_snapshot_of_an_empty_log(spark, data_dir, out_dir):
+    from leadflow.plans.ingest import latest_lead_version
+    from leadflow.sources.tables import read_table
+
+    read_table(spark, data_dir, "lead_facts").limit(0).write.parquet(f"{out_dir}/lead_facts.parquet")
+    assert latest_lead_version(spark, out_dir, f"{out_dir}/out").count() == 0
