@@ -12,7 +12,10 @@ as one stretch of text, which keeps the exchange at about three times the text b
 compression.  Stretches that repeat as a whole are settled without looking inside, already
 before the exchange where their copies are near each other.
 
-The number of groups follows from the size of the text, so a group has a few megabytes.
+The number of groups follows from the size of the text, so a group has a few megabytes.  A
+passage that very many documents share would still fill one group with the different texts
+around it.  Such seeds are found in a sample of the documents, and their strings are dealt out
+one by one, each by its own hash.  The sample decides only where strings meet, not what is found.
 """
 
 from __future__ import annotations
@@ -34,6 +37,11 @@ SEED_BYTES = 8
 #: Text bytes per group: of dealt stretches, and of documents being cut.
 GROUP_BYTES = 2 << 20
 SLICE_BYTES = 4 << 20
+#: Strings that are compared at once.
+STRINGS_AT_ONCE = 1 << 17
+#: Share of the documents in which common seeds are looked for, and how many may be found.
+SAMPLE_SHARE = 1 / 32
+MAX_COMMON_SEEDS = 1_000_000
 #: Stands for a null id, which orders after all others.
 NO_ID = np.iinfo("i8").max
 STRETCH = ("i8", "u4", "u4", "u4")  # id, text check, start, length
@@ -78,6 +86,8 @@ def smallest_seeds(data: np.ndarray, min_bytes: int) -> np.ndarray:
 
 def string_hashes(data: np.ndarray, min_bytes: int) -> np.ndarray:
     """For each position a hash of the ``min_bytes`` bytes from there."""
+    if len(data) < min_bytes:
+        return np.zeros(0, "u8")
     hashes, have = mixed(eight_bytes(data)[: len(data) - 7] * MIX), 8
     while have < min_bytes:
         step = min(have, min_bytes - have)
@@ -105,7 +115,7 @@ def stretches(part: TextSlice, min_bytes: int) -> tuple[np.ndarray, ...]:
     return rows[starts], starts, lasts - starts + min_bytes, seeds[starts]
 
 
-def repeats_earlier(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def repeats_earlier(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """Whether a whole stretch repeats one of an earlier document; whether it is needed further.
 
     A stretch of up to twice ``min_bytes`` is known by the hashes of its two ends; longer ones
@@ -113,7 +123,6 @@ def repeats_earlier(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, i
     """
     if not len(starts):
         return np.zeros(0, bool), np.zeros(0, bool)
-    hashes = string_hashes(data, min_bytes)
     whole = mixed(hashes[starts] * FOLD + hashes[starts + lengths - min_bytes]) + lengths.astype("u8")
     order = np.lexsort((ids, whole))
     first = np.ones(len(order), bool)
@@ -148,10 +157,31 @@ def string_positions(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray
     return np.arange(len(runs)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[runs], runs
 
 
-def inner_repeats(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def found_earlier(data: np.ndarray, at: np.ndarray, hashes: np.ndarray, ids: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Whether the string at each position also occurs with a smaller id.
+
+    Strings are compared in slices of the hash range, so that few are held at once.
+    """
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    found = np.zeros(len(at), bool)
+    windows = np.lib.stride_tricks.sliding_window_view(data, min_bytes)
+    start = 0
+    while start < len(order):
+        end = min(start + STRINGS_AT_ONCE, len(order))
+        end = int(np.searchsorted(ordered, ordered[end - 1], "right"))
+        chosen = order[start:end]
+        found[chosen] = has_earlier_factor(windows[at[chosen]].view(f"S{min_bytes}").ravel(), ids[chosen])
+        start = end
+    return found
+
+
+def inner_repeats(
+    data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray, min_bytes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(stretch, first byte, end) of what earlier documents repeat of each stretch."""
     positions, runs = string_positions(starts, lengths - min_bytes + 1)
-    hashes = string_hashes(data, min_bytes)[positions]
+    hashes = hashes[positions]
     ordered = np.sort(hashes)
     # Strings whose hash occurs once have no match; a table of hash ends sorts most of them out.
     bits = np.uint64(max(16, int(len(hashes)).bit_length() + 3))
@@ -161,8 +191,7 @@ def inner_repeats(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids
     if not len(maybe):
         return maybe, maybe, maybe
     at, run = positions[maybe], runs[maybe]
-    strings = np.lib.stride_tricks.sliding_window_view(data, min_bytes)[at].view(f"S{min_bytes}").ravel()
-    found = has_earlier_factor(strings, ids[run])
+    found = found_earlier(data, at, hashes[maybe], ids[run], min_bytes)
     at, run = at[found], run[found]
     opens = np.ones(len(at), bool)
     opens[1:] = (at[1:] != at[:-1] + 1) | (run[1:] != run[:-1])
@@ -196,7 +225,43 @@ def group_of(values: np.ndarray, groups: int) -> np.ndarray:
     return (mixed(values.astype("u8") * MIX) % np.uint64(groups)).astype("i8")
 
 
-def find_spans(docs: DataFrame, min_bytes: int, groups: int, parts: int) -> DataFrame:
+def common_seeds(docs: DataFrame, min_bytes: int, n_bytes: int) -> np.ndarray:
+    """Seeds whose different stretches would fill a good part of a group, in order."""
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [np.zeros(0, "u4")]
+        for part in text_slices(batch.column(2), SLICE_BYTES):
+            rows, starts, lengths, seeds = stretches(part, min_bytes)
+            _, needed = repeats_earlier(string_hashes(part.data, min_bytes), starts, lengths, rows, min_bytes)
+            found.append(seeds[needed])
+        seeds, times = np.unique(np.concatenate(found), return_counts=True)
+        often = times > 1
+        return pa.RecordBatch.from_pydict({"seed": seeds[often].astype("i8"), "times": times[often].astype("i8")})
+
+    # At most MAX_COMMON_SEEDS seeds can have as many bytes as this.
+    common_bytes = max(GROUP_BYTES / 8, 3 * n_bytes / MAX_COMMON_SEEDS)
+    counts = map_batches(docs.sample(SAMPLE_SHARE, seed=1), count, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times"))
+    common = counts.where(F.col("times") * min_bytes >= common_bytes * SAMPLE_SHARE).select("seed").toPandas()["seed"]
+    return np.sort(common.to_numpy().astype("u4"))
+
+
+def single_strings(
+    hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seeds: np.ndarray, common: np.ndarray, min_bytes: int
+) -> tuple[np.ndarray, ...]:
+    """The stretches, those of common seeds taken apart into strings that are dealt by their own hash."""
+    apart = np.isin(seeds, common)
+    if not apart.any():
+        return rows, starts, lengths, seeds
+    at, run = string_positions(starts[apart], lengths[apart] - min_bytes + 1)
+    return (
+        np.concatenate([rows[~apart], rows[apart][run]]),
+        np.concatenate([starts[~apart], at]),
+        np.concatenate([lengths[~apart], np.full(len(at), min_bytes, lengths.dtype)]),
+        np.concatenate([seeds[~apart], (hashes[at] >> np.uint64(32)).astype("u4")]),
+    )
+
+
+def find_spans(docs: DataFrame, min_bytes: int, groups: int, parts: int, common: np.ndarray) -> DataFrame:
     """Repeated spans of all documents, packed by the part that their document belongs to."""
 
     def deal_text(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -205,9 +270,10 @@ def find_spans(docs: DataFrame, min_bytes: int, groups: int, parts: int) -> Data
         for part in text_slices(texts, SLICE_BYTES):
             here = slice(part.first, part.first + len(part.offsets) - 1)
             ids, check = all_ids.to_numpy()[here], checks.to_numpy()[here].astype("u4")
-            rows, starts, lengths, seeds = stretches(part, min_bytes)
+            hashes = string_hashes(part.data, min_bytes)
+            rows, starts, lengths, seeds = single_strings(hashes, *stretches(part, min_bytes), common, min_bytes)
             in_text = (starts - part.offsets[rows]).astype("u4")
-            covered, needed = repeats_earlier(part.data, starts, lengths, ids[rows], min_bytes)
+            covered, needed = repeats_earlier(hashes, starts, lengths, ids[rows], min_bytes)
             spans = [ids[rows], check[rows], in_text, (in_text + lengths).astype("u4")]
             out += dealt(groups + group_of(ids[rows][covered], parts), [c[covered] for c in spans], True)
             columns = [ids[rows], check[rows], in_text, lengths.astype("u4")]
@@ -222,9 +288,10 @@ def find_spans(docs: DataFrame, min_bytes: int, groups: int, parts: int) -> Data
         (ids, check, in_text, lengths), data = unpack_all(table["data"].to_pylist(), STRETCH)
         lengths = lengths.astype("i8")
         starts = np.cumsum(lengths) - lengths
-        covered, needed = repeats_earlier(data, starts, lengths, ids, min_bytes)
+        hashes = string_hashes(data, min_bytes)
+        covered, needed = repeats_earlier(hashes, starts, lengths, ids, min_bytes)
         kept = np.flatnonzero(needed)
-        run, first, end = inner_repeats(data, starts[kept], lengths[kept], ids[kept], min_bytes)
+        run, first, end = inner_repeats(data, hashes, starts[kept], lengths[kept], ids[kept], min_bytes)
         inner = kept[run]
         spans = [
             np.concatenate([ids[covered], ids[inner]]),
@@ -297,7 +364,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("id"), check.alias("check"), text.alias("text"))
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = parts = 1 + n_bytes // GROUP_BYTES
-    packed = find_spans(docs, min_bytes, groups, parts).unionAll(pack_texts(docs, parts))
+    common = common_seeds(docs, min_bytes, n_bytes)
+    packed = find_spans(docs, min_bytes, groups, parts, common).unionAll(pack_texts(docs, parts))
     schema = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     return packed.groupBy("key").applyInArrow(cut_texts, schema)
 

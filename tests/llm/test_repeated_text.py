@@ -1,7 +1,7 @@
 import os
 import random
 
-from leadflow.llm.repeated_text import remove_repeats
+from leadflow.llm.repeated_text import common_seeds, remove_repeats
 from leadflow.sources.tables import read_table
 
 
@@ -48,6 +48,20 @@ def test_equals_brute_force_on_few_letters(spark):
     check(spark.createDataFrame(docs, "doc_id long, text string"), 20)
 
 
+def test_common_passage_is_spread(spark, monkeypatch):
+    """A passage in every document, with other words around it: its strings are dealt one by one."""
+    monkeypatch.setattr("leadflow.llm.repeated_text.GROUP_BYTES", 8_000)
+    monkeypatch.setattr("leadflow.llm.repeated_text.SAMPLE_SHARE", 0.9)
+    monkeypatch.setattr("leadflow.llm.repeated_text.STRINGS_AT_ONCE", 100)
+    rng = random.Random(3)
+    passage = "".join(rng.choices("abcdefgh ", k=160))
+    docs = [(i, f"{rng.random()} {rng.random()}{passage}{rng.random()} {rng.random()}") for i in range(300)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = common_seeds(docs.selectExpr("doc_id AS id", "0L AS check", "text"), 50, 80_000)
+    assert 0 < len(found) < 60
+    assert all(r.spans for r in check(docs) if r.doc_id > 0)
+
+
 def test_odd_rows(odd_docs, no_docs):
     check(odd_docs.where("doc_id is null or doc_id not in (8, 9)"))
     assert remove_repeats(odd_docs).count() == odd_docs.count()
