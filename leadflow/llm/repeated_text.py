@@ -14,8 +14,9 @@ before the exchange where their copies are near each other.
 
 The number of groups follows from the size of the text, so a group has a few megabytes.  A
 passage that very many documents share would still fill one group with the different texts
-around it.  Such seeds are found in a sample of the documents, and their strings are dealt out
-one by one, each by its own hash.  The sample decides only where strings meet, not what is found.
+around it.  Common substrings are therefore found in a sample of the documents and deal out only
+strings that have no others; those lie wholly within the passage and are settled as copies.  The
+sample decides only where strings meet, not what is found.
 """
 
 from __future__ import annotations
@@ -41,7 +42,9 @@ SLICE_BYTES = 4 << 20
 STRINGS_AT_ONCE = 1 << 17
 #: Share of the documents in which common seeds are looked for, and how many may be found.
 SAMPLE_SHARE = 1 / 32
-MAX_COMMON_SEEDS = 1_000_000
+MAX_COMMON_SEEDS = 100_000
+#: Common seeds are known by this many bits of their hash.
+SEED_BITS = 22
 #: Stands for a null id, which orders after all others.
 NO_ID = np.iinfo("i8").max
 STRETCH = ("i8", "u4", "u4", "u4")  # id, text check, start, length
@@ -73,9 +76,18 @@ def unpack_all(blobs: list[bytes], types: tuple[str, ...]) -> tuple[list[np.ndar
     return columns, np.concatenate([p[1] for p in parts])
 
 
-def smallest_seeds(data: np.ndarray, min_bytes: int) -> np.ndarray:
-    """For each position the smallest hash of a seed in the ``min_bytes`` bytes from there."""
-    least = (mixed(eight_bytes(data)[: len(data)] * MIX) >> np.uint64(32)).astype("u4")
+def seed_hashes(data: np.ndarray) -> np.ndarray:
+    """For each position a 31-bit hash of the seed that starts there."""
+    return (mixed(eight_bytes(data)[: len(data)] * MIX) >> np.uint64(33)).astype("u4")
+
+
+def smallest_seeds(data: np.ndarray, min_bytes: int, common: np.ndarray) -> np.ndarray:
+    """For each position the smallest hash of a seed in the ``min_bytes`` bytes from there; common ones come last."""
+    least = seed_hashes(data)
+    if len(common):
+        last = np.zeros(1 << SEED_BITS, "u4")
+        last[common] = 1 << 31
+        least |= last[least >> (31 - SEED_BITS)]
     width, have = min_bytes - SEED_BYTES + 1, 1
     n = len(data) - width + 1
     while have * 2 <= width:
@@ -96,7 +108,7 @@ def string_hashes(data: np.ndarray, min_bytes: int) -> np.ndarray:
     return hashes
 
 
-def stretches(part: TextSlice, min_bytes: int) -> tuple[np.ndarray, ...]:
+def stretches(part: TextSlice, min_bytes: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
     """(row, start, length, seed) of runs of strings that share their smallest seed.
 
     ``start`` counts from the beginning of the slice.
@@ -104,7 +116,7 @@ def stretches(part: TextSlice, min_bytes: int) -> tuple[np.ndarray, ...]:
     empty = np.zeros(0, "i8")
     if len(part.data) < min_bytes:
         return empty, empty, empty, empty.astype("u4")
-    seeds = smallest_seeds(part.data, min_bytes)
+    seeds = smallest_seeds(part.data, min_bytes, common)
     sizes = np.diff(part.offsets)
     rows = np.repeat(np.arange(len(sizes)), sizes)[: len(seeds)]
     inside = np.arange(len(seeds)) + min_bytes <= part.offsets[1:][rows]
@@ -225,40 +237,23 @@ def group_of(values: np.ndarray, groups: int) -> np.ndarray:
     return (mixed(values.astype("u8") * MIX) % np.uint64(groups)).astype("i8")
 
 
-def common_seeds(docs: DataFrame, min_bytes: int, n_bytes: int) -> np.ndarray:
-    """Seeds whose different stretches would fill a good part of a group, in order."""
+def common_seeds(docs: DataFrame, n_bytes: int) -> np.ndarray:
+    """Seeds so frequent that their stretches would fill a good part of a group, by the first bits of their hash."""
+    # At most MAX_COMMON_SEEDS seeds can be as frequent as this.
+    share = max(GROUP_BYTES / 256 / max(n_bytes, 1), 1 / MAX_COMMON_SEEDS)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [np.zeros(0, "u4")]
+        found = np.zeros(1 << SEED_BITS, "i8")
         for part in text_slices(batch.column(2), SLICE_BYTES):
-            rows, starts, lengths, seeds = stretches(part, min_bytes)
-            _, needed = repeats_earlier(string_hashes(part.data, min_bytes), starts, lengths, rows, min_bytes)
-            found.append(seeds[needed])
-        seeds, times = np.unique(np.concatenate(found), return_counts=True)
-        often = times > 1
-        return pa.RecordBatch.from_pydict({"seed": seeds[often].astype("i8"), "times": times[often].astype("i8")})
-
-    # At most MAX_COMMON_SEEDS seeds can have as many bytes as this.
-    common_bytes = max(GROUP_BYTES / 8, 3 * n_bytes / MAX_COMMON_SEEDS)
-    counts = map_batches(docs.sample(SAMPLE_SHARE, seed=1), count, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times"))
-    common = counts.where(F.col("times") * min_bytes >= common_bytes * SAMPLE_SHARE).select("seed").toPandas()["seed"]
-    return np.sort(common.to_numpy().astype("u4"))
-
-
-def single_strings(
-    hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seeds: np.ndarray, common: np.ndarray, min_bytes: int
-) -> tuple[np.ndarray, ...]:
-    """The stretches, those of common seeds taken apart into strings that are dealt by their own hash."""
-    apart = np.isin(seeds, common)
-    if not apart.any():
-        return rows, starts, lengths, seeds
-    at, run = string_positions(starts[apart], lengths[apart] - min_bytes + 1)
-    return (
-        np.concatenate([rows[~apart], rows[apart][run]]),
-        np.concatenate([starts[~apart], at]),
-        np.concatenate([lengths[~apart], np.full(len(at), min_bytes, lengths.dtype)]),
-        np.concatenate([seeds[~apart], (hashes[at] >> np.uint64(32)).astype("u4")]),
-    )
+            found += np.bincount(seed_hashes(part.data) >> (31 - SEED_BITS), minlength=len(found))
+        # Seeds far below the share in a batch are left out; the totals need not be exact.
+        seeds = np.flatnonzero(found > share * found.sum() / 4)
+        return pa.RecordBatch.from_pydict({"seed": seeds, "times": found[seeds]})
+
+    sample = docs.sample(SAMPLE_SHARE, seed=1)
+    counts = map_batches(sample, count, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times"))
+    common = counts.where(F.col("times") > share * SAMPLE_SHARE * n_bytes).select("seed").toPandas()["seed"]
+    return np.sort(common.to_numpy())
 
 
 def find_spans(docs: DataFrame, min_bytes: int, groups: int, parts: int, common: np.ndarray) -> DataFrame:
@@ -271,7 +266,7 @@ def find_spans(docs: DataFrame, min_bytes: int, groups: int, parts: int, common:
             here = slice(part.first, part.first + len(part.offsets) - 1)
             ids, check = all_ids.to_numpy()[here], checks.to_numpy()[here].astype("u4")
             hashes = string_hashes(part.data, min_bytes)
-            rows, starts, lengths, seeds = single_strings(hashes, *stretches(part, min_bytes), common, min_bytes)
+            rows, starts, lengths, seeds = stretches(part, min_bytes, common)
             in_text = (starts - part.offsets[rows]).astype("u4")
             covered, needed = repeats_earlier(hashes, starts, lengths, ids[rows], min_bytes)
             spans = [ids[rows], check[rows], in_text, (in_text + lengths).astype("u4")]
@@ -364,7 +359,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("id"), check.alias("check"), text.alias("text"))
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = parts = 1 + n_bytes // GROUP_BYTES
-    common = common_seeds(docs, min_bytes, n_bytes)
+    common = common_seeds(docs, n_bytes)
     packed = find_spans(docs, min_bytes, groups, parts, common).unionAll(pack_texts(docs, parts))
     schema = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     return packed.groupBy("key").applyInArrow(cut_texts, schema)

@@ -49,7 +49,7 @@ def test_equals_brute_force_on_few_letters(spark):
 
 
 def test_common_passage_is_spread(spark, monkeypatch):
-    """A passage in every document, with other words around it: its strings are dealt one by one."""
+    """A passage in every document, with other words around it: its substrings are common."""
     monkeypatch.setattr("leadflow.llm.repeated_text.GROUP_BYTES", 8_000)
     monkeypatch.setattr("leadflow.llm.repeated_text.SAMPLE_SHARE", 0.9)
     monkeypatch.setattr("leadflow.llm.repeated_text.STRINGS_AT_ONCE", 100)
@@ -57,8 +57,8 @@ def test_common_passage_is_spread(spark, monkeypatch):
     passage = "".join(rng.choices("abcdefgh ", k=160))
     docs = [(i, f"{rng.random()} {rng.random()}{passage}{rng.random()} {rng.random()}") for i in range(300)]
     docs = spark.createDataFrame(docs, "doc_id long, text string")
-    found = common_seeds(docs.selectExpr("doc_id AS id", "0L AS check", "text"), 50, 80_000)
-    assert 0 < len(found) < 60
+    found = common_seeds(docs.selectExpr("doc_id AS id", "0L AS check", "text"), 70_000)
+    assert 150 <= len(found) < 200
     assert all(r.spans for r in check(docs) if r.doc_id > 0)
 
 
