@@ -40,9 +40,10 @@ GROUP_BYTES = 2 << 20
 SLICE_BYTES = 4 << 20
 #: Strings that are compared at once.
 STRINGS_AT_ONCE = 1 << 17
-#: Share of the documents in which common seeds are looked for, and how many may be found.
+#: Seeds are common from this share of all text positions on, so there are at most 50,000.
+COMMON_SHARE = 2e-5
+#: Share of the documents in which they are looked for.
 SAMPLE_SHARE = 1 / 32
-MAX_COMMON_SEEDS = 100_000
 #: Common seeds are known by this many bits of their hash.
 SEED_BITS = 22
 #: Stands for a null id, which orders after all others.
@@ -55,7 +56,7 @@ GROUP_SCHEMA = "key long, spans boolean, data binary"
 def pack(columns: list[np.ndarray], text: bytes = b"") -> bytes:
     """Columns of equal length and a text, compressed; bytes of equal weight are put together."""
     planes = [c.view("u1").reshape(len(c), c.itemsize).T.tobytes() for c in columns]
-    return zstandard.ZstdCompressor(level=3).compress(len(columns[0]).to_bytes(8, "little") + b"".join(planes) + text)
+    return zstandard.ZstdCompressor(level=6).compress(len(columns[0]).to_bytes(8, "little") + b"".join(planes) + text)
 
 
 def unpack(data: bytes, types: tuple[str, ...]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -238,21 +239,19 @@ def group_of(values: np.ndarray, groups: int) -> np.ndarray:
 
 
 def common_seeds(docs: DataFrame, n_bytes: int) -> np.ndarray:
-    """Seeds so frequent that their stretches would fill a good part of a group, by the first bits of their hash."""
-    # At most MAX_COMMON_SEEDS seeds can be as frequent as this.
-    share = max(GROUP_BYTES / 256 / max(n_bytes, 1), 1 / MAX_COMMON_SEEDS)
+    """The most frequent seeds of the texts, by the first bits of their hash."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = np.zeros(1 << SEED_BITS, "i8")
         for part in text_slices(batch.column(2), SLICE_BYTES):
             found += np.bincount(seed_hashes(part.data) >> (31 - SEED_BITS), minlength=len(found))
         # Seeds far below the share in a batch are left out; the totals need not be exact.
-        seeds = np.flatnonzero(found > share * found.sum() / 4)
+        seeds = np.flatnonzero(found > COMMON_SHARE * found.sum() / 2)
         return pa.RecordBatch.from_pydict({"seed": seeds, "times": found[seeds]})
 
     sample = docs.sample(SAMPLE_SHARE, seed=1)
     counts = map_batches(sample, count, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times"))
-    common = counts.where(F.col("times") > share * SAMPLE_SHARE * n_bytes).select("seed").toPandas()["seed"]
+    common = counts.where(F.col("times") > COMMON_SHARE * SAMPLE_SHARE * n_bytes).select("seed").toPandas()["seed"]
     return np.sort(common.to_numpy())
 
 

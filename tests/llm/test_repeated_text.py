@@ -52,6 +52,7 @@ def test_common_passage_is_spread(spark, monkeypatch):
     """A passage in every document, with other words around it: its substrings are common."""
     monkeypatch.setattr("leadflow.llm.repeated_text.GROUP_BYTES", 8_000)
     monkeypatch.setattr("leadflow.llm.repeated_text.SAMPLE_SHARE", 0.9)
+    monkeypatch.setattr("leadflow.llm.repeated_text.COMMON_SHARE", 2e-3)
     monkeypatch.setattr("leadflow.llm.repeated_text.STRINGS_AT_ONCE", 100)
     rng = random.Random(3)
     passage = "".join(rng.choices("abcdefgh ", k=160))
