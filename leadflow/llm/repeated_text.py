@@ -249,7 +249,8 @@ def common_seeds(docs: DataFrame, n_bytes: int) -> np.ndarray:
         seeds = np.flatnonzero(found > COMMON_SHARE * found.sum() / 2)
         return pa.RecordBatch.from_pydict({"seed": seeds, "times": found[seeds]})
 
-    sample = docs.sample(SAMPLE_SHARE, seed=1)
+    # A task counts about a slice of sampled text, so that seeds are added up before they are exchanged.
+    sample = docs.sample(SAMPLE_SHARE, seed=1).coalesce(1 + int(n_bytes * SAMPLE_SHARE) // SLICE_BYTES)
     counts = map_batches(sample, count, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times"))
     common = counts.where(F.col("times") > COMMON_SHARE * SAMPLE_SHARE * n_bytes).select("seed").toPandas()["seed"]
     return np.sort(common.to_numpy())
