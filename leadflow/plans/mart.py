@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from leadflow.config import REASON_NOT_FILLED, REASON_NOT_FOUND
 from leadflow.functions.times import local_date
 from leadflow.operators import dimensions as D
-from leadflow.operators.mart import current_leads, total
-from leadflow.operators.reports import configured_pipelines
+from leadflow.operators.mart import budget, current_leads, preferred_rows, total, with_local_dates, with_outcome
+from leadflow.operators.reports import configured_pipelines, latest_reason_dictionary
 from leadflow.operators.tenants import tenant_zones
 from leadflow.session import new_work_dir, use_utc
 from leadflow.sinks.versions import read_last_version, write_new_version
@@ -122,3 +122,34 @@ def morning_check(
         (F.col("before_won_sum") / usual_days).alias("usual_won_sum"),
         ((F.col("inbound") == 0) & (F.col("before_inbound") >= usual_days)).alias("silent"),
     )
+
+
+def report_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current leads that the daily report leaves out or counts incompletely, a row for each reason.
+
+    A lead of a pipeline that is not reported has that one gap only.  A lead without a gap is
+    counted in full on its creation day and, once closed, on its closing day.
+    """
+    use_utc(spark)
+    names = ("lead_facts", "tenants", "tenant_settings", "report_pipelines", "reason_payloads")
+    facts, tenants, settings, pipelines, reasons = (read_table(spark, tables_dir, name) for name in names)
+    columns = ["pipeline_id", "status_id", "loss_reason_id", "price", "manager_id", "created_at", "closed_at", "is_deleted", "source"]
+    leads = with_local_dates(with_outcome(preferred_rows(facts, columns), settings), tenants)
+    reported = configured_pipelines(pipelines).withColumn("is_reported", F.lit(True))
+    known = latest_reason_dictionary(reasons, tenants).select("client_id", "loss_reason_id").distinct().withColumn("is_known", F.lit(True))
+    leads = leads.join(reported, ["client_id", "pipeline_id"], "left").join(known, ["client_id", "loss_reason_id"], "left")
+
+    closed, lost = F.col("outcome") != "open", F.col("outcome") == "lost"
+    unfilled = F.coalesce("loss_reason_id", F.lit(0)) == 0
+    gaps = {
+        "deleted": F.col("is_deleted") == 1,
+        "created": F.col("created_date").isNull(),
+        "source": F.coalesce("source", F.lit("")) == "",
+        "closed": closed & F.col("closed_date").isNull(),
+        "budget": closed & budget().isNull(),
+        "reason": lost & unfilled,
+        "unknown reason": lost & ~unfilled & F.col("is_known").isNull(),
+    }
+    found = F.array_compact(F.array(*[F.when(applies, gap) for gap, applies in gaps.items()]))
+    found = F.when(F.col("is_reported").isNull(), F.array(F.lit("pipeline"))).otherwise(found)
+    return leads.select("client_id", "lead_id", F.explode(found).alias("gap"), "pipeline_id", "manager_id", "created_date", "closed_date")

@@ -117,3 +117,26 @@ FROM open_deals o LEFT JOIN stays s ON s.until IS NOT NULL AND s.client_id = o.c
     AND s.pipeline_id IS NOT DISTINCT FROM o.pipeline_id AND s.status_id IS NOT DISTINCT FROM o.status_id
 GROUP BY ALL
 """
+
+REPORT_GAPS_SQL = CURRENT_LEADS + """
+, responses AS (
+    SELECT t.id AS client_id, p.* FROM reason_payloads p JOIN tenants t ON trim(t.client_slug) = p.client_slug
+    QUALIFY row_number() OVER (PARTITION BY t.id ORDER BY landed_at DESC, snapshot_id DESC) = 1
+), reasons AS (
+    SELECT DISTINCT client_id, r.id AS loss_reason_id FROM responses, unnest(loss_reasons) AS a(r)
+), checked AS (
+    SELECT l.*, r.source AS raw_source, (l.client_id, l.pipeline_id) IN (SELECT (client_id, pipeline_id) FROM report_pipelines) AS reported
+    FROM leads l JOIN ranked r ON r.place = 1 AND r.client_id = l.client_id AND r.lead_id = l.lead_id
+), gaps AS (
+    SELECT *, 'pipeline' AS gap FROM checked WHERE reported IS NOT TRUE
+    UNION ALL SELECT *, 'deleted' FROM checked WHERE reported AND is_deleted = 1
+    UNION ALL SELECT *, 'created' FROM checked WHERE reported AND created_date IS NULL
+    UNION ALL SELECT *, 'source' FROM checked WHERE reported AND (raw_source IS NULL OR raw_source = '')
+    UNION ALL SELECT *, 'closed' FROM checked WHERE reported AND outcome <> 'open' AND closed_date IS NULL
+    UNION ALL SELECT *, 'budget' FROM checked WHERE reported AND outcome <> 'open' AND budget IS NULL
+    UNION ALL SELECT *, 'reason' FROM checked WHERE reported AND outcome = 'lost' AND coalesce(loss_reason_id, 0) = 0
+    UNION ALL SELECT *, 'unknown reason' FROM checked c WHERE reported AND outcome = 'lost' AND loss_reason_id <> 0
+        AND NOT EXISTS (SELECT 1 FROM reasons r WHERE r.client_id = c.client_id AND r.loss_reason_id = c.loss_reason_id)
+)
+SELECT client_id, lead_id, gap, pipeline_id, manager_id, created_date, closed_date FROM gaps
+"""
