@@ -119,11 +119,12 @@ def _tenant_ranges(leads: DataFrame) -> DataFrame:
 
 
 def backfill_daily_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All report tables for every local day of every tenant's history, written per tenant and day.
+    """All report tables for every local day of every tenant's history, written by tenant and day.
 
-    Each report table gets a new version, partitioned by (client_id, report_date), so
-    a rerun replaces every day, also those that no longer have rows.  Returns the totals
-    table as written.
+    Each report table gets a new version, so a rerun replaces every day, also those that no
+    longer have rows.  It is partitioned by client_id into folders and by report_date into
+    files of successive days: a day has a few rows, and a file for each would cost far more
+    time than its rows.  Returns the totals table as written.
     """
     leads, pipelines = _report_inputs(spark, tables_dir)
     leads = keep_on_disk(leads)
@@ -143,7 +144,7 @@ def backfill_daily_reports(spark: SparkSession, tables_dir: str, out_dir: str |
     }
     out_dir = out_dir or new_work_dir(spark, "daily_reports")
     for name, df in tables.items():
-        write_new_version(df, f"{out_dir}/{name}", ["client_id", "report_date"])
+        write_new_version(df, f"{out_dir}/{name}", ["client_id"], ["report_date"])
     leads.unpersist()
     written = read_last_version(spark, f"{out_dir}/totals", tables["totals"].schema)
     return written.select("client_id", "pipeline_id", "report_date", "is_total", *R.MEASURES)

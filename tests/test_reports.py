@@ -122,3 +122,23 @@ def test_backfill_again_drops_days_without_leads(spark, data_dir, out_dir):
     assert reports.backfill_daily_reports(spark, tables, f"{out_dir}/reports").count() > 0
     facts.limit(0).write.mode("overwrite").parquet(f"{tables}/lead_facts.parquet")
     assert reports.backfill_daily_reports(spark, tables, f"{out_dir}/reports").count() == 0
+
+
+def test_backfill_keeps_successive_days_in_one_file(spark, out_dir):
+    # Made-up tables of one tenant with leads on some days of a week.
+    tables = {
+        "lead_facts": (ROWS, FACT),
+        "tenants": ([(1, "t", True, None)], "id bigint, client_slug string, is_enabled boolean, timezone string"),
+        "tenant_settings": ([], "client_id bigint, won_status_id bigint, lost_status_id bigint"),
+        "report_pipelines": ([(1, 100), (1, 200)], "client_id bigint, pipeline_id bigint"),
+        "reason_payloads": (
+            [], "client_slug string, landed_at timestamp, snapshot_id bigint, loss_reasons array<struct<id: bigint, name: string>>"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{out_dir}/tables/{name}.parquet")
+    written = reports.backfill_daily_reports(spark, f"{out_dir}/tables", f"{out_dir}/reports")
+    assert written.select("report_date").distinct().count() == 7
+    assert written.count() == 7 * 3
+    for name in ("inbound_by_source", "sales", "lost_revenue", "loss_reasons", "totals"):
+        files = spark.read.parquet(f"{out_dir}/reports/{name}/version=0").inputFiles()
+        assert len(files) == 1 and "/client_id=1/" in files[0]
