@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import let, read_texts, stored
+from leadflow.llm.common import let, read_texts, sent_if_small, stored
 from leadflow.session import new_work_dir
 
 #: Words of a phrase that counts as copied from a test item; shorter items count whole.
@@ -133,17 +133,16 @@ def exact_matches(words: Column, candidates: Column) -> Column:
     return F.flatten(F.transform(candidates, of_item))
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, folder: str | None = None) -> DataFrame:
-    """``docs`` with ``n_words`` and ``matches``: every phrase of a test item in each text.
-
-    ``docs`` needs doc_id and text, ``items`` item_id and text.  A null text has no words.
-    Rows, repeated ones too, are kept as they are.  ``folder`` takes the index.
-    """
-    folder = folder or new_work_dir(docs.sparkSession, "phrase-index") + "/postings"
+def find_candidates(docs: DataFrame, items: DataFrame, folder: str) -> DataFrame:
+    """(found_key, candidates) of the texts that may hold a phrase of a test item; ``folder`` takes the index."""
     phrases = item_phrases(items)
     terms = phrases.select(F.explode("phrase").alias("word")).select(F.xxhash64("word").alias("term")).distinct()
     index = build_index(docs, terms, folder)
-    found = phrase_candidates(rarest_words(phrases, index), index).withColumnRenamed("text_key", "found_key")
+    return phrase_candidates(rarest_words(phrases, index), index).withColumnRenamed("text_key", "found_key")
+
+
+def confirm_candidates(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` with ``n_words`` and ``matches``, the candidates that the texts really hold."""
 
     def look(words: Column) -> Column:
         empty = (words[0] == "").cast("int") + ((F.element_at(words, -1) == "") & (F.size(words) > 1)).cast("int")
@@ -157,6 +156,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, folder: str | None = N
     return joined.withColumn("seen", seen).select(*[docs[c] for c in docs.columns], "seen.n_words", "seen.matches")
 
 
+def find_contamination(docs: DataFrame, items: DataFrame, folder: str | None = None) -> DataFrame:
+    """``docs`` with ``n_words`` and ``matches``: every phrase of a test item in each text.
+
+    ``docs`` needs doc_id and text, ``items`` item_id and text.  A null text has no words.
+    Rows, repeated ones too, are kept as they are.  ``folder`` takes the index.
+    """
+    folder = folder or new_work_dir(docs.sparkSession, "phrase-index") + "/postings"
+    return confirm_candidates(docs, find_candidates(docs, items, folder))
+
+
 def hit_words() -> Column:
     """How many words of a text lie in any match."""
     places = F.transform("matches", lambda m: F.sequence(m["start"], m["start"] + m["words"] - 1))
@@ -184,6 +193,15 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with their columns unchanged."""
-    found = find_contamination(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), items)
-    return found.where(~is_contaminated(hit_words())).select("row.*")
+    """The documents that are not contaminated, with their columns unchanged.
+
+    Only texts that may hold a phrase are moved to their candidates; the others stay in place.
+    """
+    folder = new_work_dir(docs.sparkSession, "clean-documents")
+    texts = docs.select("doc_id", "text")
+    found = stored(find_candidates(texts, items, f"{folder}/postings"), f"{folder}/candidates")
+    suspects = texts.join(sent_if_small(found.select("found_key")), text_key() == F.col("found_key"), "left_semi")
+    hit = confirm_candidates(suspects, found).where(is_contaminated(hit_words()))
+    gone = sent_if_small(stored(hit.select(text_key().alias("gone")).distinct(), f"{folder}/gone"))
+    rows = docs.select(text_key().alias("row_key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(gone, F.col("row_key") == F.col("gone"), "left_anti").select("row.*")

@@ -79,3 +79,18 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert drop_contaminated(no_docs, none).count() == 0
     items = spark.createDataFrame([(1, "the same text")], "item_id long, text string")
     assert drop_contaminated(odd_docs, items).count() == odd_docs.count() - 2
+
+
+def test_clean_documents_are_dropped_from_without_moving_texts(spark):
+    phrase = " ".join(f"word{chr(97 + i)}" for i in range(13))
+    docs = spark.createDataFrame(
+        [(1, f"{phrase} and more"), (2, "some other text"), (None, None), (1, "an id that comes twice")], "doc_id long, text string")
+    items = spark.createDataFrame([("i", phrase)], "item_id string, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = drop_contaminated(docs, items)
+        assert {tuple(r) for r in left.collect()} == {(2, "some other text"), (None, None), (1, "an id that comes twice")}
+        assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
