@@ -24,6 +24,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+#: Rows that Spark sends to a Python function at once.  Its own default of 10,000 whole texts
+#: takes tens of megabytes, several times over, in the executor and in each Python worker.
+ROWS_IN = 1024
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Let the session send at most ``ROWS_IN`` rows at once; a smaller setting stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= ROWS_IN:
+        spark.conf.set(key, ROWS_IN)
+
+
 def map_batches(
     df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str
 ) -> DataFrame:
@@ -35,6 +47,7 @@ def map_batches(
             if out is not None and out.num_rows:
                 yield out
 
+    send_small_batches(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
@@ -52,6 +65,7 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple
             columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), out_schema)]
             yield pa.RecordBatch.from_arrays(columns, schema=out_schema)
 
+    send_small_batches(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 

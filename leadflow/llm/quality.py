@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import map_batches, read_texts
+from leadflow.llm.common import map_batches, read_texts, send_small_batches
 from leadflow.llm.text_arrays import TextSlice, find_words, text_slices
 
 #: Labelled texts used as neighbours at most; sets the size of what is sent to every task.
@@ -138,6 +138,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
                 scores += [shared.value.scores(count_terms(p)) for p in text_slices(block)]
             yield pa.array(np.concatenate(scores), pa.float64())
 
+    send_small_batches(docs.sparkSession)
     score = F.arrow_udf(run, "double")
     return docs.withColumn("quality_score", score(F.col("text")))
 
