@@ -25,7 +25,7 @@ from leadflow.schemas import FACT_COLUMNS
 from leadflow.session import checkpoint_root, new_work_dir, use_utc
 from leadflow.sinks.versions import read_last_version, write_new_version
 from leadflow.sources.pages import epoch_instant, scan_lead_pages
-from leadflow.sources.tables import read_table
+from leadflow.sources.tables import deal_pages, read_table
 
 STREAM_ORDER = ["version", "etl_loaded_at", "_page_id", "_position"]
 
@@ -84,7 +84,7 @@ def run_stream_leads(
     settings = read_table(spark, tables_dir, "tenant_settings")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        fact = landed_fact_rows(accepted_page_records(batch, tenants, settings))
+        fact = landed_fact_rows(accepted_page_records(deal_pages(batch), tenants, settings))
         write_batch(fact, f"{out_dir}/fact_log", epoch_id)
         written = spark.read.parquet(f"{out_dir}/fact_log/epoch={epoch_id}")
         loaded = written.groupBy("client_id").agg(F.max("updated_at").alias("watermark_updated_at"))
@@ -162,7 +162,7 @@ def run_stream_inbound_counts(
     key = ["client_id", "id"]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        records = I.tenant_records(scan_lead_pages(batch), tenants, settings)
+        records = I.tenant_records(scan_lead_pages(deal_pages(batch)), tenants, settings)
         known = records.where(F.col("tenant_id").isNotNull() & (F.col("id") > 0))
         flat = flatten_records(known).select(
             F.col("tenant_id").alias("client_id"), "id", "updated_at", "landed_at", "page_id", "position",

@@ -61,6 +61,8 @@ def test_custom_fields(spark):
         (3, [(None, "utm_source utm_medium", [("a",)]), (None, "utm_source utm_medium", [("b",)])]),
         (4, [(None, "Источник utm_source", [("Ads",)])]),
         (5, None),
+        (6, [(None, "Colour", [("red",)]), ("PHONE", "utm_term", [(None,)]), None, ("phone", "UTM_term", [("1",)]),
+             ("PHONE", "&#117;tm_term", [("<b>", ), ("2",)]), ("Email", None, None), ("EMAIL", None, [("&lt;",)])]),
     ]
     df = with_custom_fields(spark.createDataFrame(rows, schema), "f").orderBy("k").collect()
     assert df[0].phone == "8000000000180000000002"
@@ -68,6 +70,7 @@ def test_custom_fields(spark):
     assert (df[2].utm_source, df[2].utm_medium) == ("a", "b")
     assert (df[3].utm_source, df[3].source) == ("Ads", "Ads")
     assert df[4].phone == "" and df[4].utm_term == ""
+    assert (df[5].phone, df[5].utm_term, df[5].email, df[5].source) == ("1", "2", "<", "")
 
 
 def test_money(spark):
