@@ -5,6 +5,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from leadflow.plans import records
 from leadflow.sources.tables import read_table
 from leadflow.streaming import leads as streams
 
@@ -38,6 +39,11 @@ def largest_share(rows, task):
     return max(counts) / sum(counts)
 
 
+def test_flat_leads_are_dealt_evenly(spark, data_dir, out_dir):
+    land_uneven_files(spark, data_dir, out_dir)
+    assert largest_share(records.flat_leads(spark, out_dir), F.spark_partition_id()) < 0.3
+
+
 def test_streamed_leads_are_dealt_evenly(spark, data_dir, out_dir):
     land_uneven_files(spark, data_dir, out_dir)
     out = streams.run_stream_leads(spark, out_dir, f"{out_dir}/stream")
