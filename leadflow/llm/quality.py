@@ -27,8 +27,15 @@ TERMS = 2048
 REPEAT_TERMS = 4
 REPEAT_WEIGHT = 6.0
 DIRECTIONS = 64
+#: Directions that are turned towards the leading ones together; the more, the fewer rounds it takes.
+TURNED = 192
+MAX_ROUNDS = 200
+#: Directions are found once they are off by less than this share of the largest eigenvalue.
+OFF = 1e-10
 NEIGHBOURS = 15
 ROWS_AT_ONCE = 512
+#: Bytes of text whose terms are counted at once; counting takes many times their size.
+BYTES_AT_ONCE = 1 << 18
 THRESHOLD = 0.3
 
 
@@ -78,15 +85,39 @@ class NeighbourModel:
         return np.round(np.where(total > 1e-6, share, self.labels.mean()), 6).clip(0, 1)
 
 
+def leading_directions(products: np.ndarray) -> np.ndarray:
+    """The leading eigenvectors of a symmetric matrix, as columns, by subspace iteration.
+
+    A full decomposition would need several times the memory of the matrix.
+    """
+
+    def turned(basis: np.ndarray) -> np.ndarray:
+        parts = range(0, len(products), ROWS_AT_ONCE)
+        return np.concatenate([products[first : first + ROWS_AT_ONCE].astype("f8") @ basis for first in parts])
+
+    basis = np.random.default_rng(0).standard_normal((len(products), TURNED))
+    image = turned(basis)
+    for _ in range(MAX_ROUNDS):
+        basis, _ = np.linalg.qr(image)
+        image = turned(basis)
+        values, turn = np.linalg.eigh(basis.T @ image)
+        basis, image = basis @ turn, image @ turn
+        off = image[:, -DIRECTIONS:] - basis[:, -DIRECTIONS:] * values[-DIRECTIONS:]
+        if np.linalg.norm(off, axis=0).max() <= OFF * values[-1]:
+            break
+    return basis[:, ::-1][:, :DIRECTIONS]
+
+
 def fit_model(counts: np.ndarray, labels: np.ndarray) -> NeighbourModel:
     """Term weights, latent directions and labelled vectors from the examples' term counts."""
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype("f4")
     weights[-REPEAT_TERMS:] *= REPEAT_WEIGHT
-    terms = unit(np.log1p(counts) * weights)
-    _, directions = np.linalg.eigh((terms.T @ terms).astype("f8"))
-    model = NeighbourModel(weights, directions[:, ::-1][:, :DIRECTIONS].astype("f4"), np.zeros((0, 0)), labels)
-    model.vectors = model.project(counts)
-    return model
+    terms = np.empty(counts.shape, "f4")
+    for first in range(0, len(counts), ROWS_AT_ONCE):
+        block = slice(first, first + ROWS_AT_ONCE)
+        terms[block] = unit(np.log1p(counts[block], dtype="f4") * weights)
+    directions = leading_directions(terms.T @ terms).astype("f4")
+    return NeighbourModel(weights, directions, unit(terms @ directions), labels)
 
 
 def held_out(id_col: str) -> Column:
@@ -110,14 +141,15 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     texts = docs.select("doc_id", "text").join(F.broadcast(examples), F.col("doc_id") == F.col("example"))
 
     def terms(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts = [count_terms(p) for p in text_slices(batch.column(1), 1 << 20)]
-        rows = np.minimum(np.vstack(counts), 65535).astype("u2")
+        counts = [np.minimum(count_terms(p), 65535).astype("u2") for p in text_slices(batch.column(1), BYTES_AT_ONCE)]
+        rows = np.vstack(counts)
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in rows], pa.binary())], ["label", "terms"])
 
     found = map_batches(texts.select("label", "text"), terms, "label double, terms binary").toArrow()
     found = found.sort_by([("terms", "ascending"), ("label", "ascending")]).slice(0, max_examples)
-    counts = np.frombuffer(b"".join(found["terms"].to_pylist()), "u2").reshape(-1, TERMS).astype("f4")
+    counts = np.frombuffer(b"".join(found["terms"].to_pylist()), "u2").reshape(-1, TERMS)
     quality = (found["label"].to_numpy() >= 0.5).astype("f8")
+    del found
     if not len(quality):
         return NeighbourModel(np.ones(TERMS, "f4"), np.zeros((TERMS, 1), "f4"), np.zeros((0, 1), "f4"), quality)
     return fit_model(counts, quality)
@@ -135,7 +167,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
             scores = [np.zeros(0)]
             for first in range(0, len(texts), ROWS_AT_ONCE):
                 block = texts.slice(first, ROWS_AT_ONCE)
-                scores += [shared.value.scores(count_terms(p)) for p in text_slices(block)]
+                scores += [shared.value.scores(count_terms(p)) for p in text_slices(block, BYTES_AT_ONCE)]
             yield pa.array(np.concatenate(scores), pa.float64())
 
     send_small_batches(docs.sparkSession)

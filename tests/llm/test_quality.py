@@ -1,7 +1,11 @@
 import os
+import tracemalloc
 import zlib
 
-from leadflow.llm.quality import document_quality, keep_good_documents, learn, score_quality
+import numpy as np
+
+from leadflow.llm.quality import (
+    DIRECTIONS, MAX_EXAMPLES, TERMS, document_quality, fit_model, keep_good_documents, leading_directions, learn, score_quality)
 from leadflow.sources.tables import read_table
 
 
@@ -24,3 +28,22 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert kept.count() == odd_docs.count()
     assert keep_good_documents(no_docs, labels).count() == 0
+
+
+def test_fitting_takes_little_memory():
+    counts = np.random.default_rng(1).poisson(1, (MAX_EXAMPLES // 30, TERMS)).astype("u2").repeat(30, 0)
+    tracemalloc.start()
+    try:
+        fit_model(counts, np.arange(len(counts)) % 2.0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 80e6
+
+
+def test_leading_directions_are_those_of_a_full_decomposition():
+    rows = np.random.default_rng(2).standard_normal((900, 600)) * 0.99 ** np.arange(600)
+    products = rows.T @ rows
+    expected = np.linalg.eigh(products)[1][:, ::-1][:, :DIRECTIONS]
+    found = leading_directions(products)
+    assert np.allclose(np.abs((expected * found).sum(0)), 1, atol=1e-9)
